@@ -123,3 +123,24 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     joined = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
     pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     return joined.select(pos.cast("bigint").alias(name), *df.columns)
+
+
+def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a null branch is a group).
+
+    Spark still plans a hash or sort-merge join: null-safe equality is an
+    equi-join condition.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(r, cond, how)
+    if how in ("right", "right_outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.col(f"_r_{k}"))
+    elif how in ("full", "full_outer", "outer"):
+        for k in keys:
+            joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
+    return joined.drop(*[f"_r_{k}" for k in keys])

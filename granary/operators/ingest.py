@@ -59,19 +59,61 @@ def latest_versions(batch: DataFrame, key: Sequence[str], stamp: str = "changed_
     return latest_per_key(batch, list(key), [F.col(stamp).desc()])
 
 
+def valid_changes(df: DataFrame, key: str, stamp: str = "changed_at") -> DataFrame:
+    """Rows that can be loaded: a key and a change stamp are both present."""
+    return df.filter(F.col(key).isNotNull() & F.col(stamp).isNotNull())
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str], stamp: str = "changed_at") -> DataFrame:
     """Keyed upsert: a batch row replaces the stored one unless the stored stamp is newer.
 
-    Expressed as a union and a latest-per-key selection, so the merge is one
-    shuffle on the key; when stamps tie the batch row wins, which makes a
-    replayed batch a no-op.
+    The batch is reduced to one row per key first.  Only stored rows whose key
+    occurs in the batch take part in the merge; the rest pass through an
+    anti-join untouched.  When the batch is small (the usual incremental window)
+    adaptive execution turns both joins into broadcast joins at run time, so the
+    stored table is never shuffled; a large batch (a first load) falls back to
+    sort-merge joins.  When stamps tie the batch row wins, which makes a replayed
+    batch a no-op.
     """
-    b = latest_versions(batch, key, stamp).withColumn("_pri", F.lit(1))
+    key = list(key)
+    b = latest_versions(batch, key, stamp)
     if target is None:
-        return b.drop("_pri")
-    t = target.select(*b.columns[:-1]).withColumn("_pri", F.lit(0))
-    both = t.unionByName(b)
-    return latest_per_key(both, list(key), [F.col(stamp).desc(), F.col("_pri").desc()]).drop("_pri")
+        return b
+    cols = b.columns
+    t = target.select(*cols)
+    keys = b.select(*key)
+    untouched = t.join(keys, key, "left_anti")
+    touched = t.join(keys, key, "left_semi").withColumn("_pri", F.lit(0))
+    merged = latest_per_key(
+        touched.unionByName(b.withColumn("_pri", F.lit(1))), key, [F.col(stamp).desc(), F.col("_pri").desc()]
+    ).drop("_pri")
+    return untouched.unionByName(merged)
+
+
+def load_window(source: DataFrame, target, upper, overlap: _dt.timedelta = DEFAULT_OVERLAP) -> int:
+    """Load one change window from ``source`` into a ``KeyedTarget``; returns the stored row count.
+
+    The window is ``(cursor - overlap, upper]``, or every row up to ``upper``
+    when the target has no cursor yet.  Rows without a key or stamp are
+    rejected.  The merged table is written as the next version, and the cursor
+    moves to ``upper`` only after that write has succeeded.
+    """
+    state = target.latest_state()
+    version, cursor = (0, None) if state is None else state
+    batch = extract_changes(valid_changes(source, target.key, target.stamp), (target.stamp,), cursor, upper, overlap)
+    merged = upsert(target.read(version) if version else None, batch, [target.key], target.stamp)
+    return target.commit(merged, version + 1, upper)
+
+
+def replicate(source: DataFrame, target, uppers: Sequence, overlap: _dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
+    """Run the change windows ending at each of ``uppers`` in turn and return the target.
+
+    A restart simply calls this again: each window starts from the cursor that
+    the last successful write stored.
+    """
+    for upper in uppers:
+        load_window(source, target, upper, overlap)
+    return target.current()
 
 
 def lines_of_changed(headers: DataFrame, lines: DataFrame, cursor=None, upper=None, overlap=DEFAULT_OVERLAP) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +39,20 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder for one job's output under the shared checkpoint folder.
+
+    The folder comes from the session (``spark.checkpoint.dir`` or the
+    context's checkpoint directory).  Only a local session without one gets a
+    fresh temporary folder; on a cluster a missing setting is an error, because
+    a machine-local folder would not survive the loss of an executor.
+    """
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set")
+        base = tempfile.mkdtemp(prefix="granary-")
+        spark.sparkContext.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

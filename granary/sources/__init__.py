@@ -1,5 +1,6 @@
-"""Readers for the replicated ERP tables."""
+"""Readers for the replicated ERP tables, and the keyed target they are loaded into."""
 
-from granary.sources.tables import SCHEMAS, CODE_COLUMNS, Tables, read_table
+from granary.sources.keyed_target import KeyedTarget
+from granary.sources.tables import CODE_COLUMNS, SCHEMAS, Tables, read_table, table_path, trim_codes
 
-__all__ = ["SCHEMAS", "CODE_COLUMNS", "Tables", "read_table"]
+__all__ = ["CODE_COLUMNS", "KeyedTarget", "SCHEMAS", "Tables", "read_table", "table_path", "trim_codes"]

@@ -115,6 +115,11 @@ def _trimmed(name: str, schema: StructType) -> list[Column]:
     return [F.trim(F.col(f.name)).alias(f.name) if f.name in codes else F.col(f.name) for f in schema]
 
 
+def trim_codes(df: DataFrame, name: str) -> DataFrame:
+    """``df`` (with the columns of table ``name``) with its code columns trimmed."""
+    return df.select(*_trimmed(name, SCHEMAS[name]))
+
+
 def read_table(spark: SparkSession, root: str, name: str, trim_codes: bool = True) -> DataFrame:
     """Read one table under ``root`` with its explicit schema, codes trimmed."""
     schema = SCHEMAS[name]

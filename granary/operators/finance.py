@@ -134,7 +134,8 @@ def installment_balances(
     Returns every installment column plus ``qbranch``, ``origin_quote``, ``face``
     and ``paid`` (contract units, scale 9), ``moved``, ``balance`` (signed, 2
     decimals), ``quote`` (in force at ``as_of``, 1 when unindexed),
-    ``converted`` and ``missing_quote``.
+    ``converted`` and ``missing_quote``; with exclusions also ``excluded``, with
+    tolerances also ``written_off``.
 
     Rules, per installment:
 
@@ -234,7 +235,9 @@ def installment_balances(
             .withColumn("_excluded", F.lit(True))
         )
         inst = inst.join(ex, "installment_id", "left")
-        value = F.when((F.col("side") == "AP") & F.col("_excluded").isNotNull(), F.lit(0)).otherwise(value)
+        excluded = (F.col("side") == "AP") & F.col("_excluded").isNotNull()
+        inst = inst.withColumn("excluded", excluded)
+        value = F.when(excluded, F.lit(0)).otherwise(value)
     if tolerances is not None:
         last_any = (
             latest_settlements(settlements)
@@ -252,6 +255,7 @@ def installment_balances(
             | (F.col("_last_any").isNull() & (F.col("issue_date") < F.col("_cutoff")))
         )
         write_off = F.col("_tol").isNotNull() & (F.col("_gross") <= F.col("_tol")) & cutoff_ok
+        inst = inst.withColumn("written_off", F.coalesce(write_off, F.lit(False)))
         value = F.when(write_off, F.lit(0)).when(value < 0.005, F.round(value, 2)).otherwise(value)
 
     credit = F.col("doc_type").isin(list(credit_types))

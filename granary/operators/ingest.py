@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions import blank_to_null, collapse_spaces, latest_per_key, lit_date
+from granary.functions import collapse_spaces, latest_per_key, lit_date
+from granary.functions.columns import join_keys_null_safe
 
 DEFAULT_OVERLAP = _dt.timedelta(hours=48)
 
@@ -226,3 +227,39 @@ def date_dimension(
         F.dayofweek(c).isin(1, 7).alias("is_weekend"),
         (F.last_day(c) == c).alias("is_month_end"),
     )
+
+
+# ------------------------------------------------------------------- backfill
+
+def month_windows(df: DataFrame, date_col: str, by: str = "branch_id") -> DataFrame:
+    """The distinct ``(by, month)`` windows of a table, month being the first day."""
+    return df.select(by, F.trunc(date_col, "month").alias("month")).distinct()
+
+
+def backfill(
+    source: DataFrame,
+    target,
+    done: DataFrame | None = None,
+    date_col: str = "entry_date",
+    by: str = "branch_id",
+) -> tuple[DataFrame, DataFrame]:
+    """Reload every ``(by, month)`` window of ``source`` that is not in ``done``.
+
+    The rows of the pending windows are upserted into the ``KeyedTarget`` as
+    one new version that keeps the stored cursor as it was: a backfill fills
+    history and must not move the incremental load.  A null ``by`` value is a
+    window of its own.  Returns ``(loaded, windows)``: rows loaded per window,
+    and the windows now done, for the caller to store.
+    """
+    windows = month_windows(source, date_col, by)
+    todo = windows if done is None else join_keys_null_safe(windows, done.select(by, "month"), [by, "month"], "left_anti")
+    rows = join_keys_null_safe(
+        source.withColumn("month", F.trunc(date_col, "month")), todo, [by, "month"], "left_semi"
+    )
+    rows = latest_versions(rows, [target.key], target.stamp)
+    state = target.latest_state()
+    version, cursor = (0, None) if state is None else state
+    merged = upsert(target.read(version) if version else None, rows.drop("month"), [target.key], target.stamp)
+    target.commit(merged, version + 1, cursor)
+    loaded = rows.groupBy(by, "month").agg(F.count(F.lit(1)).alias("rows"))
+    return loaded, todo

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from granary.operators import ledger as led
+from granary.operators import managerial as mgr
 from granary.sources import Tables
 
 
@@ -305,3 +307,114 @@ SELECT year, branch_id, ratio, value FROM (
   FROM j) UNPIVOT (value FOR ratio IN (gross_margin, ebitda_margin, net_margin, current, cash, quick, general,
     debt_equity, debt_assets, loans_ebitda, return_assets, return_equity))
 """
+
+
+# ------------------------------------------------------------ managerial views
+
+def _managerial(spark: SparkSession, root: str, plan: str = led.DEFAULT_PLAN, **filters) -> DataFrame:
+    t = Tables(spark, root)
+    mapping = mgr.layout_mapping(t.accounts, plan)
+    return mgr.managerial_ledger(t.postings, t.entries, t.accounts, mapping, plan, **filters)
+
+
+def managerial_ledger(spark: SparkSession, root: str, plan: str = led.DEFAULT_PLAN, **filters) -> DataFrame:
+    """Fiscal postings of one plan per branch, account, cost centre and month end, with branch check."""
+    return _managerial(spark, root, plan, **filters)
+
+
+def mapping_coverage(spark: SparkSession, root: str, plan: str = led.DEFAULT_PLAN) -> DataFrame:
+    """Managerial rows failing the branch check, and unmapped accounts with their absolute value."""
+    return mgr.mapping_coverage(_managerial(spark, root, plan))
+
+
+def planning_baseline(spark: SparkSession, root: str, cutoff: str | None = None, plan: str = led.DEFAULT_PLAN) -> DataFrame:
+    """Mean of closed years, last closed year, partial year and branch share per statement line.
+
+    Without ``cutoff`` the last posting date decides: a year that the ledger
+    does not cover to 31 December is the partial year.
+    """
+    t = Tables(spark, root)
+    statement = led.income_statement(t.postings, plan)
+    if cutoff is None:
+        last = t.postings.agg(F.max("entry_date")).first()[0]
+        cutoff = None if last is None or (last.month, last.day) == (12, 31) else last.isoformat()
+    return mgr.planning_baseline(statement, cutoff)
+
+
+def _initcap_sql(expr: str) -> str:
+    """Upper-case the first letter of each space-separated word, lower-case the rest."""
+    return f"array_to_string(list_transform(string_split(lower({expr}), ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
+
+
+_EBITDA_RULES_SQL = ", ".join(f"('{p}', '{c}')" for p, c in mgr.EBITDA_CLASSES.items())
+
+MANAGERIAL_LEDGER_SQL = f"""WITH
+up AS (SELECT DISTINCT ON (posting_id) posting_id, entry_id, entry_date, trim(plan_id) AS plan_id,
+         trim(account_id) AS account_id, trim(dc) AS dc, amount, trim(centre_id) AS centre_id, changed_at
+       FROM postings),
+e AS (SELECT entry_id, trim(branch_id) AS entry_branch FROM entries
+      WHERE trim(book) = 'F' AND coalesce(trim(origin), '') <> 'ZR'),
+chart AS (SELECT trim(account_id) AS account_id, description FROM accounts WHERE trim(plan_id) = '1'),
+rules(prefix, ebitda_class) AS (VALUES {_EBITDA_RULES_SQL}),
+mapped AS (
+  SELECT c.account_id, r.ebitda_class FROM chart c JOIN rules r ON starts_with(c.account_id, r.prefix)
+  QUALIFY row_number() OVER (PARTITION BY c.account_id ORDER BY length(r.prefix) DESC) = 1),
+mapping AS (
+  SELECT m.account_id, CASE WHEN left(m.account_id, 1) = '3' THEN 'revenue' ELSE 'expense' END AS nature,
+    {_initcap_sql("trim(g.description)")} AS "group", m.ebitda_class
+  FROM mapped m LEFT JOIN chart g ON g.account_id = left(m.account_id, 2)),
+g AS (
+  SELECT e.entry_branch, p.account_id, p.centre_id, date_trunc('month', p.entry_date)::DATE AS month,
+    sum(CASE WHEN p.dc = 'C' THEN p.amount ELSE -p.amount END) AS value, count(*) AS postings,
+    max(p.changed_at) AS changed_at
+  FROM up p JOIN e ON e.entry_id = p.entry_id WHERE p.plan_id = '1'
+  GROUP BY 1, 2, 3, 4),
+r AS (
+  SELECT g.*, CASE WHEN regexp_matches(centre_id, '^[0-9]{{2}}') THEN left(centre_id, 2) END AS centre_branch_id,
+    {_initcap_sql("trim(c.description)")} AS account_name, m.nature, m."group", m.ebitda_class
+  FROM g LEFT JOIN chart c ON c.account_id = g.account_id LEFT JOIN mapping m ON m.account_id = g.account_id)
+SELECT entry_branch AS branch_id, centre_branch_id,
+  CASE WHEN entry_branch IS NULL THEN 'no branch' WHEN centre_branch_id IS NULL THEN 'centre without branch'
+       WHEN entry_branch <> centre_branch_id THEN 'branch differs' ELSE 'OK' END AS branch_check,
+  account_id,
+  CASE WHEN length(account_id) = 10 THEN concat_ws('.', account_id[1], account_id[2], account_id[3], account_id[4],
+       account_id[5:6], account_id[7:10]) ELSE account_id END AS account_code,
+  account_name, centre_id, coalesce(nature, 'unclassified') AS nature, coalesce("group", 'unclassified') AS "group",
+  ebitda_class, ebitda_class IS NULL AS unmapped, last_day(month) AS month_end, year(month) AS year,
+  CASE WHEN month(month) >= 7 THEN year(month) || '/' || (year(month) + 1)
+       ELSE (year(month) - 1) || '/' || year(month) END AS crop_year,
+  round(value, 2) AS value, postings, changed_at
+FROM r
+"""
+
+MAPPING_COVERAGE_SQL = f"""WITH ml AS ({MANAGERIAL_LEDGER_SQL})
+SELECT 'branch check' AS kind, branch_check AS detail, branch_id, NULL::VARCHAR AS account_id,
+  count(*) AS rows, sum(value) AS value
+FROM ml WHERE branch_check <> 'OK' GROUP BY branch_check, branch_id
+UNION ALL
+SELECT 'unmapped account', any_value(account_name), NULL, account_id, count(*), sum(abs(value))
+FROM ml WHERE unmapped GROUP BY account_id
+"""
+
+PLANNING_BASELINE_SQL = f"""WITH {STATEMENT_CTE},
+both_ AS (
+  SELECT year, branch_id, line, value, subtotal FROM stmt
+  UNION ALL SELECT year, 'ALL', line, sum(value), bool_and(subtotal) FROM stmt GROUP BY year, line),
+yrs AS (SELECT DISTINCT year FROM stmt),
+lim AS (SELECT max(entry_date) AS d FROM postings),
+ctx AS (
+  SELECT CASE WHEN month(d) = 12 AND day(d) = 31 THEN NULL
+              WHEN year(d) = (SELECT max(year) FROM yrs) THEN year(d) END AS partial FROM lim),
+n AS (SELECT count(*) AS n, max(year) AS last_closed FROM yrs, ctx WHERE ctx.partial IS NULL OR year <> ctx.partial),
+agg AS (
+  SELECT branch_id, line, bool_and(subtotal) AS subtotal,
+    sum(CASE WHEN ctx.partial IS NULL OR year <> ctx.partial THEN value ELSE 0 END) / any_value(n.n) AS mean_closed,
+    sum(CASE WHEN year = n.last_closed THEN value ELSE 0 END) AS last_closed,
+    sum(CASE WHEN year = ctx.partial THEN value END) AS partial,
+    any_value(n.last_closed) AS last_closed_year, any_value(ctx.partial) AS partial_year
+  FROM both_, ctx, n GROUP BY branch_id, line)
+SELECT a.line, a.branch_id, round(a.mean_closed, 2) AS mean_closed, a.last_closed_year, a.last_closed,
+  a.partial_year, a.partial,
+  CASE WHEN a.subtotal AND t.last_closed <> 0 THEN round(a.last_closed / t.last_closed, 4) END AS share
+FROM agg a LEFT JOIN agg t ON t.line = a.line AND t.branch_id = 'ALL'
+"""

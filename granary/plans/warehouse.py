@@ -108,6 +108,80 @@ def inbound_returns_summary(spark: SparkSession, root: str, rule_set: str = star
     return star.inbound_returns_summary(t.invoices, t.invoice_lines, t.operation_rules, rule_set)
 
 
+# Refresh limit of each replicated feed, in minutes: stock every 10 minutes,
+# sales every 30, finance hourly, the ledger daily.
+FEED_LIMITS = {
+    "stock_history": 10,
+    "invoices": 30,
+    "installments": 60,
+    "settlements": 60,
+    "entries": 1440,
+    "postings": 1440,
+}
+FEED_KEYS = {
+    "stock_history": None,
+    "invoices": "invoice_id",
+    "installments": "installment_id",
+    "settlements": "settlement_id",
+    "entries": "entry_id",
+    "postings": "posting_id",
+}
+
+
+def replicate_feeds(spark: SparkSession, root: str, folder: str, feeds=None) -> DataFrame:
+    """Load each feed's table into its keyed target and return the run log.
+
+    One change window per feed up to its greatest stamp.  Each successful
+    window leaves a state row (its run); a load that fails is logged as a
+    failed run and the others go on.  Stock history has no single key, so its
+    rows are keyed by branch, product, control type and date.
+    """
+    t = Tables(spark, root)
+    failed = []
+    logs = []
+    for feed in feeds or FEED_LIMITS:
+        source = t.__getattr__(feed)
+        key = FEED_KEYS[feed]
+        if key is None:
+            source = star.stock_fact_changes(source)
+            key = "fact_id"
+        target = KeyedTarget(spark, f"{folder}/{feed}", source.schema, key)
+        try:
+            upper = source.agg(F.max("changed_at")).first()[0]
+            ing.load_window(source, target, upper)
+        except Exception:
+            failed.append((feed, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), False))
+            continue
+        states = target.states()
+        logs.append(states.select(F.lit(feed).alias("feed"), F.col("written_at").alias("finished_at"), F.lit(True).alias("ok")))
+    runs = spark.createDataFrame(failed, "feed string, finished_at timestamp, ok boolean")
+    for log in logs:
+        runs = runs.unionByName(log)
+    return runs
+
+
+def feed_freshness(
+    spark: SparkSession,
+    root: str,
+    runs: DataFrame | None = None,
+    limits: DataFrame | None = None,
+    now=None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Per feed: last successful run, failed runs since, age in minutes and a stale flag.
+
+    ``runs`` (``feed, finished_at, ok``) is the run log; without one, the feeds
+    are replicated now under ``folder`` and their load states form the log.
+    ``limits`` (``feed, limit_minutes``) defaults to the refresh intervals above.
+    """
+    if runs is None:
+        runs = replicate_feeds(spark, root, folder or work_folder(spark, "feeds"))
+    if limits is None:
+        limits = spark.createDataFrame(list(FEED_LIMITS.items()), "feed string, limit_minutes int")
+    now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return star.freshness(runs, limits, now)
+
+
 # ----------------------------------------------------------------- reference SQL
 
 BACKFILL_WINDOWS_SQL = """

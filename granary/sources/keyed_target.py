@@ -44,7 +44,8 @@ class KeyedTarget:
     def _data_path(self, version: int) -> str:
         return os.path.join(self.path, "data", f"version={version}")
 
-    def _states(self) -> DataFrame | None:
+    def states(self) -> DataFrame | None:
+        """Every committed state row (version, cursor, rows, written_at), or None before the first load."""
         try:
             return self.spark.read.schema(
                 "cursor timestamp, rows bigint, written_at timestamp, version int"
@@ -56,7 +57,7 @@ class KeyedTarget:
 
     def latest_state(self, below: int | None = None) -> tuple[int, object] | None:
         """``(version, cursor)`` of the newest committed version, optionally below a number."""
-        states = self._states()
+        states = self.states()
         if states is None:
             return None
         if below is not None:

@@ -244,3 +244,31 @@ def statement_model_compare(statement: DataFrame, model: DataFrame) -> DataFrame
         money(F.coalesce("supplied", zero)).alias("supplied"),
         money(F.coalesce("computed", zero) - F.coalesce("supplied", zero)).alias("difference"),
     )
+
+
+# ------------------------------------------------------------ saved closings
+
+def closing_list(lines: DataFrame) -> DataFrame:
+    """The saved statement closings: id, number of lines and when each was closed, newest first.
+
+    ``lines`` holds the ERP's saved statement lines (``closing_id, line_id,
+    description, level, value, closed_at``); a closing without a date is not
+    listed.
+    """
+    g = lines.groupBy("closing_id").agg(F.count(F.lit(1)).alias("lines"), F.max("closed_at").alias("closed_at"))
+    return g.filter(F.col("closed_at").isNotNull()).orderBy(F.col("closed_at").desc(), "closing_id")
+
+
+def stored_statement(lines: DataFrame, closing_id: str | None = None) -> DataFrame:
+    """The lines of one saved closing exactly as stored: the given one, else the latest closed.
+
+    The latest closing is picked by one aggregate (``max_by`` over the closing
+    dates) and its lines by a semi-join, so no line leaves the executors.
+    """
+    if closing_id is not None:
+        chosen = lines.sparkSession.createDataFrame([(closing_id,)], "closing_id string")
+    else:
+        dated = lines.filter(F.col("closed_at").isNotNull())
+        per = dated.groupBy("closing_id").agg(F.max("closed_at").alias("_at"))
+        chosen = per.agg(F.max_by("closing_id", F.struct("_at", "closing_id")).alias("closing_id"))
+    return lines.join(chosen, "closing_id", "left_semi").orderBy("line_id")

@@ -272,3 +272,45 @@ def stored_statement(lines: DataFrame, closing_id: str | None = None) -> DataFra
         per = dated.groupBy("closing_id").agg(F.max("closed_at").alias("_at"))
         chosen = per.agg(F.max_by("closing_id", F.struct("_at", "closing_id")).alias("closing_id"))
     return lines.join(chosen, "closing_id", "left_semi").orderBy("line_id")
+
+
+# ------------------------------------------------------- majority mapping
+
+# Cell positions of the five classification fields (nature, three group
+# levels, EBITDA class) in the two layouts of the classification history.  The
+# old layout is recognised by a date in cell 8; the account code is in cell 1.
+OLD_LAYOUT_FIELDS = (4, 5, 6, 7, 12)
+NEW_LAYOUT_FIELDS = (5, 6, 7, 8, 13)
+MAPPING_FIELDS = ("nature", "group_1", "group_2", "group_3", "ebitda_class")
+
+
+def _cell(i: int) -> Column:
+    c = F.trim(F.get(F.col("cells"), i))
+    return F.when(c != "", c)
+
+
+def majority_mapping(history: DataFrame) -> DataFrame:
+    """Each account's most frequent five-field classification over a two-layout history.
+
+    ``history`` has ``row_no`` and ``cells`` (the row's cells as text).  Both
+    layouts are aligned to the same five fields; rows without an account code
+    are skipped.  Per account the classification seen most often wins, a tie
+    going to the one seen first; the formatted code is the first one seen.
+    """
+    old = F.coalesce(F.try_to_timestamp(_cell(8)).isNotNull(), F.lit(False))
+    fields = [
+        F.when(old, _cell(o)).otherwise(_cell(n)).alias(name)
+        for o, n, name in zip(OLD_LAYOUT_FIELDS, NEW_LAYOUT_FIELDS, MAPPING_FIELDS)
+    ]
+    code = _cell(1)
+    rows = history.select("row_no", code.alias("account_code"), *fields).filter(F.col("account_code").isNotNull())
+    rows = rows.withColumn("account_id", F.regexp_replace("account_code", r"\D", ""))
+    options = rows.groupBy("account_id", *MAPPING_FIELDS).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("row_no").alias("first_row")
+    )
+    best = Window.partitionBy("account_id").orderBy(F.col("rows").desc(), F.col("first_row"))
+    chosen = options.withColumn("_r", F.row_number().over(best)).filter("_r = 1").drop("_r")
+    first_code = rows.groupBy("account_id").agg(F.min_by("account_code", "row_no").alias("account_code"))
+    return chosen.join(first_code, "account_id").select(
+        "account_id", "account_code", *MAPPING_FIELDS, F.col("rows").cast("bigint").alias("rows")
+    )

@@ -194,3 +194,31 @@ def test_freshness_flags_stale_and_counts_failures(spark):
 
 def test_centre_branch_check(spark):
     assert [r.b for r in spark.createDataFrame([("01038",), ("X1",), (None,)], "c string").select(mgr.centre_branch(F.col("c")).alias("b")).collect()] == ["01", None, None]
+
+
+def _cells(old, code, fields, marker):
+    """A made-up history row in the old (date in cell 8) or new layout."""
+    if old:
+        cells = ["", code, "", "", *fields[:4], marker, "", "", "", fields[4]]
+    else:
+        cells = ["", code, "", "", "", *fields[:4], "", "", "", "", fields[4]]
+    return cells
+
+
+def test_majority_mapping_aligns_layouts_and_breaks_ties_by_first_seen(spark):
+    a = ["expense", "opex", "g2", "g3", "operating"]
+    b = ["expense", "opex", "g2", "g3", "depreciation"]
+    rows = [
+        (1, _cells(True, "4.2.1.1.13.0006", a, "2020-01-31")),
+        (2, _cells(False, "4.2.1.1.13.0006", b, "")),
+        (3, _cells(False, "4.2.1.1.13.0006", b, "")),
+        (4, _cells(True, "3.1.1.1.01.0001", a, "2020-01-31")),
+        (5, _cells(False, "3111010001", b, "")),
+        (6, _cells(False, "", b, "")),
+    ]
+    hist = spark.createDataFrame(rows, "row_no long, cells array<string>")
+    got = {r.account_id: (r.account_code, r.ebitda_class, r.rows) for r in mgr.majority_mapping(hist).collect()}
+    assert got == {
+        "4211130006": ("4.2.1.1.13.0006", "depreciation", 2),
+        "3111010001": ("3.1.1.1.01.0001", "operating", 1),
+    }

@@ -66,7 +66,7 @@ def executive_kpis(
         F.coalesce(F.sum(F.when(F.col("side") == "AR", F.col("converted"))), F.lit(0)).alias("open_receivables"),
         F.coalesce(F.sum(F.when(F.col("side") == "AP", F.col("converted"))), F.lit(0)).alias("open_payables"),
     )
-    p = led.unique_postings(postings).filter(_in_range("entry_date", start, end))
+    p = led.unique_postings(postings, led.AMOUNT_COLUMNS).filter(_in_range("entry_date", start, end))
     debit, credit = led._dc(p)
     gap = p.agg(F.coalesce(F.sum(debit - credit), F.lit(0)).alias("ledger_gap"))
     one = attach_one_row(attach_one_row(attach_one_row(rev, cash), opened), gap)

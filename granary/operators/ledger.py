@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions import lit_date, money, ratio, unique_rows
+from granary.functions import lit_date, money, ratio
 from granary.functions.columns import join_keys_null_safe
 
 CLOSING_CODE = "1000191"
@@ -25,9 +25,20 @@ DEFAULT_PLAN = "1"
 CLASS_NAMES = {"1": "assets", "2": "liabilities", "3": "revenue", "4": "cost", "6": "memo", "9": "transit"}
 
 
-def unique_postings(postings: DataFrame) -> DataFrame:
-    """Postings with repeated rows of one ``posting_id`` counted once."""
-    return unique_rows(postings, ["posting_id"])
+# Columns that the amount-based reports read from a posting.
+AMOUNT_COLUMNS = ("entry_date", "branch_id", "plan_id", "account_id", "dc", "amount", "history_code")
+
+
+def unique_postings(postings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Postings with repeated rows of one ``posting_id`` counted once, keeping ``columns``.
+
+    Repeated rows of a posting are exact copies, so a ``distinct`` over the
+    posting id and the columns a report needs removes them.  That is a hash
+    aggregate: copies are dropped on the map side before the shuffle, nothing
+    is sorted, and the scan reads only those columns.
+    """
+    cols = list(postings.columns) if columns is None else ["posting_id", *[c for c in columns if c != "posting_id"]]
+    return postings.select(*cols).distinct()
 
 
 def _dc(postings: DataFrame) -> tuple[Column, Column]:
@@ -54,7 +65,10 @@ def ledger_facts(
     account_id: str | None = None,
 ) -> DataFrame:
     """One row per posting with entry and account details and debit, credit, signed."""
-    p = _date_range(unique_postings(postings), "entry_date", start, end)
+    p = _date_range(
+        unique_postings(postings, ["entry_id", "entry_date", "branch_id", "account_id", "dc", "amount"]),
+        "entry_date", start, end,
+    )
     if branch_id:
         p = p.filter(F.col("branch_id") == branch_id)
     if account_id:
@@ -76,7 +90,7 @@ def ledger_facts(
 
 def account_balances(postings: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Per branch, month, plan and account: debit, credit and credit minus debit."""
-    p = _date_range(unique_postings(postings), "entry_date", start, end)
+    p = _date_range(unique_postings(postings, AMOUNT_COLUMNS), "entry_date", start, end)
     debit, credit = _dc(p)
     g = p.groupBy("branch_id", F.trunc("entry_date", "month").alias("month"), "plan_id", "account_id").agg(
         F.sum(debit).alias("debit"), F.sum(credit).alias("credit"), F.count(F.lit(1)).alias("postings")
@@ -90,7 +104,7 @@ def account_balances(postings: DataFrame, start: str | None = None, end: str | N
 
 def ledger_monthly(postings: DataFrame) -> DataFrame:
     """Distinct entries, postings, debit and credit per month and branch."""
-    p = unique_postings(postings)
+    p = unique_postings(postings, ["entry_id", *AMOUNT_COLUMNS])
     debit, credit = _dc(p)
     g = p.groupBy(F.trunc("entry_date", "month").alias("month"), "branch_id").agg(
         F.countDistinct("entry_id").alias("entries"),
@@ -110,7 +124,7 @@ def _class_name(cls: Column) -> Column:
 
 def trial_balance(postings: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
     """Debit minus credit by account class over a date range, closing entries included."""
-    p = _date_range(unique_postings(postings), "entry_date", start, end)
+    p = _date_range(unique_postings(postings, AMOUNT_COLUMNS), "entry_date", start, end)
     debit, credit = _dc(p)
     g = p.groupBy(F.substring("account_id", 1, 1).alias("class")).agg(
         F.countDistinct("account_id").alias("accounts"), F.sum(debit).alias("debit"), F.sum(credit).alias("credit")
@@ -124,7 +138,7 @@ def trial_balance(postings: DataFrame, start: str | None = None, end: str | None
 
 def unbalanced_entries(postings: DataFrame) -> DataFrame:
     """Journal entries whose debits and credits differ, with the gap."""
-    p = unique_postings(postings)
+    p = unique_postings(postings, ["entry_id", *AMOUNT_COLUMNS])
     debit, credit = _dc(p)
     g = p.groupBy("entry_id").agg(
         F.min("entry_date").alias("entry_date"), F.sum(debit).alias("debit"), F.sum(credit).alias("credit")
@@ -137,7 +151,7 @@ def unbalanced_entries(postings: DataFrame) -> DataFrame:
 
 def ledger_overview(postings: DataFrame, accounts: DataFrame, k: int = 500) -> DataFrame:
     """Debit/credit gap in total, by month and by class; the top ``k`` accounts by their larger side."""
-    p = unique_postings(postings)
+    p = unique_postings(postings, AMOUNT_COLUMNS)
     debit, credit = _dc(p)
     p = p.select(
         F.trunc("entry_date", "month").alias("month"),
@@ -204,7 +218,7 @@ def chart_rollup(
     exclude_closing: bool = False,
 ) -> DataFrame:
     """Every chart account with the totals of all posted codes it prefixes; unused accounts at 0."""
-    p = _date_range(unique_postings(postings).filter(F.col("plan_id") == plan), "entry_date", start, end)
+    p = _date_range(unique_postings(postings, AMOUNT_COLUMNS).filter(F.col("plan_id") == plan), "entry_date", start, end)
     if exclude_closing:
         p = p.filter(F.coalesce(F.col("history_code") != CLOSING_CODE, F.lit(True)))
     debit, credit = _dc(p)
@@ -303,7 +317,7 @@ def layout_frame(spark, layout: Mapping[str, Sequence[tuple[str, int]]] | None =
 
 
 def statement_postings(postings: DataFrame, plan: str = DEFAULT_PLAN, exclude_closing: bool = True) -> DataFrame:
-    p = unique_postings(postings).filter(F.col("plan_id") == plan)
+    p = unique_postings(postings, AMOUNT_COLUMNS).filter(F.col("plan_id") == plan)
     if exclude_closing:
         p = p.filter(F.coalesce(F.col("history_code") != CLOSING_CODE, F.lit(True)))
     return p
@@ -403,7 +417,7 @@ def cumulative_prefix_balances(
     cumulative window runs over the aggregated (branch, year) rows only.
     """
     prefixes = list(dict.fromkeys(prefixes))
-    p = unique_postings(postings).filter(F.col("plan_id") == plan)
+    p = unique_postings(postings, AMOUNT_COLUMNS).filter(F.col("plan_id") == plan)
     debit, credit = _dc(p)
     p = p.withColumn("year", F.year("entry_date")).withColumn("_net", debit - credit)
     aggs = [
@@ -521,7 +535,7 @@ def roll_forward(postings: DataFrame, plan: str = DEFAULT_PLAN) -> DataFrame:
     (branch, account) pair from the global first and last posting years, and the
     carry is a window over that pair's years only.
     """
-    p = unique_postings(postings).filter(F.col("plan_id") == plan)
+    p = unique_postings(postings, AMOUNT_COLUMNS).filter(F.col("plan_id") == plan)
     debit, credit = _dc(p)
     p = p.withColumn("year", F.year("entry_date"))
     yearly = p.groupBy("branch_id", "account_id", "year").agg(F.sum(debit).alias("debit"), F.sum(credit).alias("credit"))

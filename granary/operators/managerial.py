@@ -108,7 +108,9 @@ def managerial_ledger(
     posting counts whole under its own centre.  Entries of the excluded origins
     (zeroing entries) are left out.
     """
-    p = unique_postings(postings).filter(F.col("plan_id") == plan)
+    p = unique_postings(
+        postings, ["entry_id", "entry_date", "plan_id", "account_id", "centre_id", "dc", "amount", "changed_at"]
+    ).filter(F.col("plan_id") == plan)
     if start:
         p = p.filter(F.col("entry_date") >= lit_date(start))
     if end:

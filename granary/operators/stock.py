@@ -37,3 +37,66 @@ def stock_by_group(positions: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").cast("decimal(38,4)").alias("quantity"),
         F.count_if(F.col("quantity") < 0).alias("negative"),
     )
+
+
+# ------------------------------------------------------------------------ lots
+#
+# Lot inputs: ``lots`` (``product_id, lot, status, expiry_date, made_date``)
+# and ``lot_movements`` (``movement_id, branch_id, product_id, lot,
+# moved_date, quantity`` signed: receipts positive, issues negative).
+
+ACTIVE_LOT = "A"
+SOON_DAYS = 30
+
+
+def lot_balances(movements: DataFrame, lots: DataFrame, products: DataFrame, as_of: str = "2026-06-20") -> DataFrame:
+    """Positive balances at ``as_of`` of active lots with an expiry date, per branch, product and lot.
+
+    The balance is receipts minus issues up to the date, one aggregate over
+    the movements; the lot and product masters are joined afterwards.
+    """
+    bal = (
+        movements.filter(F.col("moved_date") <= lit_date(as_of))
+        .groupBy("branch_id", "product_id", "lot")
+        .agg(F.sum("quantity").alias("balance"))
+        .filter(F.col("balance") > 0)
+    )
+    active = lots.filter((F.col("status") == ACTIVE_LOT) & F.col("expiry_date").isNotNull()).select(
+        "product_id", "lot", "expiry_date", "made_date"
+    )
+    prod = products.select("product_id", "description", "group_id")
+    return bal.join(active, ["product_id", "lot"]).join(prod, "product_id", "left").select(
+        "branch_id", "product_id", "description", "group_id", "lot", "made_date", "expiry_date",
+        F.col("balance").cast("decimal(38,4)").alias("balance"),
+        F.datediff("expiry_date", lit_date(as_of)).alias("days_left"),
+    )
+
+
+def lots_expiring(balances: DataFrame, as_of: str = "2026-06-20", within_days: int | None = None, minimum: float = 0) -> DataFrame:
+    """Lot balances above ``minimum``; with ``within_days``, only lots expiring in ``[as_of, as_of + n]``."""
+    b = balances.filter(F.col("balance") > minimum)
+    if within_days is not None:
+        d = lit_date(as_of)
+        b = b.filter(F.col("expiry_date").between(d, F.date_add(d, within_days)))
+    return b
+
+
+def lot_expiry_summary(balances: DataFrame) -> DataFrame:
+    """Products, lots and balance by group, by branch and in total, with soon-expiring and expired counts.
+
+    ``balances`` is :func:`lot_balances` output (it carries ``days_left``).
+    Lots expiring in under 30 days and expired lots still holding stock are
+    counted apart.
+    """
+    soon = (F.col("days_left") >= 0) & (F.col("days_left") < SOON_DAYS)
+    expired = F.col("days_left") < 0
+    g = balances.groupingSets([["group_id"], ["branch_id"], []], "group_id", "branch_id").agg(
+        F.grouping_id().alias("_gid"),
+        F.countDistinct("product_id").alias("products"),
+        F.countDistinct("branch_id", "product_id", "lot").alias("lots"),
+        F.sum("balance").cast("decimal(38,4)").alias("balance"),
+        F.count_if(soon).alias("expiring_soon"),
+        F.count_if(expired).alias("expired_with_stock"),
+    )
+    level = F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "group").otherwise("branch")
+    return g.select(level.alias("level"), "group_id", "branch_id", "products", "lots", "balance", "expiring_soon", "expired_with_stock")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from granary.functions import collapse_spaces, latest_per_key, lit_date
 from granary.functions.columns import join_keys_null_safe
@@ -263,3 +264,51 @@ def backfill(
     target.commit(merged, version + 1, cursor)
     loaded = rows.groupBy(by, "month").agg(F.count(F.lit(1)).alias("rows"))
     return loaded, todo
+
+
+# ------------------------------------------------------------------- landing
+
+def clean_source(df: DataFrame) -> DataFrame:
+    """Strip NUL characters from text columns and write binary columns as lower-case hex."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StringType):
+            c = F.regexp_replace(c, "\u0000", "")
+        elif isinstance(f.dataType, BinaryType):
+            c = F.lower(F.hex(c))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def land_raw(df: DataFrame, keys: Sequence[str], promoted: Sequence[str], source: str) -> DataFrame:
+    """Land source rows: a ``_``-joined id, the promoted typed columns, the whole row as JSON and lineage.
+
+    ``id`` joins the key columns with ``_``; ``payload`` keeps every source
+    column as JSON text so that fields not promoted today can be read later
+    with ``from_json``; ``synced_at`` and ``source`` record where and when the
+    row came from.
+    """
+    clean = clean_source(df)
+    return clean.select(
+        F.concat_ws("_", *[F.col(k).cast("string") for k in keys]).alias("id"),
+        *[F.col(c) for c in promoted],
+        F.to_json(F.struct(*[F.col(f"`{c}`") for c in clean.columns])).alias("payload"),
+        F.current_timestamp().alias("synced_at"),
+        F.lit(source).alias("source"),
+    )
+
+
+def replace_snapshot(df: DataFrame, path: str, as_of: str, column: str = "as_of") -> None:
+    """Write ``df`` as the ``as_of`` partition of a dated snapshot, replacing only that partition.
+
+    Dynamic partition overwrite leaves every other date's partition as it was,
+    so a rerun for one date is idempotent and never touches the others.
+    """
+    (
+        df.withColumn(column, lit_date(as_of))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column)
+        .parquet(path)
+    )

@@ -180,3 +180,57 @@ def audit_summary(matched: DataFrame) -> DataFrame:
     return matched.groupBy(unit.alias("unit"), "status").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(signed).cast("decimal(38,2)").alias("net_effect")
     )
+
+
+# Memo patterns that explain a break, tested in this order; the first that
+# matches names the break (receivables fund, bad-debt provision, discounted,
+# extended, paid by instant transfer, present-value adjustment).
+MEMO_PATTERNS = (
+    ("receivables fund", r"FIDC|FIDIC"),
+    ("bad-debt provision", r"PDD"),
+    ("discounted", r"DESCONT"),
+    ("extended", r"PRORROG"),
+    ("instant transfer", r"PIX"),
+    ("present-value adjustment", r"AJUSTE.*VALOR|VALOR.*PRESENTE|\bAVP\b"),
+)
+NO_PATTERN = "no pattern"
+
+
+def memo_pattern(memo: Column) -> Column:
+    """The first memo pattern that the upper-cased memo matches."""
+    m = F.upper(F.coalesce(memo, F.lit("")))
+    expr = None
+    for label, rx in MEMO_PATTERNS:
+        expr = F.when(m.rlike(rx), label) if expr is None else expr.when(m.rlike(rx), label)
+    return expr.otherwise(NO_PATTERN)
+
+
+def explain_breaks(matched: DataFrame, installments: DataFrame, source_settlements: DataFrame, replica_settlements: DataFrame) -> DataFrame:
+    """Why the statement and the local receivables disagree, counted two ways and checked for late receipts.
+
+    Local-side breaks (local-only and different rows) are counted by the
+    installment's document type and by the first memo pattern.  For each of
+    those rows, ``late_receipts`` counts normal settlements that the source
+    has and the replica did not have yet (an anti-join on the settlement id).
+    """
+    local_breaks = matched.filter(F.col("installment_id").isNotNull()).select("installment_id", "status", "difference")
+    attrs = installments.select("installment_id", "doc_type", memo_pattern(F.col("memo")).alias("pattern"))
+    normal = source_settlements.filter(F.col("status") == "N").select("settlement_id", "installment_id")
+    late = (
+        normal.join(replica_settlements.select("settlement_id"), "settlement_id", "left_anti")
+        .groupBy("installment_id").agg(F.countDistinct("settlement_id").alias("_late"))
+    )
+    b = local_breaks.join(attrs, "installment_id", "left").join(late, "installment_id", "left")
+    b = b.withColumn("_late", F.coalesce("_late", F.lit(0)))
+    g = b.groupingSets([["doc_type"], ["pattern"]], "doc_type", "pattern").agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("breaks"),
+        F.sum("difference").cast("decimal(38,2)").alias("difference"),
+        F.sum("_late").alias("late_receipts"),
+    )
+    by_type = F.col("_gid") == 1
+    return g.select(
+        F.when(by_type, "document type").otherwise("memo pattern").alias("dimension"),
+        F.when(by_type, F.col("doc_type")).otherwise(F.col("pattern")).alias("value"),
+        "breaks", "difference", "late_receipts",
+    )

@@ -112,3 +112,24 @@ def test_stream_is_independent_of_batches_restarts_and_redelivery(spark, scratch
     last = target.latest_state()[0]
     apply_batch(target, _rows(spark, [_settlement(2, "E", T0 + dt.timedelta(days=1), principal="11.00")]), last - 1)
     assert {(r.settlement_id, r.status, r.principal) for r in target.current().collect()} == want
+
+
+def test_landing_cleans_and_keeps_the_whole_row(spark):
+    # made-up source rows with a NUL character and a binary column
+    df = spark.createDataFrame(
+        [("01", 7, "caf\u0000e", bytearray(b"\x0a\xff"))], "branch_id string, number int, memo string, blob binary"
+    )
+    row = ing.land_raw(df, ["branch_id", "number"], ["branch_id"], "erp").first()
+    assert (row.id, row.branch_id, row.source) == ("01_7", "01", "erp")
+    assert row.payload == '{"branch_id":"01","number":7,"memo":"cafe","blob":"0aff"}'
+
+
+def test_snapshot_replaces_only_its_date(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "snap")
+    one = spark.createDataFrame([(1, D("1.00"))], "installment_id long, balance decimal(18,2)")
+    two = spark.createDataFrame([(2, D("2.00"))], "installment_id long, balance decimal(18,2)")
+    ing.replace_snapshot(one, path, "2026-06-19")
+    ing.replace_snapshot(one, path, "2026-06-20")
+    ing.replace_snapshot(two, path, "2026-06-20")
+    got = sorted((str(r.as_of), r.installment_id) for r in spark.read.parquet(path).collect())
+    assert got == [("2026-06-19", 1), ("2026-06-20", 2)]

@@ -683,10 +683,15 @@ def _rank_window():
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (equi-join on a constant key)."""
-    left = df.withColumn("_one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
-    return left.join(right, "_one").drop("_one")
+    """Attach the columns of a one-row aggregate to every row.
+
+    The row is a scalar subquery (one struct), evaluated once and read by
+    every task; no join is planned.
+    """
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_row")).scalar()
+    return df.withColumn("_row", packed).select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col("_row").getField(c).alias(c) for c in one_row.columns]
+    )
 
 
 def receivables_report(

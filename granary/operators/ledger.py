@@ -252,14 +252,12 @@ def chart_rollup(
 def attach_values(df: DataFrame, values: DataFrame, col: str) -> DataFrame:
     """Pair every row of ``df`` with every value of a small distinct column ``values[col]``.
 
-    The values are gathered into one array by a single aggregate (bounded by the
+    The values are gathered into one array by a scalar subquery (bounded by the
     size of that dimension: branches, years, lines) and exploded next to each
-    row, so no cartesian join is planned.
+    row; no join is planned.
     """
-    arr = values.agg(F.collect_set(col).alias("_vals"))
-    left = df.withColumn("_one", F.lit(1))
-    joined = left.join(F.broadcast(arr.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    return joined.withColumn(col, F.explode_outer("_vals")).drop("_vals")
+    arr = values.agg(F.collect_set(col).alias("_vals")).scalar()
+    return df.withColumn(col, F.explode_outer(arr))
 
 
 # ------------------------------------------------------------ income statement
@@ -539,13 +537,9 @@ def roll_forward(postings: DataFrame, plan: str = DEFAULT_PLAN) -> DataFrame:
     debit, credit = _dc(p)
     p = p.withColumn("year", F.year("entry_date"))
     yearly = p.groupBy("branch_id", "account_id", "year").agg(F.sum(debit).alias("debit"), F.sum(credit).alias("credit"))
-    span = p.agg(F.min("year").alias("_y0"), F.max("year").alias("_y1"))
+    years = p.agg(F.sequence(F.min("year"), F.max("year")).alias("_years")).scalar()
     pairs = yearly.select("branch_id", "account_id").distinct()
-    grid = (
-        pairs.withColumn("_one", F.lit(1))
-        .join(F.broadcast(span.withColumn("_one", F.lit(1))), "_one")
-        .select("branch_id", "account_id", F.explode(F.sequence("_y0", "_y1")).alias("year"))
-    )
+    grid = pairs.select("branch_id", "account_id", F.explode(years).alias("year"))
     g = join_keys_null_safe(grid, yearly, ["branch_id", "account_id", "year"], "left")
     zero = F.lit(0)
     g = g.withColumn("debit", F.coalesce("debit", zero)).withColumn("credit", F.coalesce("credit", zero))

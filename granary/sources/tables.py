@@ -127,16 +127,29 @@ def read_table(spark: SparkSession, root: str, name: str, trim_codes: bool = Tru
     return df.select(*_trimmed(name, schema)) if trim_codes else df
 
 
+# Session setting that declares the tables' codes already trimmed (for example
+# tables written by the landing job).  Codes are then read as stored, so
+# predicates on them (``side = 'AR'``, ``plan_id = '1'``) reach the Parquet scan.
+CODES_TRIMMED_CONF = "granary.codes.trimmed"
+
+
 class Tables:
-    """Lazy access to every table under one root folder: ``Tables(spark, root).installments``."""
+    """Lazy access to every table under one root folder: ``Tables(spark, root).installments``.
+
+    Codes are trimmed on read unless ``trim_codes`` is False or the session
+    sets ``granary.codes.trimmed`` to ``true``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, trim_codes: bool | None = None):
         self.spark = spark
         self.root = root
+        if trim_codes is None:
+            trim_codes = spark.conf.get(CODES_TRIMMED_CONF, "false").lower() != "true"
+        self.trim_codes = trim_codes
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return read_table(self.spark, self.root, name, trim_codes=self.trim_codes)
         raise AttributeError(name)
 
     def raw(self, name: str) -> DataFrame:

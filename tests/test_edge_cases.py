@@ -211,3 +211,24 @@ def test_statement_match_prefers_the_same_customer(spark):
     m = stm.match_statement(local, statement)
     assert [(r.status, r.installment_id) for r in m.collect()] == [(stm.LOCAL_ONLY, 1)]
     assert {r.status: r.net_effect for r in stm.audit_summary(m).collect()} == {stm.LOCAL_ONLY: D("10.00")}
+
+
+@pytest.mark.parametrize(
+    "amounts,status",
+    [(["100.01"], "OK"), (["100.02"], "value gap"), (["50.00", "50.00"], "several entries"), ([], "no entry")],
+)
+def test_title_to_ledger_classification(spark, amounts, status):
+    from granary.operators import reconcile as rec
+
+    title = spark.createDataFrame(
+        [(1, "AR", 77, None, 1, "01", "P1", None, "101", "000123", "001", day(2026, 1, 10), day(2026, 2, 10),
+          D("100.00"), "A", None, None, None, None, T)],
+        SCHEMAS["installments"],
+    )
+    # the ledger writes the number without leading zeros and the series as 1
+    entries = spark.createDataFrame(
+        [(i, "01", day(2026, 1, 10), "NE", "F", "123", "1", None, "P1", D(a), "made-up history", T) for i, a in enumerate(amounts)],
+        SCHEMAS["entries"],
+    )
+    got = rec.reconcile_titles(title, entries).first()
+    assert got.status == status

@@ -35,7 +35,7 @@ def window_schedule(source: DataFrame, upper=None, steps: Sequence[_dt.timedelta
 
 
 def _load(spark, root, table, key, upper, overlap, steps, target_dir) -> DataFrame:
-    source = Tables(spark, root).__getattr__(table)
+    source = getattr(Tables(spark, root), table)
     target = KeyedTarget(spark, target_dir or work_folder(spark, f"{table}-load"), SCHEMAS[table], key)
     return replicate(source, target, window_schedule(source, upper, steps), overlap)
 
@@ -76,12 +76,14 @@ def stream_settlement_upsert(
     root: str,
     source: str | None = None,
     target_dir: str | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream settlement change files into a keyed target; returns the final target.
 
     ``source`` is a folder (or file) of settlement change rows, by default the
-    settlements table under ``root``.
+    settlements table under ``root``.  Each micro-batch writes a new target
+    version, so by default a batch takes every file available;
+    ``files_per_batch`` caps it.
     """
     folder = target_dir or work_folder(spark, "settlements-stream")
     target = KeyedTarget(spark, f"{folder}/target", SCHEMAS["settlements"], "settlement_id")

@@ -46,7 +46,7 @@ def land_tables(
     out = out or work_folder(spark, "landed")
     written = []
     for name in tables or SCHEMAS:
-        df = t.__getattr__(name)
+        df = getattr(t, name)
         date = CLUSTER_DATES.get(name)
         if date is not None:
             n = df.count()

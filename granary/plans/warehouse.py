@@ -140,7 +140,7 @@ def replicate_feeds(spark: SparkSession, root: str, folder: str, feeds=None) ->
     failed = []
     logs = []
     for feed in feeds or FEED_LIMITS:
-        source = t.__getattr__(feed)
+        source = getattr(t, feed)
         key = FEED_KEYS[feed]
         if key is None:
             source = star.stock_fact_changes(source)

@@ -8,18 +8,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "granary") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "granary",
+    partition_bytes: str = "256m",
+) -> SparkSession:
     """A session with adaptive execution, UTC time and the UI off.
 
-    On a cluster leave ``master`` and ``shuffle_partitions`` unset: adaptive
-    execution coalesces shuffle partitions and splits skewed join partitions at
-    run time.
+    On a cluster leave ``master`` unset and set ``shuffle_partitions`` high
+    (for example a few per core): adaptive execution coalesces shuffle
+    partitions down to ``partition_bytes`` each and splits skewed join
+    partitions at run time.  Scan splits use the same size, so a task's input
+    and its shuffle output stay in the same range and fit executor memory.
     """
     b = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )

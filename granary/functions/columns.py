@@ -144,3 +144,25 @@ def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str],
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"_r_{k}")))
     return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add the 1-based rank of each row within its ``keys`` group under ``order``, skew-tolerant.
+
+    A ``row_number`` window would put every row of one key into one task.
+    Here the rows are range-partitioned and sorted by ``keys`` then ``order``
+    (``order`` must make the order total), so a key holding many rows is
+    spread over several partitions.  Each partition's slice of a key is
+    counted; a window over those slice counts (a few rows per key) gives each
+    slice's offset, and a row's rank is its slice offset plus its place in
+    the slice.  Null key values form a group of their own.
+    """
+    cols = [*keys, *order]
+    s = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    slices = s.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    joined = join_keys_null_safe(s, slices, ["_pid", *keys], "inner")
+    rank = F.col("_before") + (F.col("_mid") - F.col("_first")) + 1
+    return joined.withColumn(name, rank.cast("bigint")).drop("_pid", "_mid", "_first", "_before")

@@ -9,7 +9,8 @@ quote and the balance in units.  Amounts are written ``1.234,56``.
 
 Matching is one to one on the normalised key.  Rows of the same customer are
 paired first, in their order on each side; the rest of a key's rows are then
-paired in order.  What is left is local-only or statement-only, and a pair
+paired in order.  Ranks within a key come from a range-partitioned sort, so a
+key with very many rows is still spread over many tasks.  What is left is local-only or statement-only, and a pair
 whose balances differ by more than the tolerance is a difference.
 """
 
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.functions.columns import rank_within
+
 # Patterns of the printed statement: an amount in Brazilian notation with two
 # decimals (a quote has more and is not an amount), a document key followed by
 # a dd/mm/yy due date, a customer heading and a unit marker.
@@ -132,10 +135,8 @@ def match_statement(local: DataFrame, statement: DataFrame, tolerance: float = 0
         F.col("unit").alias("s_unit"), F.col("balance").alias("statement_balance"),
     )
     # pass 1: same key and same customer, i-th with i-th in each side's order
-    lw = Window.partitionBy(*KEY, "l_customer").orderBy("installment_id")
-    sw = Window.partitionBy(*KEY, "s_customer").orderBy("file", "line_no")
-    l1 = lo.withColumn("_rn", F.row_number().over(lw))
-    s1 = st.withColumn("_rn", F.row_number().over(sw))
+    l1 = rank_within(lo, [*KEY, "l_customer"], ["installment_id"], "_rn")
+    s1 = rank_within(st, [*KEY, "s_customer"], ["file", "line_no"], "_rn")
     same = [l1[k] == s1[k] for k in KEY] + [l1["_rn"] == s1["_rn"], l1["l_customer"].eqNullSafe(s1["s_customer"])]
     first = l1.join(s1, same)
     first = first.select(
@@ -145,8 +146,8 @@ def match_statement(local: DataFrame, statement: DataFrame, tolerance: float = 0
     # pass 2: what is left of each key, in order
     l_rest = lo.join(first.select("installment_id"), "installment_id", "left_anti")
     s_rest = st.join(first.select("file", "line_no"), ["file", "line_no"], "left_anti")
-    l2 = l_rest.withColumn("_rn", F.row_number().over(Window.partitionBy(*KEY).orderBy("installment_id")))
-    s2 = s_rest.withColumn("_rn", F.row_number().over(Window.partitionBy(*KEY).orderBy("file", "line_no")))
+    l2 = rank_within(l_rest, KEY, ["installment_id"], "_rn")
+    s2 = rank_within(s_rest, KEY, ["file", "line_no"], "_rn")
     second = l2.join(s2, [*KEY, "_rn"], "full").drop("_rn")
     pairs = first.unionByName(second.select(*first.columns))
     diff = F.coalesce("local_balance", F.lit(0)) - F.coalesce("statement_balance", F.lit(0))

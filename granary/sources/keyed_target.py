@@ -12,9 +12,10 @@ Layout under the target folder::
     data/version=<n>/   the table as of version n (Parquet)
     state/version=<n>/  one JSON row: version, cursor, rows, written_at
 
-Version folders are never rewritten once their state row exists, except by a
-load that carries the same version number and the same input (a replayed
-streaming batch), which writes identical content.
+Version folders are never rewritten once their state row exists: every
+commit takes the next number after the newest committed version.  A data
+folder left without a state row by a stopped load is simply written again by
+the next attempt.
 """
 
 from __future__ import annotations

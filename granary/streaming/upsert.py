@@ -2,13 +2,14 @@
 
 Change files arrive in a folder in any order and any batch size.  Structured
 Streaming reads them with an explicit schema and hands each micro-batch to a
-keyed upsert.  The micro-batch id doubles as the target version number:
+keyed upsert, which merges it into the newest committed target version and
+commits the result as the next version:
 
-* batch ``b`` merges into the newest target version below ``b + 1`` and writes
-  version ``b + 1``;
-* the streaming checkpoint records the batch as done only after that write,
-  so a stop before the commit makes Spark deliver the same batch again, which
-  rewrites version ``b + 1`` from the same base with the same rows.
+* the streaming checkpoint records a batch as done only after that commit,
+  so a stop before it makes Spark deliver the same batch again;
+* the upsert is idempotent (a row replaces a stored one only when its stamp
+  is not older), so a batch applied twice leaves the same table, and a
+  target that other loads also write to keeps a single version sequence.
 
 No watermark is set: a backdated or re-extracted row must never be dropped for
 being late, and the upsert keeps state in the target table, not in the stream.
@@ -25,14 +26,16 @@ from granary.operators.ingest import upsert, valid_changes
 from granary.sources.keyed_target import KeyedTarget
 
 
-def apply_batch(target: KeyedTarget, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the target as version ``batch_id + 1``."""
-    version = batch_id + 1
-    base = target.latest_state(below=version)
-    stored = target.read(base[0]) if base else None
+def apply_batch(target: KeyedTarget, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Merge one micro-batch into the newest target version and commit the next one.
+
+    The stored load cursor is carried over unchanged.
+    """
+    state = target.latest_state()
+    version, cursor = (0, None) if state is None else state
+    stored = target.read(version) if version else None
     rows = valid_changes(batch, target.key, target.stamp)
-    merged = upsert(stored, rows, [target.key], target.stamp)
-    target.commit(merged, version, None)
+    target.commit(upsert(stored, rows, [target.key], target.stamp), version + 1, cursor)
 
 
 def stream_upsert(

@@ -109,11 +109,21 @@ def test_stream_is_independent_of_batches_restarts_and_redelivery(spark, scratch
     want = {(1, "E", D("10.00")), (2, "E", D("11.00")), (3, "N", D("10.00"))}
     assert {(r.settlement_id, r.status, r.principal) for r in got.collect()} == want
     # the last batch delivered a second time leaves the target as it was
-    last = target.latest_state()[0]
-    apply_batch(target, _rows(spark, [_settlement(2, "E", T0 + dt.timedelta(days=1), principal="11.00")]), last - 1)
+    apply_batch(target, _rows(spark, [_settlement(2, "E", T0 + dt.timedelta(days=1), principal="11.00")]))
     assert {(r.settlement_id, r.status, r.principal) for r in target.current().collect()} == want
 
 
+def test_stream_continues_a_target_loaded_by_windows(spark, scratch_dir):
+    src = _rows(spark, [_settlement(1, "N", T0), _settlement(2, "N", T0)])
+    target = KeyedTarget(spark, os.path.join(scratch_dir, "target"), SCHEMAS["settlements"], "settlement_id")
+    ing.replicate(src, target, [T0])
+    changes = os.path.join(scratch_dir, "changes")
+    _write_change_file(spark, changes, "b1", [_settlement(3, "N", T0 + dt.timedelta(days=1))])
+    got = stream_upsert(spark, os.path.join(changes, "*"), SCHEMAS["settlements"], target, os.path.join(scratch_dir, "ckpt"))
+    assert sorted(r.settlement_id for r in got.collect()) == [1, 2, 3]
+    assert target.cursor() == T0
+
+
 def test_landing_cleans_and_keeps_the_whole_row(spark):
     # made-up source rows with a NUL character and a binary column
     df = spark.createDataFrame(

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import lit_date, money, ratio
+from granary.functions.columns import attach_one_row
 from granary.operators import finance as fin
 from granary.operators import ledger as led
 from granary.operators import sales as sal
-from granary.operators.finance import attach_one_row
 
 ALERT_RULES = (
     "negative cash",

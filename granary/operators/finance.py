@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions import bucket, latest_per_key, lit_date, money, rate, ratio
-from granary.functions.columns import with_position
+from granary.functions import bucket, latest_per_key, lit_date, money, period_start, rate, ratio
+from granary.functions.columns import attach_one_row, with_position
 
 DEFAULT_AS_OF = "2026-06-20"
 # Document types of credit nature: their balances are negative.
@@ -677,23 +677,9 @@ def top_exposures(open_rows: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rank_window():
-    from pyspark.sql import Window
-
     return Window.orderBy(F.col("open").desc(), F.col("partner_id").asc())
 
 
-def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row.
-
-    The row is a scalar subquery (one struct), evaluated once and read by
-    every task; no join is planned.
-    """
-    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_row")).scalar()
-    return df.withColumn("_row", packed).select(
-        *[F.col(f"`{c}`") for c in df.columns], *[F.col("_row").getField(c).alias(c) for c in one_row.columns]
-    )
-
-
 def receivables_report(
     open_rows: DataFrame,
     invoices: DataFrame,
@@ -764,8 +750,6 @@ def settlement_listing(
 
 def settlement_summary(settlements: DataFrame, grain: str = "month", side: str | None = None) -> DataFrame:
     """Per side, period and branch: normal and reversed counts and totals (reversed rows included)."""
-    from granary.functions import period_start
-
     s = latest_settlements(settlements)
     if side:
         s = s.filter(F.col("side") == side)
@@ -865,8 +849,6 @@ def cash_projection(open_rows: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFra
     The running total is a window over the aggregated periods only (one row
     per month), never over installment rows.
     """
-    from pyspark.sql import Window
-
     d = lit_date(as_of)
     r = open_rows.filter(F.col("due_date").isNotNull()).withColumn(
         "period", F.when(F.col("due_date") < d, "overdue").otherwise(F.date_format("due_date", "yyyy-MM"))

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions import lit_date, money, ratio
+from granary.functions import blank_to_null, lit_date, money, ratio
 from granary.functions.columns import join_keys_null_safe
 
 CLOSING_CODE = "1000191"
@@ -561,8 +561,6 @@ def roll_forward(postings: DataFrame, plan: str = DEFAULT_PLAN) -> DataFrame:
 
 def entry_branch_fill(entries: DataFrame, postings: DataFrame) -> DataFrame:
     """Every journal entry with a branch: its own, else the smallest among its postings."""
-    from granary.functions import blank_to_null
-
     own = entries.select("entry_id", blank_to_null("branch_id").alias("_own"))
     smallest = postings.filter(F.col("branch_id").isNotNull()).groupBy("entry_id").agg(
         F.min("branch_id").alias("_post")

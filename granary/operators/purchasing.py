@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import lit_date, money, period_start
-from granary.operators.finance import attach_one_row
+from granary.functions.columns import attach_one_row
 from granary.operators.sales import rule_signs
 
 TAXES = ("ipi", "icms", "iss", "csrf")

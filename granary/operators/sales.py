@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import collapse_spaces, lit_date, money, period_start
-from granary.functions.columns import join_keys_null_safe, with_position
+from granary.functions.columns import attach_one_row, join_keys_null_safe, with_position
 
 CONFIRMED = "5"
 SALES_RULES = "FAT"
@@ -135,8 +135,6 @@ def invoice_search(
         )
         inv = inv.join(hits, "invoice_id", "left_semi")
     total = inv.agg(F.count(F.lit(1)).alias("total_count"))
-    from granary.operators.finance import attach_one_row
-
     return attach_one_row(inv, total).orderBy(F.col("issue_date").desc(), F.col("invoice_id").desc())
 
 

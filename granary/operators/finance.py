@@ -588,8 +588,13 @@ def installment_schedule(
     branch_id: str | None = None,
     partner_id: str | None = None,
     status: str | None = None,
+    page: int | None = None,
+    page_size: int = 1000,
 ) -> DataFrame:
-    """Installments of one side or both in one global order by due date, with a position."""
+    """Installments of one side or both in one global order by due date, with a position.
+
+    With ``page`` (from 1) only the rows at positions of that page are kept.
+    """
     r = installments
     if side:
         r = r.filter(F.col("side") == side)
@@ -608,7 +613,11 @@ def installment_schedule(
         "issue_date", "due_date", "amount", "status",
     )
     order = [F.col("due_date").asc_nulls_last(), F.col("side").asc(), F.col("installment_id").asc()]
-    return with_position(r, order, "position")
+    out = with_position(r, order, "position")
+    if page is not None:
+        first = (page - 1) * page_size
+        out = out.filter((F.col("position") > first) & (F.col("position") <= first + page_size))
+    return out
 
 
 def finance_facts(

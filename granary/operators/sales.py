@@ -115,11 +115,16 @@ def invoice_search(
     status: str | None = None,
     direction: str | None = None,
     group_id: str | None = None,
+    page: int | None = None,
+    page_size: int = 1000,
 ) -> DataFrame:
     """Invoices matching the filters, newest first, with the total count on every row.
 
     The product-group filter is a semi-join: an invoice appears once however
     many of its lines match, and the product join is added only when asked for.
+    With ``page`` (from 1) only that page of ``page_size`` rows is returned;
+    positions come from a distributed sort, so a deep page costs no more than
+    the first.
     """
     inv = invoices.select(*HEADER_COLUMNS)
     if start:
@@ -135,7 +140,13 @@ def invoice_search(
         )
         inv = inv.join(hits, "invoice_id", "left_semi")
     total = inv.agg(F.count(F.lit(1)).alias("total_count"))
-    return attach_one_row(inv, total).orderBy(F.col("issue_date").desc(), F.col("invoice_id").desc())
+    order = [F.col("issue_date").desc(), F.col("invoice_id").desc()]
+    out = attach_one_row(inv, total)
+    if page is None:
+        return out.orderBy(*order)
+    first = (page - 1) * page_size
+    paged = with_position(out, order, "_pos").filter((F.col("_pos") > first) & (F.col("_pos") <= first + page_size))
+    return paged.orderBy("_pos").drop("_pos")
 
 
 def invoice_line_detail(lines: DataFrame, invoices: DataFrame, products: DataFrame) -> DataFrame:

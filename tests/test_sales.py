@@ -78,3 +78,15 @@ def test_crop_year_labels(spark):
     assert got == ["2024/2025", "2025/2026", "2024/2025"]
     sup = [r.l for r in df.select(sal.fiscal_label(F.col("d"), "supplier").alias("l")).collect()]
     assert sup == ["2025/2026", "2025/2026", None]
+
+
+def test_invoice_search_pages_cover_the_listing(spark, sf0001):
+    from granary.plans import sales as P
+
+    whole = [r.invoice_id for r in P.invoice_search(spark, sf0001).collect()]
+    pages = []
+    for page in range(1, len(whole) // 50 + 2):
+        rows = P.invoice_search(spark, sf0001, page=page, page_size=50).collect()
+        assert all(r.total_count == len(whole) for r in rows)
+        pages += [r.invoice_id for r in rows]
+    assert pages == whole

@@ -160,6 +160,21 @@ def replicate_feeds(spark: SparkSession, root: str, folder: str, feeds=None) ->
     return runs
 
 
+def runs_from_states(spark: SparkSession, targets: str) -> DataFrame:
+    """The run log of every keyed target under ``targets``: one successful run per state row.
+
+    Each target is a folder ``<targets>/<feed>`` holding ``state/version=<n>``
+    rows; the feed name is read from the path of each state file.
+    """
+    states = (
+        spark.read.schema("cursor timestamp, rows bigint, written_at timestamp")
+        .option("recursiveFileLookup", "true")
+        .json(f"{targets}/*/state")
+    )
+    feed = F.regexp_extract(F.input_file_name(), r"/([^/]+)/state/", 1)
+    return states.select(feed.alias("feed"), F.col("written_at").alias("finished_at"), F.lit(True).alias("ok"))
+
+
 def feed_freshness(
     spark: SparkSession,
     root: str,
@@ -167,13 +182,17 @@ def feed_freshness(
     limits: DataFrame | None = None,
     now=None,
     folder: str | None = None,
+    targets: str | None = None,
 ) -> DataFrame:
     """Per feed: last successful run, failed runs since, age in minutes and a stale flag.
 
-    ``runs`` (``feed, finished_at, ok``) is the run log; without one, the feeds
+    The run log is ``runs`` (``feed, finished_at, ok``) when given, else the
+    load states of the keyed targets under ``targets``; with neither, the feeds
     are replicated now under ``folder`` and their load states form the log.
     ``limits`` (``feed, limit_minutes``) defaults to the refresh intervals above.
     """
+    if runs is None and targets is not None:
+        runs = runs_from_states(spark, targets)
     if runs is None:
         runs = replicate_feeds(spark, root, folder or work_folder(spark, "feeds"))
     if limits is None:

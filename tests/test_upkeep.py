@@ -222,3 +222,13 @@ def test_majority_mapping_aligns_layouts_and_breaks_ties_by_first_seen(spark):
         "4211130006": ("4.2.1.1.13.0006", "depreciation", 2),
         "3111010001": ("3.1.1.1.01.0001", "operating", 1),
     }
+
+
+def test_freshness_reads_the_states_of_existing_targets(spark, scratch_dir, sf0001):
+    base = os.path.join(scratch_dir, "feeds")
+    W.replicate_feeds(spark, sf0001, base, feeds=["invoices", "settlements"])
+    runs = W.runs_from_states(spark, base)
+    assert sorted(r.feed for r in runs.collect()) == ["invoices", "settlements"]
+    got = {r.feed: r.stale for r in W.feed_freshness(spark, sf0001, targets=base).collect()}
+    # feeds with a limit but no target are stale; the two just loaded are fresh
+    assert (got["invoices"], got["settlements"], got["postings"]) == (False, False, True)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from granary.operators import ingest as ing
 from granary.plans import ingest as P
@@ -143,3 +146,24 @@ def test_snapshot_replaces_only_its_date(spark, scratch_dir):
     ing.replace_snapshot(two, path, "2026-06-20")
     got = sorted((str(r.as_of), r.installment_id) for r in spark.read.parquet(path).collect())
     assert got == [("2026-06-19", 1), ("2026-06-20", 2)]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    versions=st.lists(st.tuples(st.integers(1, 6), st.integers(0, 50)), min_size=1, max_size=25, unique=True),
+    cuts=st.lists(st.integers(0, 25), max_size=4),
+    seed=st.integers(0, 1000),
+)
+def test_upsert_result_ignores_batch_boundaries_and_order(spark, versions, cuts, seed):
+    rows = [_settlement(k, "N" if h % 3 else "E", T0 + dt.timedelta(hours=h), principal=f"{h}.00") for k, h in versions]
+    random.Random(seed).shuffle(rows)
+    bounds = sorted({0, len(rows), *[c for c in cuts if c < len(rows)]})
+    stored = None
+    for a, b in zip(bounds, bounds[1:]):
+        stored = ing.upsert(stored, _rows(spark, rows[a:b]), ["settlement_id"])
+        stored = spark.createDataFrame(stored.collect(), SCHEMAS["settlements"])
+    latest = {}
+    for r in rows:
+        if r[0] not in latest or r[-1] > latest[r[0]][-1]:
+            latest[r[0]] = r
+    assert _as_set(stored) == set(latest.values())

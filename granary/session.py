@@ -50,8 +50,8 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder for one job's output under the shared checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, so that ``DataFrame.checkpoint()`` can cut lineage.
 
     The folder comes from the session (``spark.checkpoint.dir`` or the
     context's checkpoint directory).  Only a local session without one gets a
@@ -63,5 +63,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set")
         base = tempfile.mkdtemp(prefix="granary-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, uniquely named folder for one job's output under the shared checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

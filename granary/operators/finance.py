@@ -669,13 +669,18 @@ def customer_exposure(open_rows: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataF
 def top_exposures(open_rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest converted open receivables and their share.
 
-    Per-customer totals are a partially aggregated shuffle; the top-k is Spark's
-    ``TakeOrderedAndProject`` and the grand total a one-row aggregate.
+    One aggregation yields the per-customer totals and the grand total
+    (grouping sets), and one distributed top-k keeps the grand-total row
+    together with the ``k`` largest customers, so the open items are read once.
+    The share and rank are then computed over those ``k + 1`` rows.
     """
-    per = open_rows.filter(F.col("side") == "AR").groupBy("partner_id").agg(F.sum("converted").alias("open"))
-    total = per.agg(F.sum("open").alias("_total"))
-    top = per.orderBy(F.col("open").desc(), F.col("partner_id").asc()).limit(k)
-    top = attach_one_row(top, total)
+    g = open_rows.filter(F.col("side") == "AR").groupingSets([["partner_id"], []], "partner_id").agg(
+        F.grouping_id().alias("_gid"), F.sum("converted").alias("open")
+    )
+    top = g.orderBy(F.col("_gid").desc(), F.col("open").desc(), F.col("partner_id").asc()).limit(k + 1)
+    everything = Window.partitionBy()
+    top = top.withColumn("_total", F.max(F.when(F.col("_gid") == 1, F.col("open"))).over(everything))
+    top = top.filter(F.col("_gid") == 0)
     w = F.row_number().over(_rank_window())
     return top.select(
         w.cast("int").alias("rank"),

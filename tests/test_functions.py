@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from granary.functions.columns import rank_within, with_position
+from granary.operators.statements import carry_forward
 
 
 def test_rank_within_matches_row_number_with_a_hot_key(spark):
@@ -31,3 +34,20 @@ def test_with_position_is_a_dense_global_order(spark):
     df = spark.range(5000).select((F.col("id") * 31 % 5003).alias("v"))
     got = [r.position for r in with_position(df, [F.col("v")]).orderBy("v").collect()]
     assert got == list(range(1, 5001))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.sampled_from(["x", "y", "z"]))), min_size=1, max_size=40),
+    block=st.integers(1, 7),
+)
+def test_carry_forward_matches_a_plain_loop(spark, rows, block):
+    numbered = [(f, i, v) for i, (f, v) in enumerate(rows)]
+    df = spark.createDataFrame(numbered, "file string, line_no long, v string")
+    got = {(r.file, r.line_no): r.v for r in carry_forward(df, "file", "line_no", "v", block).collect()}
+    last, want = {}, {}
+    for f, i, v in numbered:
+        if v is not None:
+            last[f] = v
+        want[(f, i)] = last.get(f)
+    assert got == want

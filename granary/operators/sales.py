@@ -117,11 +117,15 @@ def invoice_search(
     group_id: str | None = None,
     page: int | None = None,
     page_size: int = 1000,
+    product_id: str | None = None,
+    subgroup_id: str | None = None,
+    ingredient_id: str | None = None,
 ) -> DataFrame:
     """Invoices matching the filters, newest first, with the total count on every row.
 
-    The product-group filter is a semi-join: an invoice appears once however
-    many of its lines match, and the product join is added only when asked for.
+    The line filters (product, group, subgroup, ingredient) are one semi-join:
+    an invoice appears once however many of its lines match, and the product
+    join is added only when one of them is asked for.
     With ``page`` (from 1) only that page of ``page_size`` rows is returned;
     positions come from a distributed sort, so a deep page costs no more than
     the first.
@@ -134,10 +138,13 @@ def invoice_search(
     for name, value in (("branch_id", branch_id), ("customer_id", customer_id), ("status", status), ("direction", direction)):
         if value is not None:
             inv = inv.filter(F.col(name) == value)
-    if group_id is not None:
-        hits = lines.select("invoice_id", "product_id").join(
-            products.filter(F.col("group_id") == group_id).select("product_id"), "product_id", "left_semi"
-        )
+    wanted = {"product_id": product_id, "group_id": group_id, "subgroup_id": subgroup_id, "ingredient_id": ingredient_id}
+    wanted = {k: v for k, v in wanted.items() if v is not None}
+    if wanted:
+        chosen = products
+        for name, value in wanted.items():
+            chosen = chosen.filter(F.col(name) == value)
+        hits = lines.select("invoice_id", "product_id").join(chosen.select("product_id"), "product_id", "left_semi")
         inv = inv.join(hits, "invoice_id", "left_semi")
     total = inv.agg(F.count(F.lit(1)).alias("total_count"))
     order = [F.col("issue_date").desc(), F.col("invoice_id").desc()]

@@ -90,3 +90,17 @@ def test_invoice_search_pages_cover_the_listing(spark, sf0001):
         assert all(r.total_count == len(whole) for r in rows)
         pages += [r.invoice_id for r in rows]
     assert pages == whole
+
+
+def test_invoice_search_line_filters_keep_each_invoice_once(spark, sf0001):
+    from granary.plans import sales as P
+    from granary.sources import Tables
+
+    t = Tables(spark, sf0001)
+    product = t.invoice_lines.groupBy("product_id").count().orderBy("count", ascending=False).first().product_id
+    want = {r.invoice_id for r in t.invoice_lines.filter(f"product_id = '{product}'").select("invoice_id").collect()}
+    got = [r.invoice_id for r in P.invoice_search(spark, sf0001, product_id=product).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    group = t.products.filter(f"product_id = '{product}'").first().group_id
+    by_group = {r.invoice_id for r in P.invoice_search(spark, sf0001, group_id=group).collect()}
+    assert want <= by_group

@@ -9,9 +9,10 @@ quote and the balance in units.  Amounts are written ``1.234,56``.
 
 Matching is one to one on the normalised key.  Rows of the same customer are
 paired first, in their order on each side; the rest of a key's rows are then
-paired in order.  Ranks within a key come from a range-partitioned sort, so a
-key with very many rows is still spread over many tasks.  What is left is local-only or statement-only, and a pair
-whose balances differ by more than the tolerance is a difference.
+paired in order.  What is left is local-only or external-only (on the
+statement alone), and a pair whose balances differ by more than the tolerance
+is a difference.  Ranks within a key come from a range-partitioned sort, so a
+key with very many rows is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ UNIT = r"(R\$|[A-Z]{2,3}\$)"
 CURRENCY_UNIT = "R$"
 
 LOCAL_ONLY = "local only"
-STATEMENT_ONLY = "statement only"
+EXTERNAL_ONLY = "external only"
 DIFFERENT = "different"
 
 
@@ -123,7 +124,7 @@ def match_statement(local: DataFrame, statement: DataFrame, tolerance: float = 0
 
     ``local`` has ``installment_id, customer_id, doc_number, doc_series,
     number, unit, balance``; ``statement`` is :func:`extract_statement_rows`
-    output.  Returns local-only, statement-only and different rows with both
+    output.  Returns local-only, external-only and different rows with both
     sides' columns and ``difference`` = local minus statement balance.
     """
     lo = _keyed(local).select(
@@ -153,7 +154,7 @@ def match_statement(local: DataFrame, statement: DataFrame, tolerance: float = 0
     diff = F.coalesce("local_balance", F.lit(0)) - F.coalesce("statement_balance", F.lit(0))
     status = (
         F.when(F.col("file").isNull(), LOCAL_ONLY)
-        .when(F.col("installment_id").isNull(), STATEMENT_ONLY)
+        .when(F.col("installment_id").isNull(), EXTERNAL_ONLY)
         .when(F.abs(diff) > tolerance, DIFFERENT)
     )
     out = pairs.withColumn("status", status).filter(F.col("status").isNotNull())
@@ -169,13 +170,13 @@ def match_statement(local: DataFrame, statement: DataFrame, tolerance: float = 0
 def audit_summary(matched: DataFrame) -> DataFrame:
     """Rows and money per outcome, and the net effect on the local total.
 
-    Net effect = local-only balances minus statement-only balances plus the
+    Net effect = local-only balances minus external-only balances plus the
     differences, per unit.
     """
     unit = F.coalesce("local_unit", "statement_unit")
     signed = (
         F.when(F.col("status") == LOCAL_ONLY, F.col("local_balance"))
-        .when(F.col("status") == STATEMENT_ONLY, -F.col("statement_balance"))
+        .when(F.col("status") == EXTERNAL_ONLY, -F.col("statement_balance"))
         .otherwise(F.col("difference"))
     )
     return matched.groupBy(unit.alias("unit"), "status").agg(

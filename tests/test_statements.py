@@ -63,7 +63,7 @@ def brute_force(local, statement, tol=D("0.01")):
             if abs(a["balance"] - b["balance"]) > tol:
                 out.append((stm.DIFFERENT, a["installment_id"], b["line_no"]))
         out += [(stm.LOCAL_ONLY, a["installment_id"], None) for a in ls]
-        out += [(stm.STATEMENT_ONLY, None, b["line_no"]) for b in ss]
+        out += [(stm.EXTERNAL_ONLY, None, b["line_no"]) for b in ss]
     return sorted(out, key=str)
 
 
@@ -97,12 +97,12 @@ def test_matching_equals_brute_force_on_random_rows(spark):
 def test_summary_net_effect(spark):
     rows = [
         (stm.LOCAL_ONLY, "R$", None, D("10.00"), None, D("10.00")),
-        (stm.STATEMENT_ONLY, None, "R$", None, D("4.00"), D("-4.00")),
+        (stm.EXTERNAL_ONLY, None, "R$", None, D("4.00"), D("-4.00")),
         (stm.DIFFERENT, "R$", "R$", D("3.00"), D("1.00"), D("2.00")),
     ]
     df = spark.createDataFrame(rows, "status string, local_unit string, statement_unit string, local_balance decimal(18,2), statement_balance decimal(18,2), difference decimal(18,2)")
     got = {r.status: r.net_effect for r in stm.audit_summary(df).collect()}
-    assert got == {stm.LOCAL_ONLY: D("10.00"), stm.STATEMENT_ONLY: D("-4.00"), stm.DIFFERENT: D("2.00")}
+    assert got == {stm.LOCAL_ONLY: D("10.00"), stm.EXTERNAL_ONLY: D("-4.00"), stm.DIFFERENT: D("2.00")}
 
 
 def test_memo_patterns_first_match_wins(spark):
@@ -117,7 +117,7 @@ def test_memo_patterns_first_match_wins(spark):
 
 def test_breaks_counted_by_type_and_pattern_with_late_receipts(spark):
     matched = spark.createDataFrame(
-        [(stm.LOCAL_ONLY, 1, D("10.00")), (stm.DIFFERENT, 2, D("-3.00")), (stm.STATEMENT_ONLY, None, D("-5.00"))],
+        [(stm.LOCAL_ONLY, 1, D("10.00")), (stm.DIFFERENT, 2, D("-3.00")), (stm.EXTERNAL_ONLY, None, D("-5.00"))],
         "status string, installment_id long, difference decimal(18,2)",
     )
     inst = spark.createDataFrame([(1, "DP", "FIDC"), (2, "DP", None)], "installment_id long, doc_type string, memo string")

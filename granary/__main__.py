@@ -7,7 +7,8 @@
 Reports are the public functions of ``granary.plans`` that take
 ``(spark, root, ...)``; ``--param name=value`` passes keyword parameters as
 text.  The result is written with Spark (Parquet by default, or CSV with a
-header), so nothing is collected to the driver.
+header: ``;``-separated, CRLF lines, nested rows repeated, formula-like text
+guarded), so nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ import importlib
 import inspect
 import sys
 
+from granary.operators.export import export_csv
+from granary.session import build_session
+
 PLAN_MODULES = ("finance", "sales", "ledger", "operations", "audit", "ingest", "warehouse", "landing")
 
 
@@ -58,15 +62,12 @@ def main(argv=None) -> int:
         return 2
     params = dict(p.split("=", 1) for p in args.param)
 
-    from granary.session import build_session
-
     spark = build_session(master=args.master)
     df = found[args.report](spark, args.root, **params)
-    writer = df.write.mode("errorifexists")
     if args.format == "csv":
-        writer.option("header", "true").csv(args.out)
+        export_csv(df, args.out)
     else:
-        writer.parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     return 0
 
 

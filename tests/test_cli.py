@@ -21,3 +21,11 @@ def test_run_writes_the_report(spark, sf0001, scratch_dir):
     written = spark.read.parquet(out)
     assert written.count() == sales.net_revenue(spark, sf0001).count()
     assert main(["run", "no_such_report", sf0001, "--out", out]) == 2
+
+
+def test_run_exports_nested_reports_as_csv(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "documents")
+    assert main(["run", "invoice_documents", sf0001, "--out", out, "--format", "csv"]) == 0
+    text = "".join(open(os.path.join(out, f), newline="").read() for f in sorted(os.listdir(out)) if f.endswith(".csv"))
+    header = text.split("\r\n", 1)[0]
+    assert header.startswith("invoice_id;") and "lines_product_id" in header

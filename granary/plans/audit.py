@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.operators import audit as aud
+from granary.plans.finance import BALANCES_CTE
 from granary.operators import finance as fin
 from granary.operators.export import export_csv
 from granary.operators.ingest import replicate, upsert
@@ -129,3 +130,28 @@ SELECT installment_id, title_id, trim(branch_id) AS branch_id, trim(partner_id)
   'renegotiated' AS reason, CAST(changed_at AS DATE) AS effective_date
 FROM installments WHERE trim(side) = 'AP' AND trim(status) = 'RN'
 """
+
+_GROSS_CTE = BALANCES_CTE.split(",\nbal AS (")[0]
+
+BALANCES_WITH_WRITE_OFF_SQL = _GROSS_CTE + f""",
+ex AS (
+  SELECT DISTINCT installment_id FROM installments
+  WHERE trim(side) = 'AP' AND trim(status) = 'RN' AND CAST(changed_at AS DATE) <= DATE '2026-06-20'),
+adj AS (
+  SELECT g.*, (g.side = 'AP' AND ex.installment_id IS NOT NULL) AS excluded,
+    coalesce(g.g <= {DEFAULT_TOLERANCE}, false) AS written_off
+  FROM gross g LEFT JOIN ex USING (installment_id)),
+val AS (
+  SELECT *, CASE WHEN excluded THEN 0 ELSE g END AS v1 FROM adj),
+val2 AS (
+  SELECT *, CASE WHEN written_off THEN 0 WHEN v1 < 0.005 THEN round(v1, 2) ELSE v1 END AS v2 FROM val),
+bal2 AS (
+  SELECT v.*, CASE WHEN doc_type IN ('NCC', 'ADT') THEN -round(v2, 2) ELSE round(v2, 2) END AS balance,
+    CASE WHEN index_id IS NULL THEN 1 ELSE coalesce(qa.quote, 1) END AS quote
+  FROM val2 v LEFT JOIN qa ON qa.b = v.qb AND qa.i = v.index_id)
+SELECT installment_id, side, title_id, branch_id, partner_id, doc_type, due_date, index_id, face, paid,
+  0 AS moved, balance, quote, round(balance * quote, 2) AS converted, excluded, written_off, missing_quote
+FROM bal2
+WHERE CASE WHEN doc_type IN ('NCC', 'ADT') THEN balance < -0.01 ELSE balance > 0.01 END
+  AND (side <> 'AR' OR status = 'A')
+"""

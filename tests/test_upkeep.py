@@ -25,6 +25,7 @@ CASES = [
     ("mapping_coverage", L.mapping_coverage, L.MAPPING_COVERAGE_SQL, ["kind", "detail", "branch_id", "account_id"]),
     ("planning_baseline", L.planning_baseline, L.PLANNING_BASELINE_SQL, ["line", "branch_id"]),
     ("payable_exclusions", A.payable_exclusions, A.PAYABLE_EXCLUSIONS_SQL, ["installment_id", "reason"]),
+    ("balances_with_write_off", A.balances_with_write_off, A.BALANCES_WITH_WRITE_OFF_SQL, ["installment_id"]),
     ("backfill_windows", W.backfill_windows, W.BACKFILL_WINDOWS_SQL, ["branch_id", "month"]),
     ("ledger_delete_reconcile", W.ledger_delete_reconcile, W.LEDGER_DELETE_RECONCILE_SQL, ["posting_id"]),
     ("inbound_returns_summary", W.inbound_returns_summary, W.INBOUND_RETURNS_SUMMARY_SQL, ["level", "branch_id", "operation_id"]),

@@ -418,3 +418,21 @@ SELECT a.line, a.branch_id, round(a.mean_closed, 2) AS mean_closed, a.last_close
   CASE WHEN a.subtotal AND t.last_closed <> 0 THEN round(a.last_closed / t.last_closed, 4) END AS share
 FROM agg a LEFT JOIN agg t ON t.line = a.line AND t.branch_id = 'ALL'
 """
+
+_LAYOUT_ROWS = ", ".join(
+    f"('{line}', '{prefix}', {coef})"
+    for line, terms in led.income_statement_layout().items()
+    for prefix, coef in terms
+)
+
+STATEMENT_LINEAGE_SQL = f"""WITH {STATEMENT_CTE},
+layout(line, prefix, coefficient) AS (VALUES {_LAYOUT_ROWS}),
+amounts AS (SELECT year(entry_date) AS year, branch_id, account_id, sum(credit - debit) AS amount
+            FROM sp GROUP BY 1, 2, 3),
+coef AS (SELECT a.account_id, l.line, sum(l.coefficient) AS coefficient
+         FROM (SELECT DISTINCT account_id FROM amounts) a JOIN layout l ON starts_with(a.account_id, l.prefix)
+         GROUP BY 1, 2 HAVING sum(l.coefficient) <> 0)
+SELECT CAST(a.year AS INTEGER) AS year, a.branch_id, c.line, a.account_id, CAST(c.coefficient AS INTEGER) AS coefficient,
+  round(c.coefficient * a.amount, 2) AS amount
+FROM amounts a JOIN coef c USING (account_id)
+"""

@@ -168,3 +168,26 @@ SELECT CASE WHEN pr IS NULL OR pr = 0 THEN 0 ELSE round((lr - pr) / pr, 4) END A
   CASE WHEN gross - returns = 0 THEN 0 ELSE round(paid / (gross - returns), 4) END AS payout
 FROM g, tot, top, cash
 """
+
+_ALERT_CASES = ", ".join(
+    f"CASE WHEN {cond} THEN '{name}' END"
+    for cond, name in zip(
+        [
+            "k.cash < 0",
+            "g.return_rate > 0.03",
+            "abs(k.ledger_gap) > 0.01",
+            "k.open_payables > k.open_receivables",
+            "g.top_share > 0.5",
+            "k.received > k.revenue * 1.2",
+        ],
+        exe.ALERT_RULES,
+    )
+)
+
+EXECUTIVE_ALERTS_SQL = f"""WITH
+k AS (SELECT * FROM ({EXECUTIVE_KPIS_SQL})),
+g AS (SELECT * FROM ({GROWTH_AND_CONCENTRATION_SQL})),
+fired AS (SELECT list_filter([{_ALERT_CASES}], lambda x: x IS NOT NULL) AS l FROM k, g),
+alerts AS (SELECT CASE WHEN len(l) = 0 THEN ['OK'] ELSE l END AS l FROM fired)
+SELECT CAST(i AS INTEGER) AS position, l[i] AS alert FROM alerts, range(1, len(l) + 1) t(i)
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("financial_ratios", P.financial_ratios, P.FINANCIAL_RATIOS_SQL, ["year", "branch_id", "ratio"]),
     ("roll_forward", P.roll_forward, P.ROLL_FORWARD_SQL, ["branch_id", "year", "account_id"]),
     ("entry_branch_fill", P.entry_branch_fill, P.ENTRY_BRANCH_FILL_SQL, ["entry_id"]),
+    ("statement_lineage", P.statement_lineage, P.STATEMENT_LINEAGE_SQL, ["year", "branch_id", "line", "account_id"]),
 ]
 
 

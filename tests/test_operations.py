@@ -18,6 +18,7 @@ CASES = [
     ("executive_kpis", P.executive_kpis, P.EXECUTIVE_KPIS_SQL, None),
     ("monthly_trend", P.monthly_trend, P.MONTHLY_TREND_SQL, ["month"]),
     ("growth_and_concentration", P.growth_and_concentration, P.GROWTH_AND_CONCENTRATION_SQL, None),
+    ("executive_alerts", P.executive_alerts, P.EXECUTIVE_ALERTS_SQL, ["position"]),
 ]
 
 

@@ -155,3 +155,46 @@ FROM bal2
 WHERE CASE WHEN doc_type IN ('NCC', 'ADT') THEN balance < -0.01 ELSE balance > 0.01 END
   AND (side <> 'AR' OR status = 'A')
 """
+
+_TAKEN = "TIMESTAMP '2026-06-20 23:59:59.999999'"
+
+
+def _recorded(table: str, key: str) -> str:
+    return (
+        f"(SELECT * FROM {table} WHERE changed_at <= {_TAKEN} "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY changed_at DESC) = 1)"
+    )
+
+
+def _as_recorded_balances() -> str:
+    sql = BALANCES_CTE
+    for plain, table, key in (
+        ("FROM settlements)", "settlements", "settlement_id"),
+        ("FROM installments WHERE", "installments", "installment_id"),
+    ):
+        assert sql.count(plain) == 1
+        sql = sql.replace(plain, plain.replace(table, f"{_recorded(table, key)} AS {table}_then"))
+    return sql
+
+
+SNAPSHOT_DRIFT_SQL = f"""WITH
+now_b AS (SELECT * FROM ({BALANCES_CTE} SELECT * FROM balances)),
+stored_b AS (SELECT * FROM ({_as_recorded_balances()} SELECT installment_id, balance, converted FROM balances)),
+late_s AS (
+  SELECT installment_id, bool_or(trim(status) = 'E') AS late_reversal, bool_or(trim(status) = 'N') AS late_settlement
+  FROM settlements WHERE changed_at > {_TAKEN} AND paid_date <= DATE '2026-06-20' GROUP BY 1),
+late_i AS (SELECT DISTINCT installment_id, true AS late_installment FROM installments WHERE changed_at > {_TAKEN}),
+j AS (
+  SELECT installment_id, n.side, n.title_id, n.branch_id, n.partner_id, n.doc_type, n.due_date, n.index_id,
+    s.balance AS stored_balance, n.balance, round(coalesce(n.balance, 0) - coalesce(s.balance, 0), 2) AS difference,
+    s.converted AS stored_converted, n.converted,
+    round(coalesce(n.converted, 0) - coalesce(s.converted, 0), 2) AS converted_difference
+  FROM now_b n FULL JOIN stored_b s USING (installment_id))
+SELECT j.*, CASE WHEN stored_balance IS NULL THEN 'installment recorded after the snapshot'
+    WHEN late_installment THEN 'installment changed after the snapshot'
+    WHEN late_reversal THEN 'settlement reversed after the snapshot'
+    WHEN late_settlement THEN 'settlement recorded after the snapshot'
+    ELSE 'other' END AS cause
+FROM j LEFT JOIN late_s USING (installment_id) LEFT JOIN late_i USING (installment_id)
+WHERE abs(difference) > 0.01 OR abs(converted_difference) > 0.01
+"""

@@ -198,3 +198,22 @@ SELECT j.*, CASE WHEN stored_balance IS NULL THEN 'installment recorded after th
 FROM j LEFT JOIN late_s USING (installment_id) LEFT JOIN late_i USING (installment_id)
 WHERE abs(difference) > 0.01 OR abs(converted_difference) > 0.01
 """
+
+_AFTER_REFRESH = (
+    "(SELECT * FROM (SELECT * FROM settlements WHERE changed_at <= " + _TAKEN + " UNION ALL "
+    "SELECT * FROM settlements WHERE paid_date > DATE '2026-06-20' - 30 AND paid_date <= DATE '2026-06-20') "
+    "QUALIFY row_number() OVER (PARTITION BY settlement_id ORDER BY changed_at DESC) = 1)"
+)
+
+RECENT_SETTLEMENT_REFRESH_SQL = f"""WITH
+items AS (SELECT * FROM ({BALANCES_CTE.replace("FROM settlements)", f"FROM {_AFTER_REFRESH} AS refreshed_s)")}
+                         SELECT * FROM open_rows)),
+before_s AS {_recorded("settlements", "settlement_id")},
+after_s AS {_AFTER_REFRESH},
+changed AS (
+  SELECT DISTINCT a.installment_id FROM after_s a LEFT JOIN before_s b USING (settlement_id)
+  WHERE b.settlement_id IS NULL OR a.changed_at <> b.changed_at)
+SELECT i.installment_id, i.side, i.title_id, i.branch_id, i.partner_id, i.doc_type, i.issue_date, i.due_date,
+  i.index_id, i.balance, i.converted, c.installment_id IS NOT NULL AS refreshed
+FROM items i LEFT JOIN changed c USING (installment_id)
+"""

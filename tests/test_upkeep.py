@@ -27,6 +27,7 @@ CASES = [
     ("payable_exclusions", A.payable_exclusions, A.PAYABLE_EXCLUSIONS_SQL, ["installment_id", "reason"]),
     ("balances_with_write_off", A.balances_with_write_off, A.BALANCES_WITH_WRITE_OFF_SQL, ["installment_id"]),
     ("snapshot_drift", A.snapshot_drift, A.SNAPSHOT_DRIFT_SQL, ["installment_id"]),
+    ("recent_settlement_refresh", A.recent_settlement_refresh, A.RECENT_SETTLEMENT_REFRESH_SQL, ["installment_id"]),
     ("backfill_windows", W.backfill_windows, W.BACKFILL_WINDOWS_SQL, ["branch_id", "month"]),
     ("ledger_delete_reconcile", W.ledger_delete_reconcile, W.LEDGER_DELETE_RECONCILE_SQL, ["posting_id"]),
     ("inbound_returns_summary", W.inbound_returns_summary, W.INBOUND_RETURNS_SUMMARY_SQL, ["level", "branch_id", "operation_id"]),

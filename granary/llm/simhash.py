@@ -65,20 +65,23 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     bit of the same value, hence within two of each other; there are at most
     65, and linking each to the smallest of them connects them all.
     """
-    half = F.when(F.col("i") < 32, F.shiftrightunsigned("fp", 32)).otherwise(F.col("fp").bitwiseAND(0xFFFFFFFF))
-    blanked = half.bitwiseAND(F.expr("~shiftleft(1L, i % 32)"))
-    variants = prints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).select(
-        "fp", blanked.bitwiseOR(F.expr("shiftleft(CAST(i AS BIGINT), 32)")).alias("variant")
+    halves = prints.select(
+        "fp", F.posexplode(F.array(F.shiftrightunsigned("fp", 32), F.col("fp").bitwiseAND(0xFFFFFFFF))).alias("side", "half")
+    )
+    variants = halves.select("fp", "side", "half", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("i")).select(
+        "fp", "side", "i", F.expr("half & ~shiftleft(1L, i)").alias("rest")
     )
     met = materialise(
-        variants.groupBy("variant")
+        variants.groupBy("side", "i", "rest")
         .agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
         .where("n > 1"),
         "variants",
     )
     alone = met.where("n = 2 AND bit_count(a ^ b) <= 2").select("a", "b").distinct()
 
-    crowded = variants.join(met.where("n > 2").select("variant"), "variant").select("fp").distinct()
+    both = F.explode(F.array(F.col("rest"), F.expr("rest | shiftleft(1L, i)"))).alias("half")
+    busy = met.where("n > 2").select("side", both).distinct()
+    crowded = halves.join(busy, ["side", "half"]).select("fp").distinct()
     near = crowded.select("fp", F.explode(F.sequence(F.lit(-1), F.lit(63))).alias("i")).select(
         "fp", F.expr("CASE WHEN i < 0 THEN fp ELSE fp ^ shiftleft(1L, i) END").alias("value")
     )

@@ -64,7 +64,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
         lines.join(spread_lines(lines, min_sites), "line").where("copy <> carrier")
         .groupBy("copy").agg(F.collect_set("line").alias("_gone"))
     )
-    gone = materialise(gone, "boilerplate").withColumnRenamed("copy", "_copy")
+    # A merge join at every size: the list of lines to drop grows with the corpus.
+    gone = materialise(gone, "boilerplate").withColumnRenamed("copy", "_copy").hint("merge")
     joined = docs.join(gone, F.xxhash64("text") == F.col("_copy"), "left")
     kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_gone", _line(x)))
     marked = joined.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))

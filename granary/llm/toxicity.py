@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 TOKEN = re.compile(r"\w+")
+#: Letters of a stem.
+STEM = 4
 #: Examples whose highest term weights are kept together.
 BLOCK = 64
 
 
 def term_counts(text: str | None) -> Counter:
-    return Counter(TOKEN.findall((text or "").lower()))
+    """Words of a text in lower case, and the stems that their inflected forms share."""
+    words = Counter(TOKEN.findall((text or "").lower()))
+    stems: Counter = Counter()
+    for word, n in words.items():
+        if len(word) > STEM:
+            stems[word[:STEM] + "*"] += n
+    words.update(stems)
+    return words
 
 
 @dataclass(frozen=True)
@@ -95,7 +104,7 @@ def fit(
     """Index a bounded sample of labelled documents.
 
     At most ``per_class`` documents of each label are examples, chosen by a hash
-    of their id.  The index holds the ``terms`` words whose presence depends
+    of their id; copies count once.  The index holds the ``terms`` words whose presence depends
     most on the label, so it never exceeds ``2 * per_class * terms`` weights.
     The votes that examples get from each other set the curve from votes to a
     probability.  Null labels are left out; of conflicting ones toxic holds.
@@ -105,7 +114,11 @@ def fit(
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = known.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_class).drop("_place")
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    texts = (
+        docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic", "text")
+        .dropDuplicates(["doc_id"])
+    )
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:

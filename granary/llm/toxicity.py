@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 TOKEN = re.compile(r"\w+")
+#: The chi-squared value from which a word's link with the label is taken for real.
+CERTAIN = 30
 #: Letters of a stem.
 STEM = 4
 #: Examples whose highest term weights are kept together.
-BLOCK = 64
+BLOCK = 256
 
 
 def term_counts(text: str | None) -> Counter:
@@ -99,13 +101,13 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ridge:
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, per_class: int = 2000, terms: int = 1024, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, per_class: int = 1000, terms: int = 1024, neighbours: int = 15
 ) -> Examples:
     """Index a bounded sample of labelled documents.
 
     At most ``per_class`` documents of each label are examples, chosen by a hash
     of their id; copies count once.  The index holds the ``terms`` words whose presence depends
-    most on the label, so it never exceeds ``2 * per_class * terms`` weights.
+    most on the label and not by chance, so it never exceeds ``2 * per_class * terms`` weights.
     The votes that examples get from each other set the curve from votes to a
     probability.  Null labels are left out; of conflicting ones toxic holds.
     Without examples of both labels every score is the share of toxic labels.
@@ -141,7 +143,7 @@ def _index(counts: DataFrame, texts: DataFrame, sizes: dict[int, int], terms: in
     chosen = (
         counts.groupBy("term").agg(F.sum("toxic").alias("t1"), F.sum(1 - F.col("toxic")).alias("t0"))
         .withColumn("gain", excess * excess / (with_term * (n + 1 - with_term)))
-        .where(with_term >= 3).orderBy(F.desc("gain"), "term").limit(terms)
+        .where((with_term >= 3) & (F.col("gain") * n / max(1, n0 * n1) >= CERTAIN)).orderBy(F.desc("gain"), "term").limit(terms)
     )
     vocabulary = chosen.select("term", with_term.alias("df")).toPandas().sort_values("term").reset_index(drop=True)
     position = {t: i for i, t in enumerate(vocabulary.term)}
@@ -153,6 +155,9 @@ def _index(counts: DataFrame, texts: DataFrame, sizes: dict[int, int], terms: in
     at = entries.term.map(position).to_numpy(int)
     matrix[row.loc[entries.doc_id].to_numpy(int), at] = (1 + np.log(entries.n.to_numpy(float))) * idf[at]
     matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+    # Examples with the same strongest term share a block, which keeps the peaks low.
+    order = np.lexsort((matrix.argmax(axis=1) if len(position) else np.zeros(n), examples.toxic))
+    matrix, examples = matrix[order], examples.iloc[order]
     toxic = examples.toxic.to_numpy(int)
 
     votes = np.zeros((n, 3))

@@ -177,7 +177,7 @@ def _index(counts: DataFrame, texts: DataFrame, sizes: dict[int, int], terms: in
     blocks = -(-n // BLOCK)
     padded = np.zeros((blocks * BLOCK, len(position)), dtype=np.float32)
     padded[:n] = matrix
-    weights = np.ascontiguousarray(padded.reshape(blocks, BLOCK, -1).transpose(0, 2, 1))
+    weights = np.ascontiguousarray(padded.reshape(blocks, BLOCK, len(position)).transpose(0, 2, 1))
     peaks = np.ascontiguousarray(weights.max(axis=2, initial=0).T)
     ids, labels = np.zeros(blocks * BLOCK, int), np.zeros(blocks * BLOCK, int)
     ids[:n], labels[:n] = examples.doc_id, toxic

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from granary.session import work_folder
+
 
 def lit_date(value: str | _dt.date | None) -> Column:
     """A date literal from ``yyyy-MM-dd`` text or a ``date``."""
@@ -40,8 +42,18 @@ def rate(col: Column | str, scale: int = 4, precision: int = 10) -> Column:
     return F.round(c, scale).cast(f"decimal({precision},{scale})")
 
 
+def converted_money(amount: Column, quote: Column) -> Column:
+    """``amount * quote`` rounded half up once, to cents: operands this narrow have an exact product."""
+    return F.round(amount.cast("decimal(18,2)") * quote.cast("decimal(18,9)"), 2).cast("decimal(38,2)")
+
+
 def ratio(num: Column, den: Column, scale: int = 4, precision: int = 38) -> Column:
-    """``num / den`` rounded to ``scale``, 0 when the denominator is 0 or null."""
+    """``num / den`` rounded to ``scale``, 0 when the denominator is 0 or null.
+
+    Operands of 24 digits leave the quotient 14 decimals, so it is not cut to
+    six before it is rounded.
+    """
+    num, den = num.cast("decimal(24,4)"), den.cast("decimal(24,4)")
     return F.coalesce(
         F.round(F.try_divide(num, F.when(den != 0, den)), scale), F.lit(0)
     ).cast(f"decimal({precision},{scale})")
@@ -66,6 +78,15 @@ def strip_leading_zeros(col: Column | str) -> Column:
     return F.when(c.isNull(), None).when(stripped == "", F.when(c == "", "").otherwise("0")).otherwise(stripped)
 
 
+def stamp_text(col: Column | str) -> Column:
+    """A timestamp as text in the session's time zone.
+
+    Python reads a collected timestamp in the zone of its own machine; text
+    goes back into Spark as the same instant, wherever it was collected.
+    """
+    return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+
 def period_start(col: Column | str, grain: str) -> Column:
     """First day of the day, month, quarter or year holding a date."""
     c = F.col(col) if isinstance(col, str) else col
@@ -105,24 +126,32 @@ def unique_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def _stored_in_order(ordered: DataFrame) -> DataFrame:
+    """Store sorted partitions with each row's partition and place in it.
+
+    Which partition a row falls into may differ between two runs of one sort.
+    Stored with the row, it is the same wherever it is read.
+    """
+    spark = ordered.sparkSession
+    path = work_folder(spark, "ordered")
+    numbered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return spark.read.schema(numbered.schema).parquet(path)
+
+
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add a 1-based global position under a total ``order``, without a one-task window.
 
-    Rows are range-partitioned and sorted by ``order`` (a distributed sort).
-    Within each sorted partition ``monotonically_increasing_id`` grows with the
-    row order; a per-partition count (one row per partition, so its size is
-    bounded by the partition count) gives each partition its starting offset.
-    Both branches read the same shuffle, which Spark reuses.
+    Rows are sorted by ranges and stored once.  Within a partition
+    ``monotonically_increasing_id`` grows with the row order; counts per
+    partition (one row each) give every partition its offset.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    stored = _stored_in_order(df.orderBy(*order))
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = sorted_df.join(F.broadcast(offsets.select("_pid", "_offset", "_first")), "_pid")
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     pos = F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
-    return joined.select(pos.cast("bigint").alias(name), *df.columns)
+    return stored.join(offsets, "_pid").select(pos.cast("bigint").alias(name), *df.columns)
 
 
 def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -158,8 +187,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     the slice.  Null key values form a group of their own.
     """
     cols = [*keys, *order]
-    s = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    s = _stored_in_order(df.repartitionByRange(*cols).sortWithinPartitions(*cols))
     slices = s.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

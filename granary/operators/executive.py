@@ -58,8 +58,8 @@ def executive_kpis(
     rule_set: str = sal.SALES_RULES,
 ) -> DataFrame:
     """Revenue, cash generated, open receivables and payables, their difference and the ledger gap."""
-    rev = sal.revenue_breakdown(invoices, rules, rule_set, start, end).filter(F.col("level") == "total").select(
-        F.col("net").alias("revenue")
+    rev = sal.revenue_breakdown(invoices, rules, rule_set, start, end).filter(F.col("level") == "total").agg(
+        F.coalesce(F.max("net"), F.lit(0)).alias("revenue")
     )
     cash = cash_totals(settlements, start, end)
     opened = fin.open_detail(installments, settlements, quotes, as_of).agg(
@@ -121,8 +121,8 @@ def growth_and_concentration(
     growth = lr.join(prev, F.add_months(F.col("_last"), -1) == F.col("_pm"), "left").select(
         ratio(F.col("_lr") - F.col("_pr"), F.col("_pr"), 4, 38).alias("growth")
     )
-    total = sal.revenue_breakdown(invoices, rules, rule_set).filter(F.col("level") == "total").select(
-        "gross", "returns", F.col("net").alias("_rev")
+    total = sal.revenue_breakdown(invoices, rules, rule_set).filter(F.col("level") == "total").agg(
+        F.max("gross").alias("gross"), F.max("returns").alias("returns"), F.max("net").alias("_rev")
     )
     top = sal.customer_sales_ranking(invoices, rules, partners, k, rule_set).agg(
         F.coalesce(F.sum("gross"), F.lit(0)).alias("_top")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-FORMULA_START = r"^[=+\-@]"
+FORMULA_START = r"^\s*[=+\-@]"
 
 
 def flatten(df: DataFrame) -> DataFrame:
@@ -58,6 +58,9 @@ def export_csv(df: DataFrame, path: str, header: bool = True) -> str:
         .option("sep", ";")
         .option("lineSep", "\r\n")
         .option("header", str(header).lower())
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("quoteAll", "false")
         .option("emptyValue", "")
         .option("dateFormat", "yyyy-MM-dd")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import bucket, latest_per_key, lit_date, money, period_start, rate, ratio
-from granary.functions.columns import attach_one_row, with_position
+from granary.functions.columns import attach_one_row, converted_money, with_position
 
 DEFAULT_AS_OF = "2026-06-20"
 # Document types of credit nature: their balances are negative.
@@ -268,7 +268,7 @@ def installment_balances(
     inst = inst.withColumn("balance", balance).join(qa, ["qbranch", "index_id"], "left")
     quote = F.when(indexed, F.coalesce(F.col("_qa"), F.lit(1))).otherwise(F.lit(1)).cast("decimal(21,9)")
     inst = inst.withColumn("quote", quote).withColumn(
-        "converted", F.round(F.col("balance") * F.col("quote"), 2).cast("decimal(38,2)")
+        "converted", converted_money(F.col("balance"), F.col("quote"))
     )
     inst = inst.withColumn("missing_quote", F.coalesce(F.col("missing_quote") & indexed, F.lit(False)))
     return inst.drop("_paid", "_gross", "_qa", "_excluded", "_last_any", "_cutoff", "_tol")
@@ -494,7 +494,7 @@ def value_at_origin(open_rows: DataFrame) -> DataFrame:
     """Currency value of open indexed receivables at their origin quote, per index."""
     r = open_rows.filter(
         (F.col("side") == "AR") & F.col("index_id").isNotNull() & F.col("balance").isNotNull()
-    ).withColumn("_ov", F.round(F.col("balance") * F.col("origin_quote"), 2))
+    ).withColumn("_ov", converted_money(F.col("balance"), F.col("origin_quote")))
     return r.groupBy("index_id").agg(
         F.count(F.lit(1)).alias("installments"),
         F.sum("balance").cast("decimal(38,2)").alias("units"),
@@ -708,7 +708,7 @@ def receivables_report(
     )
     r = r.join(inv, "invoice_id", "left").join(names, "partner_id", "left")
     face_open = F.when(F.col("index_id").isNull(), F.col("converted")).otherwise(
-        F.round(F.col("balance") * F.col("origin_quote"), 2)
+        converted_money(F.col("balance"), F.col("origin_quote"))
     )
     return r.select(
         "installment_id",

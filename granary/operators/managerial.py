@@ -211,7 +211,7 @@ def planning_baseline(statement: DataFrame, cutoff: str | None = None) -> DataFr
     is_closed = F.col("_closed")
     agg = b.groupBy("branch_id", "line").agg(
         F.first("subtotal").alias("subtotal"),
-        (F.sum(F.when(is_closed, F.col("value")).otherwise(0)) / F.first("_n")).alias("mean_closed"),
+        F.try_divide(F.sum(F.when(is_closed, F.col("value")).otherwise(0)), F.first("_n")).alias("mean_closed"),
         F.sum(F.when(F.col("year") == F.col("_last_closed"), F.col("value")).otherwise(0)).alias("last_closed"),
         F.sum(F.when(F.col("year") == F.col("_partial"), F.col("value"))).alias("partial"),
         F.first("_last_closed").alias("last_closed_year"),

@@ -51,8 +51,7 @@ def branch_directory(branches: DataFrame) -> DataFrame:
         (F.coalesce(status, F.lit("A")) != "I").alias("active"),
         *([F.col("fact_rows")] if "fact_rows" in cols else []),
     )
-    order_key = F.when(numeric, F.col("branch_id").cast("bigint")).otherwise(F.lit(999999))
-    return out.orderBy(order_key, "branch_id")
+    return out.orderBy(F.col("branch_id").try_cast("decimal(38,0)").asc_nulls_last(), "branch_id")
 
 
 # ------------------------------------------------------------- star schema

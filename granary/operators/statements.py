@@ -17,30 +17,53 @@ key with very many rows is still spread over many tasks.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions.columns import rank_within
+from granary.functions.columns import attach_one_row, rank_within
+
+@dataclass(frozen=True)
+class StatementLayout:
+    """How a printed statement is laid out.
 
-# Patterns of the printed statement: an amount in Brazilian notation with two
-# decimals (a quote has more and is not an amount), a document key followed by
-# a dd/mm/yy due date, a customer heading and a unit marker.
-AMOUNT = r"-?(?:\d{1,3}(?:\.\d{3})*|\d+),\d{2}(?!\d)"
-DOCUMENT = r"(\d+)-([^\s/]+)/(\d+)\s+\d{2}/\d{2}/\d{2}"
-CUSTOMER = r"Cliente:\s*([^\-\s]+)-(.*?)(?:\s+Fone:|$)"
-UNIT = r"(R\$|[A-Z]{2,3}\$)"
-CURRENCY_UNIT = "R$"
+    A line is a row of fields between spaces.  A customer block starts with a
+    line whose first field is ``heading``; the id follows, then ``id_end`` and
+    the name, up to ``name_end``.  A detail line has at least ``fields`` fields.
+    The numbers are places of its fields, from 0; the document key is written
+    ``number-series/installment``.
+    """
+
+    heading: str = "Cliente:"
+    id_end: str = "-"
+    name_end: str = "Fone:"
+    fields: int = 5
+    key: int = 0
+    due: int = 1
+    due_shape: str = "99/99/99"
+    value: int = 2
+    open_amount: int = 3
+    unit: int = 4
+    unit_balance: int = 6
+    thousands: str = "."
+    decimals: str = ","
+    currency: str = "R$"
+
+    def amount(self, field: Column) -> Column:
+        """A printed amount as ``decimal(18,2)``; null if the field holds none."""
+        plain = F.translate(F.replace(field, F.lit(self.thousands), F.lit("")), self.decimals, ".")
+        return plain.try_cast("decimal(18,2)")
+
+
+DEFAULT_LAYOUT = StatementLayout()
+CURRENCY_UNIT = DEFAULT_LAYOUT.currency
 
 LOCAL_ONLY = "local only"
 EXTERNAL_ONLY = "external only"
 DIFFERENT = "different"
 
 
-def br_amount(text: Column) -> Column:
-    """``1.234,56`` as ``decimal(18,2)``."""
-    return F.regexp_replace(F.regexp_replace(text, r"\.", ""), ",", ".").cast("decimal(18,2)")
-
-
 def carry_forward(df: DataFrame, partition: str, order: str, value: str, block_size: int = 100_000) -> DataFrame:
     """Replace ``value`` by the latest non-null ``value`` at or before each row within ``partition``.
 
@@ -65,35 +88,41 @@ def carry_forward(df: DataFrame, partition: str, order: str, value: str, block_s
     return d.withColumn(value, F.coalesce("_inside", "_before")).drop("_block", "_inside", "_before")
 
 
-def extract_statement_rows(lines: DataFrame, block_size: int = 100_000) -> DataFrame:
+def extract_statement_rows(
+    lines: DataFrame, block_size: int = 100_000, layout: StatementLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Detail rows of statement text lines, each with the customer of the heading above it."""
-    text = F.col("text")
+    text = F.trim("text")
+    title = F.trim(F.substring_index(F.expr(f"substring(trim(text), {len(layout.heading) + 1})"), layout.name_end, 1))
+    customer_id = F.substring_index(title, layout.id_end, 1)
+    name = F.when(F.contains(title, F.lit(layout.id_end)), F.substring(title, F.length(customer_id) + 2, F.length(title)))
     heading = F.when(
-        text.rlike(CUSTOMER),
-        F.struct(
-            F.trim(F.regexp_extract(text, CUSTOMER, 1)).alias("id"),
-            F.trim(F.regexp_extract(text, CUSTOMER, 2)).alias("name"),
-        ),
+        F.startswith(text, F.lit(layout.heading)),
+        F.struct(F.trim(customer_id).alias("id"), F.trim(F.coalesce(name, F.lit(""))).alias("name")),
     )
     d = carry_forward(lines.withColumn("_customer", heading), "file", "line_no", "_customer", block_size)
-    d = d.filter(text.rlike(DOCUMENT))
-    tail = F.regexp_extract(text, DOCUMENT + r"(.*)$", 4)
-    unit = F.regexp_extract(tail, UNIT, 1)
-    before = F.regexp_extract_all(F.regexp_extract(tail, r"^(.*?)" + UNIT, 1), F.lit(AMOUNT), 0)
-    after = F.regexp_extract_all(F.regexp_extract(tail, UNIT + r"(.*)$", 2), F.lit(AMOUNT), 0)
-    open_money = br_amount(F.get(before, 1))
+    d = d.withColumn("_fields", F.split(text, " +"))
+
+    def at(place: int) -> Column:
+        return F.get("_fields", F.lit(place))
+
+    dated = F.translate(at(layout.due), "012345678", "999999999") == layout.due_shape
+    d = d.filter((F.size("_fields") >= layout.fields) & dated & F.contains(at(layout.key), F.lit("/")))
+    document, unit = F.substring_index(at(layout.key), "/", 1), at(layout.unit)
+    number = F.substring_index(document, "-", 1)
+    open_money = layout.amount(at(layout.open_amount))
     return d.select(
         "file",
         "line_no",
         F.col("_customer.id").alias("customer_id"),
         F.col("_customer.name").alias("customer_name"),
-        F.regexp_extract(text, DOCUMENT, 1).alias("doc_number"),
-        F.regexp_extract(text, DOCUMENT, 2).alias("doc_series"),
-        F.regexp_extract(text, DOCUMENT, 3).alias("number"),
-        F.when(unit != "", unit).alias("unit"),
-        br_amount(F.get(before, 0)).alias("document_value"),
+        number.alias("doc_number"),
+        F.substring(document, F.length(number) + 2, F.length(document)).alias("doc_series"),
+        F.substring_index(at(layout.key), "/", -1).alias("number"),
+        unit.alias("unit"),
+        layout.amount(at(layout.value)).alias("document_value"),
         open_money.alias("open_money"),
-        F.when(unit == CURRENCY_UNIT, open_money).otherwise(br_amount(F.get(after, 0))).alias("balance"),
+        F.when(unit == layout.currency, open_money).otherwise(layout.amount(at(layout.unit_balance))).alias("balance"),
     )
 
 
@@ -184,39 +213,34 @@ def audit_summary(matched: DataFrame) -> DataFrame:
     )
 
 
-# Memo patterns that explain a break, tested in this order; the first that
-# matches names the break (receivables fund, bad-debt provision, discounted,
-# extended, paid by instant transfer, present-value adjustment).
-MEMO_PATTERNS = (
-    ("receivables fund", r"FIDC|FIDIC"),
-    ("bad-debt provision", r"PDD"),
-    ("discounted", r"DESCONT"),
-    ("extended", r"PRORROG"),
-    ("instant transfer", r"PIX"),
-    ("present-value adjustment", r"AJUSTE.*VALOR|VALOR.*PRESENTE|\bAVP\b"),
-)
 NO_PATTERN = "no pattern"
 
 
-def memo_pattern(memo: Column) -> Column:
-    """The first memo pattern that the upper-cased memo matches."""
-    m = F.upper(F.coalesce(memo, F.lit("")))
-    expr = None
-    for label, rx in MEMO_PATTERNS:
-        expr = F.when(m.rlike(rx), label) if expr is None else expr.when(m.rlike(rx), label)
-    return expr.otherwise(NO_PATTERN)
+def label_memos(installments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``pattern``: the label of the first of ``rules (priority, label, pattern)`` that the memo matches.
+
+    The rules, a short table that the caller keeps, travel as one value; patterns
+    are regular expressions and ignore case.
+    """
+    packed = rules.agg(F.sort_array(F.collect_list(F.struct("priority", "label", "pattern"))).alias("_rules"))
+    matching = F.expr("filter(_rules, r -> coalesce(memo, '') rlike concat('(?i)', r.pattern))")
+    first = F.get(matching, F.lit(0))["label"]
+    return attach_one_row(installments, packed).withColumn("pattern", F.coalesce(first, F.lit(NO_PATTERN))).drop("_rules")
 
 
-def explain_breaks(matched: DataFrame, installments: DataFrame, source_settlements: DataFrame, replica_settlements: DataFrame) -> DataFrame:
+def explain_breaks(
+    matched: DataFrame, installments: DataFrame, source_settlements: DataFrame,
+    replica_settlements: DataFrame, memo_rules: DataFrame,
+) -> DataFrame:
     """Why the statement and the local receivables disagree, counted two ways and checked for late receipts.
 
     Local-side breaks (local-only and different rows) are counted by the
-    installment's document type and by the first memo pattern.  For each of
+    installment's document type and by the first of ``memo_rules`` that its memo matches.  For each of
     those rows, ``late_receipts`` counts normal settlements that the source
     has and the replica did not have yet (an anti-join on the settlement id).
     """
     local_breaks = matched.filter(F.col("installment_id").isNotNull()).select("installment_id", "status", "difference")
-    attrs = installments.select("installment_id", "doc_type", memo_pattern(F.col("memo")).alias("pattern"))
+    attrs = label_memos(installments.select("installment_id", "doc_type", "memo"), memo_rules).drop("memo")
     normal = source_settlements.filter(F.col("status") == "N").select("settlement_id", "installment_id")
     late = (
         normal.join(replica_settlements.select("settlement_id"), "settlement_id", "left_anti")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.columns import stamp_text
 from granary.operators.ingest import DEFAULT_OVERLAP, replicate
 from granary.session import work_folder
 from granary.sources import SCHEMAS, KeyedTarget, Tables, table_path, trim_codes
@@ -26,7 +27,7 @@ DEFAULT_STEPS = (_dt.timedelta(days=30), _dt.timedelta(days=1), _dt.timedelta(0)
 def window_schedule(source: DataFrame, upper=None, steps: Sequence[_dt.timedelta] = DEFAULT_STEPS, stamp="changed_at"):
     """Upper stamps of the windows to run, ending at ``upper`` (default the greatest stamp)."""
     if upper is None:
-        upper = source.agg(F.max(stamp)).first()[0]
+        upper = source.agg(stamp_text(F.max(stamp))).first()[0]
     if upper is None:
         return []
     if isinstance(upper, str):

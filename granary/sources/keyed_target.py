@@ -20,12 +20,15 @@ the next attempt.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from granary.functions.columns import stamp_text
+
 
 class KeyedTarget:
     """A table keyed by ``key`` whose rows carry a change stamp ``stamp``."""
@@ -63,8 +66,11 @@ class KeyedTarget:
             return None
         if below is not None:
             states = states.filter(F.col("version") < below)
-        row = states.orderBy(F.col("version").desc()).select("version", "cursor").limit(1).collect()
-        return (int(row[0]["version"]), row[0]["cursor"]) if row else None
+        row = states.orderBy(F.col("version").desc()).select("version", stamp_text("cursor").alias("cursor")).limit(1).collect()
+        if not row:
+            return None
+        cursor = row[0]["cursor"]
+        return int(row[0]["version"]), cursor and dt.datetime.fromisoformat(cursor)
 
     def cursor(self):
         """The cursor stored with the newest version, or ``None`` before the first load."""
@@ -98,7 +104,7 @@ class KeyedTarget:
         table.select(*[f.name for f in self.schema]).write.mode("overwrite").parquet(self._data_path(version))
         rows = self.spark.read.parquet(self._data_path(version)).count()
         state = self.spark.range(1).select(
-            F.lit(cursor).cast("timestamp").alias("cursor"),
+            F.lit(None if cursor is None else str(cursor)).cast("timestamp").alias("cursor"),
             F.lit(rows).cast("bigint").alias("rows"),
             F.current_timestamp().alias("written_at"),
         )

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from granary.functions.columns import rank_within, with_position
+from granary.functions.columns import converted_money, rank_within, ratio, with_position
 from granary.operators.statements import carry_forward
 
 
@@ -51,3 +51,16 @@ def test_carry_forward_matches_a_plain_loop(spark, rows, block):
             last[f] = v
         want[(f, i)] = last.get(f)
     assert got == want
+
+
+def test_positions_hold_when_partitions_are_coalesced(spark):
+    df = spark.range(400_000).selectExpr("id", "hash(id) AS v", "repeat('x', 50) AS wide")
+    placed = with_position(df, [F.col("v"), F.col("id")]).select("position", "id")
+    ends = placed.agg(F.min("position"), F.max("position"), F.countDistinct("position"), F.count("*")).first()
+    assert tuple(ends) == (1, 400_000, 400_000, 400_000)
+
+
+def test_ratio_is_rounded_once(spark):
+    row = spark.sql("SELECT 12344996.00BD AS a, 100000000.00BD AS b, 1.00BD AS units, 12.3449996BD AS quote")
+    got = row.select(ratio(F.col("a"), F.col("b")), converted_money(F.col("units"), F.col("quote"))).first()
+    assert (str(got[0]), str(got[1])) == ("0.1234", "12.34")

@@ -105,14 +105,15 @@ def test_summary_net_effect(spark):
     assert got == {stm.LOCAL_ONLY: D("10.00"), stm.EXTERNAL_ONLY: D("-4.00"), stm.DIFFERENT: D("2.00")}
 
 
-def test_memo_patterns_first_match_wins(spark):
-    # made-up memo texts
-    memos = [("cedido ao fidc e com pix",), ("PDD constituída",), ("titulo descontado",), ("prorrogado 30 dias",),
-             ("ajuste a valor presente",), ("sem observação",), (None,)]
-    df = spark.createDataFrame(memos, "memo string")
-    got = [r.p for r in df.select(stm.memo_pattern(df.memo).alias("p")).collect()]
-    assert got == ["receivables fund", "bad-debt provision", "discounted", "extended", "present-value adjustment",
-                   stm.NO_PATTERN, stm.NO_PATTERN]
+RULES = [(2, "second", "card"), (1, "receivables fund", "fund")]
+
+
+def test_first_memo_rule_wins(spark):
+    # made-up memo texts and rules
+    memos = [("Sold to the FUND by card",), ("paid by Card",), ("nothing",), (None,)]
+    rules = spark.createDataFrame(RULES, "priority int, label string, pattern string")
+    got = [r.pattern for r in stm.label_memos(spark.createDataFrame(memos, "memo string"), rules).collect()]
+    assert got == ["receivables fund", "second", stm.NO_PATTERN, stm.NO_PATTERN]
 
 
 def test_breaks_counted_by_type_and_pattern_with_late_receipts(spark):
@@ -120,10 +121,11 @@ def test_breaks_counted_by_type_and_pattern_with_late_receipts(spark):
         [(stm.LOCAL_ONLY, 1, D("10.00")), (stm.DIFFERENT, 2, D("-3.00")), (stm.EXTERNAL_ONLY, None, D("-5.00"))],
         "status string, installment_id long, difference decimal(18,2)",
     )
-    inst = spark.createDataFrame([(1, "DP", "FIDC"), (2, "DP", None)], "installment_id long, doc_type string, memo string")
+    inst = spark.createDataFrame([(1, "DP", "Fund"), (2, "DP", None)], "installment_id long, doc_type string, memo string")
     source = spark.createDataFrame([(10, 1, "N"), (11, 1, "E"), (12, 2, "N")], "settlement_id long, installment_id long, status string")
     replica = spark.createDataFrame([(12,)], "settlement_id long")
-    got = {(r.dimension, r.value): (r.breaks, r.difference, r.late_receipts) for r in stm.explain_breaks(matched, inst, source, replica).collect()}
+    rules = spark.createDataFrame(RULES, "priority int, label string, pattern string")
+    got = {(r.dimension, r.value): (r.breaks, r.difference, r.late_receipts) for r in stm.explain_breaks(matched, inst, source, replica, rules).collect()}
     assert got == {
         ("document type", "DP"): (2, D("7.00"), 1),
         ("memo pattern", "receivables fund"): (1, D("10.00"), 1),

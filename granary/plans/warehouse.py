@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.columns import stamp_text
 from granary.operators import ingest as ing
 from granary.operators import star
 from granary.operators.finance import DEFAULT_AS_OF
@@ -147,7 +148,7 @@ def replicate_feeds(spark: SparkSession, root: str, folder: str, feeds=None) ->
             key = "fact_id"
         target = KeyedTarget(spark, f"{folder}/{feed}", source.schema, key)
         try:
-            upper = source.agg(F.max("changed_at")).first()[0]
+            upper = source.agg(stamp_text(F.max("changed_at"))).first()[0]
             ing.load_window(source, target, upper)
         except Exception:
             failed.append((feed, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), False))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,30 +38,16 @@ def build_session(
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The cluster's shared checkpoint folder; ``fallback`` is used only when none is set."""
-    conf = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, so that ``DataFrame.checkpoint()`` can cut lineage.
 
     The folder comes from the session (``spark.checkpoint.dir`` or the
-    context's checkpoint directory).  Only a local session without one gets a
-    fresh temporary folder; on a cluster a missing setting is an error, because
-    a machine-local folder would not survive the loss of an executor.
+    context's checkpoint directory).  Where none is set, a folder of the
+    warehouse is used, which all executors share as well.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        base = tempfile.mkdtemp(prefix="granary-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base

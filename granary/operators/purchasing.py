@@ -100,21 +100,26 @@ def open_purchase_lines(lines: DataFrame, orders: DataFrame, include_cancelled:
     """Purchase lines with more ordered than received: open quantity and value, largest first."""
     o = orders if include_cancelled else orders.filter(F.coalesce(F.col("status"), F.lit("")) != CANCELLED)
     head = o.select("purchase_order_id", "branch_id", "supplier_id", "order_date", "status")
-    j = lines.join(head, "purchase_order_id").filter(F.col("ordered") > F.coalesce("received", F.lit(0)))
-    open_qty = F.col("ordered") - F.coalesce("received", F.lit(0))
+    j = lines.join(head, "purchase_order_id").filter(F.coalesce("ordered", F.lit(0)) > F.coalesce("received", F.lit(0)))
+    open_qty = F.coalesce("ordered", F.lit(0)) - F.coalesce("received", F.lit(0))
     j = j.withColumn("open_quantity", open_qty.cast("decimal(38,4)")).withColumn(
         "open_value", F.round(F.col("open_quantity") * F.coalesce("unit_price", F.lit(0)), 2).cast("decimal(38,2)")
     )
     return j.orderBy(F.col("open_value").desc(), "purchase_order_id", "product_id")
 
 
-def open_purchase_summary(open_lines: DataFrame) -> DataFrame:
-    """Open lines, orders, quantity and value per branch and supplier."""
-    return open_lines.groupBy("branch_id", "supplier_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("purchase_order_id").alias("orders"),
+def open_purchase_summary(open_lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """Open lines, orders, quantity and value per branch and supplier; the value is rounded once, at the end."""
+    price = F.coalesce("unit_price", F.lit(0)).cast("decimal(18,4)")
+    names = partners.groupBy(F.col("partner_id").alias("supplier_id")).agg(F.min("legal_name").alias("supplier_name"))
+    totals = open_lines.groupBy("branch_id", "supplier_id").agg(
+        F.count(F.lit(1)).alias("open_lines"),
+        F.countDistinct("purchase_order_id").alias("open_orders"),
         F.sum("open_quantity").cast("decimal(38,4)").alias("open_quantity"),
-        money(F.sum("open_value")).alias("open_value"),
+        money(F.sum(F.col("open_quantity").cast("decimal(19,4)") * price)).alias("open_value"),
+    )
+    return totals.join(names, "supplier_id", "left").select(
+        "branch_id", "supplier_id", "supplier_name", "open_lines", "open_orders", "open_quantity", "open_value"
     )
 
 
@@ -204,8 +209,9 @@ def order_match(payables: DataFrame, partners: DataFrame) -> DataFrame:
     supplier_differs = (F.size(sups) > 0) & (F.size(F.array_except(sups, F.array("partner_id"))) > 0)
     branch_differs = (F.size(branches) > 0) & (F.size(F.array_except(branches, F.array("branch_id"))) > 0)
     same_root = (F.size(roots) > 0) & (F.size(F.array_except(roots, F.array("_troot"))) == 0)
+    unlinked = F.size(F.coalesce("orders", F.array())) == 0
     outcome = (
-        F.when(F.col("orders").isNull(), NOT_APPLICABLE)
+        F.when(unlinked, NOT_APPLICABLE)
         .when(supplier_differs & branch_differs, SUPPLIER_AND_BRANCH_DIFFER)
         .when(supplier_differs & same_root, SAME_COMPANY_ROOT)
         .when(supplier_differs, SUPPLIER_DIFFERS)
@@ -213,7 +219,7 @@ def order_match(payables: DataFrame, partners: DataFrame) -> DataFrame:
         .otherwise(MATCH_OK)
     )
     explain = (
-        F.when(F.col("orders").isNull(), "No purchase order linked.")
+        F.when(unlinked, "No purchase order linked.")
         .when(supplier_differs & branch_differs, "Supplier and branch of the order differ from the title.")
         .when(supplier_differs & same_root, "The order's supplier is another establishment of the same company.")
         .when(supplier_differs, "The order's supplier differs from the title's.")

@@ -24,6 +24,9 @@ CLUSTER_DATES = {
     "entries": "entry_date",
     "postings": "entry_date",
     "stock_history": "position_date",
+    "sales_orders": "order_date",
+    "purchase_orders": "order_date",
+    "posting_replica": "entry_date",
 }
 # Rows per output file the landing aims at.
 ROWS_PER_FILE = 2_000_000

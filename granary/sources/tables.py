@@ -15,6 +15,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -84,6 +86,28 @@ SCHEMAS: dict[str, StructType] = {
         ("branch_id", S), ("product_id", S), ("control_type", S), ("position_date", D),
         ("quantity", QTY), ("changed_at", TS),
     ),
+    "sales_orders": _schema(
+        ("order_id", S), ("branch_id", S), ("customer_id", S), ("seller_id", S), ("order_date", D), ("status", S),
+        ("origin", S), ("total", MONEY), ("changed_at", TS),
+        ("lines", ArrayType(_schema(("product_id", S), ("quantity", QTY), ("unit_price", QTY)))),
+    ),
+    "purchase_orders": _schema(
+        ("purchase_order_id", L), ("branch_id", S), ("number", I), ("supplier_id", S), ("order_date", D),
+        ("expected_date", D), ("status", S), ("total", MONEY), ("note", S), ("approval", BinaryType()), ("changed_at", TS),
+        ("lines", ArrayType(_schema(("product_id", S), ("ordered", QTY), ("received", QTY), ("unit_price", QTY)))),
+        ("schedule", ArrayType(_schema(("schedule_id", L), ("due_date", D), ("amount", MONEY)))),
+        ("invoiced", ArrayType(
+            _schema(("inbound_id", L), ("line_no", I), ("product_id", S), ("quantity", QTY), ("net_price", QTY))
+        )),
+    ),
+    "posting_replica": _schema(
+        ("posting_id", L), ("entry_id", L), ("entry_date", D), ("account_id", S), ("dc", S), ("amount", MONEY),
+        ("changed_at", TS),
+    ),
+    "partner_changes": _schema(
+        ("change_id", L), ("partner_id", S), ("changed_at", TS), ("fields", ArrayType(S)), ("legal_name", S),
+        ("trade_name", S), ("tax_id", S), ("email", S), ("status", S),
+    ),
 }
 
 # Identifier and enumeration columns, trimmed of surrounding spaces on read.
@@ -103,6 +127,8 @@ CODE_COLUMNS: dict[str, tuple[str, ...]] = {
     "postings": ("branch_id", "plan_id", "account_id", "dc", "history_code", "centre_id"),
     "accounts": ("account_id", "plan_id"),
     "stock_history": ("branch_id", "product_id", "control_type"),
+    "sales_orders": ("branch_id", "customer_id", "seller_id", "status", "origin"),
+    "purchase_orders": ("branch_id", "supplier_id", "status"),
 }
 
 

@@ -62,8 +62,8 @@ def test_open_purchase_lines_and_summary(spark):
     )
     open_lines = pur.open_purchase_lines(lines, orders)
     assert [(r.product_id, r.open_quantity, r.open_value) for r in open_lines.collect()] == [("P1", D("6"), D("15.00")), ("P2", D("3"), D("3.00"))]
-    s = pur.open_purchase_summary(open_lines).first()
-    assert (s.lines, s.orders, s.open_value) == (2, 1, D("18.00"))
+    s = pur.open_purchase_summary(open_lines, _partners(spark)).first()
+    assert (s.supplier_name, s.open_lines, s.open_orders, s.open_value) == ("Fornecedora Um", 2, 1, D("18.00"))
     assert pur.open_purchase_lines(lines, orders, include_cancelled=True).count() == 3
 
 
@@ -102,7 +102,7 @@ def test_payable_links_fold_and_order_match(spark):
         1: pur.MATCH_OK,
         2: pur.SUPPLIER_AND_BRANCH_DIFFER,
         3: pur.SAME_COMPANY_ROOT,
-        4: pur.MATCH_OK,
+        4: pur.NOT_APPLICABLE,
         5: pur.BRANCH_DIFFERS,
         6: pur.NOT_APPLICABLE,
     }

@@ -24,8 +24,7 @@ LINKED = "linked to another title"
 
 # Likely causes of a drift, in the order they are tested; the first match wins.
 DRIFT_CAUSES = (
-    "installment recorded after the snapshot",
-    "installment changed after the snapshot",
+    "installment recorded or changed after the snapshot",
     "settlement reversed after the snapshot",
     "settlement recorded after the snapshot",
     "other",
@@ -142,11 +141,10 @@ def snapshot_drift(
     j = j.filter((F.abs("difference") > tolerance) | (F.abs("converted_difference") > tolerance))
     j = j.join(_late_changes(installments, settlements, as_of, taken), "installment_id", "left")
     cause = (
-        F.when(F.col("stored_balance").isNull(), DRIFT_CAUSES[0])
-        .when(F.col("_late_installment"), DRIFT_CAUSES[1])
-        .when(F.col("_late_reversal"), DRIFT_CAUSES[2])
-        .when(F.col("_late_settlement"), DRIFT_CAUSES[3])
-        .otherwise(DRIFT_CAUSES[4])
+        F.when(F.col("stored_balance").isNull() | F.col("_late_installment"), DRIFT_CAUSES[0])
+        .when(F.col("_late_reversal"), DRIFT_CAUSES[1])
+        .when(F.col("_late_settlement"), DRIFT_CAUSES[2])
+        .otherwise(DRIFT_CAUSES[3])
     )
     return j.select(
         "installment_id", "side", "title_id", "branch_id", "partner_id", "doc_type", "due_date", "index_id",

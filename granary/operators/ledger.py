@@ -235,8 +235,9 @@ def chart_rollup(
     lengths = lengths.withColumn("level", F.dense_rank().over(Window.orderBy("_l")))
     chart = chart.withColumn("_l", F.length("account_id")).join(F.broadcast(lengths), "_l").drop("_l")
     if by_branch:
-        branches = p.select("branch_id").distinct()
-        chart = attach_values(chart, branches, "branch_id")
+        # A struct keeps the postings without a branch among the values.
+        branches = p.select(F.struct("branch_id").alias("_branch")).distinct()
+        chart = attach_values(chart, branches, "_branch").select("*", "_branch.branch_id").drop("_branch")
         out = join_keys_null_safe(chart, rolled, ["branch_id", "account_id"], "left")
     else:
         out = chart.join(rolled, "account_id", "left").withColumn("branch_id", F.lit(None).cast("string"))
@@ -410,8 +411,8 @@ def cumulative_prefix_balances(
 ) -> DataFrame:
     """debit - credit of codes starting with each prefix, cumulated to each year end.
 
-    Returns one row per year and branch (every pair of a year with postings and
-    a branch with postings) with one column ``B_<prefix>`` per prefix.  The
+    Returns one row per year and branch (every pair of a year with postings, or
+    one asked for, and a branch with postings) with one column ``B_<prefix>`` per prefix.  The
     cumulative window runs over the aggregated (branch, year) rows only.
     """
     prefixes = list(dict.fromkeys(prefixes))
@@ -423,7 +424,10 @@ def cumulative_prefix_balances(
         for x in prefixes
     ]
     yearly = p.groupBy("branch_id", "year").agg(*aggs)
-    grid = attach_values(p.select("branch_id").distinct(), p.select("year").distinct(), "year")
+    ends = p.select("year").distinct()
+    if years is not None:
+        ends = ends.union(p.sparkSession.createDataFrame([(int(y),) for y in years], "year int"))
+    grid = attach_values(p.select("branch_id").distinct(), ends, "year")
     full = join_keys_null_safe(grid, yearly, ["branch_id", "year"], "left")
     w = Window.partitionBy("branch_id").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = [F.sum(F.coalesce(F.col(f"B_{x}"), F.lit(0))).over(w).alias(f"B_{x}") for x in prefixes]
@@ -497,10 +501,10 @@ def statement_trends(statement: DataFrame) -> DataFrame:
     nr = statement.filter(F.col("line") == "net_revenue").select("year", "branch_id", F.col("value").alias("_nr"))
     s = join_keys_null_safe(s.withColumn("_prev", prev), nr, ["year", "branch_id"], "left")
     change = F.when(F.col("_prev").isNull() | (F.col("_prev") == 0), None).otherwise(
-        F.round((F.col("value") - F.col("_prev")) / F.abs(F.col("_prev")), 4)
+        ratio(F.col("value") - F.col("_prev"), F.abs("_prev"))
     )
     share = F.when(F.col("_nr").isNull() | (F.col("_nr") == 0), None).otherwise(
-        F.round(F.col("value") / F.col("_nr"), 4)
+        ratio(F.col("value"), F.col("_nr"))
     )
     return s.select(
         "year", "branch_id", "line", "value",
@@ -514,7 +518,7 @@ def branch_comparison(statement: DataFrame) -> DataFrame:
     cons = s.groupBy("year", "line").agg(F.sum("value").alias("_cons"))
     rows = s.join(cons, ["year", "line"]).select(
         "year", "line", "branch_id", "value",
-        F.when(F.col("_cons") == 0, None).otherwise(F.round(F.col("value") / F.col("_cons"), 4)).alias("share"),
+        F.when(F.col("_cons") == 0, None).otherwise(ratio(F.col("value"), F.col("_cons"))).alias("share"),
     )
     total = cons.select(
         "year", "line", F.lit("ALL").alias("branch_id"), money("_cons").alias("value"),

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions import lit_date, money
+from granary.functions import lit_date, money, ratio
 from granary.operators.ledger import DEFAULT_PLAN, unique_postings, with_prefixes
 
 FISCAL_BOOK = "F"
@@ -211,7 +211,7 @@ def planning_baseline(statement: DataFrame, cutoff: str | None = None) -> DataFr
     is_closed = F.col("_closed")
     agg = b.groupBy("branch_id", "line").agg(
         F.first("subtotal").alias("subtotal"),
-        F.try_divide(F.sum(F.when(is_closed, F.col("value")).otherwise(0)), F.first("_n")).alias("mean_closed"),
+        F.try_divide(F.sum(F.when(is_closed, F.col("value")).otherwise(0)).cast("decimal(24,4)"), F.first("_n")).alias("mean_closed"),
         F.sum(F.when(F.col("year") == F.col("_last_closed"), F.col("value")).otherwise(0)).alias("last_closed"),
         F.sum(F.when(F.col("year") == F.col("_partial"), F.col("value"))).alias("partial"),
         F.first("_last_closed").alias("last_closed_year"),
@@ -219,7 +219,7 @@ def planning_baseline(statement: DataFrame, cutoff: str | None = None) -> DataFr
     )
     total = agg.filter(F.col("branch_id") == "ALL").select("line", F.col("last_closed").alias("_cons"))
     out = agg.join(total, "line", "left")
-    share = F.when(F.col("subtotal") & (F.col("_cons") != 0), F.round(F.col("last_closed") / F.col("_cons"), 4))
+    share = F.when(F.col("subtotal") & (F.col("_cons") != 0), ratio(F.col("last_closed"), F.col("_cons")))
     return out.select(
         "line", "branch_id",
         money("mean_closed").alias("mean_closed"),

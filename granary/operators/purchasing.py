@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions import lit_date, money, period_start
+from granary.functions import lit_date, money, period_start, ratio
 from granary.functions.columns import attach_one_row
 from granary.operators.sales import rule_signs
 
@@ -253,7 +253,7 @@ def stock_financing(payables: DataFrame, stock_accounts: DataFrame) -> DataFrame
     stock = stock_accounts.filter(F.col("account_id") == STOCK_ACCOUNT_PREFIX).select(F.col("signed").alias("book_stock"))
     stock = stock.agg(F.sum("book_stock").alias("book_stock"))
     out = attach_one_row(rows, stock)
-    share = F.when(F.col("face") != 0, F.round(F.col("paid") / F.col("face"), 4))
+    share = F.when(F.col("face") != 0, ratio(F.col("paid"), F.col("face")))
     return out.select(
         "level", "title_id", "partner_id", money("face").alias("face"), money("paid").alias("paid"),
         money("open").alias("open"), share.cast("decimal(38,4)").alias("share_paid"), money("book_stock").alias("book_stock"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.functions import collapse_spaces, lit_date, money, period_start
+from granary.functions import collapse_spaces, lit_date, money, period_start, ratio
 from granary.functions.columns import attach_one_row, join_keys_null_safe, with_position
 
 CONFIRMED = "5"
@@ -243,7 +243,7 @@ def revenue_breakdown(
         "return_docs",
         "customers",
         "sellers",
-        money(F.when(F.col("sale_docs") > 0, net / F.col("sale_docs")).otherwise(0)).alias("ticket"),
+        money(F.when(F.col("sale_docs") > 0, ratio(net, F.col("sale_docs"), 2)).otherwise(0)).alias("ticket"),
     )
 
 

@@ -190,8 +190,7 @@ j AS (
     s.converted AS stored_converted, n.converted,
     round(coalesce(n.converted, 0) - coalesce(s.converted, 0), 2) AS converted_difference
   FROM now_b n FULL JOIN stored_b s USING (installment_id))
-SELECT j.*, CASE WHEN stored_balance IS NULL THEN 'installment recorded after the snapshot'
-    WHEN late_installment THEN 'installment changed after the snapshot'
+SELECT j.*, CASE WHEN stored_balance IS NULL OR late_installment THEN 'installment recorded or changed after the snapshot'
     WHEN late_reversal THEN 'settlement reversed after the snapshot'
     WHEN late_settlement THEN 'settlement recorded after the snapshot'
     ELSE 'other' END AS cause

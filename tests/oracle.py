@@ -11,7 +11,8 @@ import os
 import duckdb
 import pandas as pd
 
-TOLERANCE = 0.011
+#: Below half of the last decimal of a ratio, so a share that is off by 0.0001 fails.
+TOLERANCE = 0.00004
 
 
 def duck(root: str, sql: str) -> pd.DataFrame:

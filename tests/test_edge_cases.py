@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary.operators import finance as fin
 from granary.operators import ledger as led
@@ -173,6 +174,20 @@ def test_chart_rollup_parents_equal_their_leaves(spark):
     assert (got["1111"], got["1112"], got["111"], got["1"], got["12"]) == (D("100.00"), D("-30.00"), D("70.00"), D("70.00"), D("0.00"))
 
 
+def test_postings_without_a_branch_count_in_the_roll_up_by_branch(spark):
+    accounts = spark.createDataFrame([("1", "1", "1", 1), ("1111010001", "1", "cash", 10)], SCHEMAS["accounts"])
+    p = _postings(spark, [("1111010001", "D", "100"), ("1111010001", "D", "30")])
+    p = p.withColumn("branch_id", F.when(F.col("posting_id") == 1, "01"))
+    got = {(r.branch_id, r.account_id): r.debit for r in led.chart_rollup(p, accounts, by_branch=True).collect()}
+    assert got == {(b, a): v for b, v in (("01", D("100.00")), (None, D("30.00"))) for a in ("1", "1111010001")}
+
+
+def test_balance_sheet_carries_balances_to_a_year_without_postings(spark):
+    p = _postings(spark, [("1111010001", "D", "100"), ("2111010001", "C", "100")])
+    got = [(r.year, r.assets, r.liabilities, r.flag) for r in led.balance_sheet(p, years=[2026]).collect()]
+    assert got == [(2026, D("100.00"), D("100.00"), False)]
+
+
 def test_income_statement_lines(spark):
     p = _postings(spark, [
         ("3111010001", "C", "1000"), ("3111020001", "D", "100"),        # revenue and its deductions

@@ -88,8 +88,8 @@ def test_snapshot_drift_names_the_cause(spark):
     ])
     got = {r.installment_id: (r.difference, r.cause) for r in aud.snapshot_drift(inst, sett, _quotes(spark), "2026-06-20").collect()}
     assert got == {
-        2: (D("-30.00"), aud.DRIFT_CAUSES[3]),
-        3: (D("100.00"), aud.DRIFT_CAUSES[2]),
+        2: (D("-30.00"), aud.DRIFT_CAUSES[2]),
+        3: (D("100.00"), aud.DRIFT_CAUSES[1]),
         4: (D("50.00"), aud.DRIFT_CAUSES[0]),
     }
 

@@ -8,15 +8,20 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Probability of a character that is no piece of the vocabulary.
 UNKNOWN = 1e-7
-#: Word scores that a task keeps before it starts anew.
-REMEMBERED = 400_000
+#: Word scores that a worker keeps before it starts anew.
+REMEMBERED = 200_000
+#: Texts whose new words are scored together, and letters (with padding) that are worked on at once.
+TEXTS, LETTERS_AT_ONCE = 256, 1 << 16
+#: Multiplier of the hash by which substrings are looked up among the pieces.
+HASH = 0x9E3779B97F4A7C15
 UNDETERMINED = "und"
 
 
@@ -67,11 +72,6 @@ class PieceModel:
                 scale -= np.log(up)
         return mass, used, scale
 
-    def word_score(self, word: str) -> np.ndarray:
-        """The log-probability of a word in each language, over all its segmentations."""
-        mass, _, scale = self.forward(word)
-        return np.log(mass[-1]) + scale
-
     def expected_pieces(self, word: str) -> Iterator[tuple[str, np.ndarray]]:
         """How often each piece is expected in a word, in each language."""
         mass, used, _ = self.forward(word)
@@ -85,20 +85,61 @@ class PieceModel:
 
 
 class WordScores(dict):
-    """Word scores of one model, worked out when first asked for."""
+    """Numbers given to words in the order met; ``table`` has each one's log-probability in every language."""
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
-        self.model, self.table = model, np.zeros((1024, len(model.languages)))
+        self.model, self.new = model, []
+        self.table = np.zeros((0, len(model.languages)))
+        hashes = [0] * len(model.pieces)
+        for i, piece in enumerate(model.pieces):
+            for letter in piece:
+                hashes[i] = (hashes[i] * HASH + ord(letter)) % (1 << 64)
+        self.known = pd.Index(np.array(hashes, dtype=np.uint64))
+        # The last two rows stand for a single unknown character and for a longer string that is no piece.
+        rest = [(UNKNOWN,) * len(model.languages), (0.0,) * len(model.languages)]
+        self.odds = np.array([*model.pieces.values(), *rest])
 
     def __missing__(self, word: str) -> int:
-        at = len(self)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[at] = self.model.word_score(word)
-        self[word] = at
+        self.new.append(word)
+        at = self[word] = len(self)
         return at
 
+    def score_new(self) -> None:
+        """Work out the words met since the last call, those of similar length together."""
+        order = sorted(range(len(self.new)), key=lambda i: len(self.new[i]), reverse=True)
+        added, at = np.zeros((len(order), self.table.shape[1])), 0
+        while at < len(order):
+            rows = order[at : at + max(1, LETTERS_AT_ONCE // (len(self.new[order[at]]) + 1))]
+            added[rows] = self.log_probabilities([self.new[i] for i in rows])
+            at += len(rows)
+        self.table = np.concatenate([self.table, added])
+        self.new = []
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Each word's log-probability in every language, over all its segmentations.
+
+        This is the sum of ``PieceModel.forward``, taken for all words at once.
+        """
+        sizes = np.array([len(w) for w in words]) + 1
+        letters = np.array(["^" + w for w in words]).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+        width, hashes, found = letters.shape[1], np.zeros_like(letters), []
+        for size in range(1, min(self.model.longest, width) + 1):
+            hashes = hashes[:, : width - size + 1] * np.uint64(HASH) + letters[:, size - 1 :]
+            piece = self.known.get_indexer(hashes.ravel()).reshape(hashes.shape)
+            found.append(np.where(piece < 0, -2 if size == 1 else -1, piece))
+        mass = [np.ones((len(words), self.table.shape[1]))]
+        scale, out = np.zeros_like(mass[0]), np.zeros_like(mass[0])
+        for end in range(1, width + 1):
+            total = sum(mass[-size] * self.odds[found[size - 1][:, end - size]] for size in range(1, min(len(found), end) + 1))
+            mass = [*mass[1 - len(found) :], total] if len(found) > 1 else [total]
+            if end % 16 == 0:
+                scale += np.log(total)
+                mass = [m / total for m in mass]
+            done = sizes == end
+            out[done] = np.log(mass[-1][done]) + scale[done]
+        return out
+
 
 #: The scores of the model that this worker used last, kept from task to task.
 _last: dict[str, WordScores] = {}
@@ -171,20 +212,23 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @pandas_udf("lang string, score double")
-    def predicted(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
+    @arrow_udf("lang string, score double")
+    def predicted(texts: pa.Array) -> pa.Array:
+        langs, chances = [], []
+        for at in range(0, len(texts), TEXTS):
             scores = _scores(shared.value)
-            words = LETTERS.findall(text.lower()) if text else []
-            if not words or not scores.model.languages:
-                rows.append((UNDETERMINED, 0.0))
-                continue
-            at = np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words))
-            total = scores.table[at].sum(0)
-            best = int(total.argmax())
-            rows.append((scores.model.languages[best], float(1 / np.exp(total - total[best]).sum())))
-        return pd.DataFrame(rows, columns=["lang", "score"])
+            names = scores.model.languages
+            numbers = []
+            for text in texts[at : at + TEXTS]:
+                words = LETTERS.findall((text.as_py() or "").lower()) if names else []
+                numbers.append(np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words)))
+            scores.score_new()
+            for words in numbers:
+                total = scores.table[words].sum(0)
+                best = int(total.argmax()) if len(words) else None
+                langs.append(UNDETERMINED if best is None else names[best])
+                chances.append(0.0 if best is None else float(1 / np.exp(total - total[best]).sum()))
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(chances, pa.float64())], ["lang", "score"])
 
     return docs.withColumn("_predicted", predicted("text")).select(
         *docs.columns, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("lang_score")

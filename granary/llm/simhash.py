@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from granary.llm.components import connected_components
 from granary.llm.text import materialise
@@ -42,10 +40,9 @@ def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 
 
 def _hashed(shingle: int, seed: int):
-    @pandas_udf("bigint")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([fingerprint(t, shingle, seed) for t in texts], dtype="int64")
+    @arrow_udf("bigint")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t.as_py(), shingle, seed) for t in texts], pa.int64())
 
     return of
 

@@ -105,9 +105,14 @@ def test_forward_sums_all_segmentations():
     def brute(text):
         return 1.0 if not text else sum(pieces[text[:k]][0] * brute(text[k:]) for k in range(1, len(text) + 1) if text[:k] in pieces)
 
-    for word in ("a", "ab", "abab", "aabb"):
-        assert np.isclose(np.exp(model.word_score(word)[0]), brute("^" + word))
-    assert np.isfinite(model.word_score("ab" * 2000)).all()
+    words = ["a", "ab", "abab", "aabb", "ab" * 9, "b"]
+    for word, got in zip(words, language.WordScores(model).log_probabilities(words)):
+        assert np.isclose(got[0], np.log(brute("^" + word)))
+    many = language.WordScores(model)
+    numbers = [many[w] for w in ["ab" * 2000, "zé", "ab", "ab"]]
+    many.score_new()
+    assert numbers == [0, 1, 2, 2] and np.isfinite(many.table).all()
+    assert np.isclose(many.table[1, 0], np.log(0.1 * language.UNKNOWN**2)) and np.isclose(many.table[2, 0], np.log(brute("^ab")))
     assert np.isclose(sum(n[0] * len(p) for p, n in model.expected_pieces("abab")), 5)
 
 

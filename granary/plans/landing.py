@@ -54,7 +54,8 @@ def land_tables(
         if date is not None:
             n = df.count()
             parts = max(1, -(-n // rows_per_file))
-            df = df.repartitionByRange(parts, F.col(date)).sortWithinPartitions(date)
+            # The hash splits a day that holds more rows than a file should.
+            df = df.repartitionByRange(parts, F.col(date), F.xxhash64(*df.columns)).sortWithinPartitions(date)
         df.write.mode("overwrite").parquet(table_path(out, name))
         written.append((name, spark.read.parquet(table_path(out, name)).count()))
     return spark.createDataFrame(written, "table string, rows bigint")

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from granary.plans import finance, ledger, landing, sales
+from granary.sources import SCHEMAS
 from granary.sources.tables import CODES_TRIMMED_CONF
 from tests.oracle import compare
 
@@ -49,3 +50,15 @@ def test_code_filter_reaches_the_scan(spark, landed):
     finally:
         spark.conf.set(CODES_TRIMMED_CONF, "false")
     assert "EqualTo(side,AR)" in buf.getvalue()
+
+
+def test_a_busy_day_lands_in_several_files(spark, scratch_dir):
+    rows = spark.range(3000).selectExpr(
+        "'01' AS branch_id", "string(id) AS product_id", "'A' AS control_type", "DATE '2026-06-01' AS position_date",
+        "CAST(id AS decimal(18,4)) AS quantity", "TIMESTAMP '2026-06-02 00:00:00' AS changed_at",
+    )
+    assert rows.columns == SCHEMAS["stock_history"].names
+    rows.write.parquet(os.path.join(scratch_dir, "stock_history.parquet"))
+    out = os.path.join(scratch_dir, "landed")
+    assert landing.land_tables(spark, scratch_dir, out, ["stock_history"], rows_per_file=1000).first().rows == 3000
+    assert len(spark.read.parquet(os.path.join(out, "stock_history.parquet")).inputFiles()) == 3

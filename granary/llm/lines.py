@@ -7,28 +7,37 @@ from pyspark.sql import functions as F
 
 from granary.llm.text import materialise
 
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A word of a line; two letters without spaces count as one.
+LINE_WORD = rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+"
 
-def spread_lines(lines: DataFrame, min_sites: int = 3, lg_k: int = 8) -> DataFrame:
+
+def spread_lines(lines: DataFrame, min_sites: int | Column = 3, lg_k: int = 8) -> DataFrame:
     """The lines of ``lines (line, site, doc_id, copy)`` that stand on ``min_sites`` sites or more.
 
+    ``min_sites`` may be a column that depends on the line alone.
+
     A HyperLogLog sketch per line estimates its distinct sites; sketches merge,
     so a very common line is reduced before the shuffle.  Where the estimate is
     within its error of ``min_sites``, distinct sites are counted exactly.
     Returns ``line`` and ``carrier``, the ``copy`` of its smallest ``doc_id``.
     """
     error = 3 * 1.04 / 2 ** (lg_k / 2)
-    low, high = min(min_sites - 1, min_sites * (1 - error)), max(min_sites + 1, min_sites * (1 + error))
+    least = F.col("least")
+    low, high = F.least(least - 1, least * (1 - error)), F.greatest(least + 1, least * (1 + error))
+    lines = lines.withColumn("least", min_sites if isinstance(min_sites, Column) else F.lit(min_sites))
     estimated = materialise(
-        lines.groupBy("line").agg(
+        lines.groupBy("line", "least").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(lg_k))).alias("sites"),
             F.min(F.struct("doc_id", "copy")).alias("first"),
-        ).where(F.col("sites") >= low).select("line", "sites", F.col("first.copy").alias("carrier")),
+        ).where(F.col("sites") >= low).select("line", "least", "sites", F.col("first.copy").alias("carrier")),
         "line-sites",
     )
     near = estimated.where(F.col("sites") <= high)
     exact = (
-        lines.join(near, "line").select("line", "carrier", "site").distinct()
-        .groupBy("line", "carrier").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites)
+        lines.drop("least").join(near, "line").select("line", "least", "carrier", "site").distinct()
+        .groupBy("line", "least", "carrier").agg(F.count("*").alias("sites")).where(F.col("sites") >= least)
     )
     return estimated.where(F.col("sites") > high).select("line", "carrier").unionByName(exact.select("line", "carrier"))
 
@@ -36,10 +45,11 @@ def spread_lines(lines: DataFrame, min_sites: int = 3, lg_k: int = 8) -> DataFra
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3, min_words: int = 4) -> DataFrame:
     """Drop lines that stand on ``min_sites`` or more distinct sites, but for the first text that has them.
 
-    Only lines of ``min_words`` words or more count; shorter ones recur by
-    chance.  Copies of one text count as a single document on the site of its
-    smallest ``doc_id``, so that a text copied to many sites is not taken for
-    boilerplate.  The text with a line's smallest ``doc_id`` keeps it, so no
+    Short lines also recur by chance, so each word that a line has less than
+    ``min_words`` asks for ``min_sites`` more sites.  Short lines without a
+    letter or digit, such as rules and brackets, always stay.  Copies of one
+    text count as a single document on the site of its smallest ``doc_id``, so
+    that a text copied to many sites is not taken for boilerplate.  The text with a line's smallest ``doc_id`` keeps it, so no
     line is lost altogether.
 
     Returns every row and column of ``docs``, with ``text`` cleaned, and
@@ -48,10 +58,12 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
     a site of its own.
     """
     split = F.split("text", "\n")
-    long_enough = F.filter(split, lambda x: F.regexp_like(x, F.lit(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S")))
+    worded = F.filter(split, lambda x: F.regexp_like(x, F.lit(r"[\p{L}\p{N}]")) | (_missing(x, min_words) == 0))
     hashed = docs.select(
         F.xxhash64("text").alias("copy"), "doc_id", F.xxhash64(F.col(site)).alias("site"),
-        F.array_distinct(F.transform(long_enough, _line)).alias("lines"),
+        F.array_distinct(F.transform(worded, lambda x: F.struct(
+            _line(x).alias("line"), (min_sites * (1 + _missing(x, min_words))).alias("needed")
+        ))).alias("lines"),
     ).where(F.size("lines") > 0)
     texts = materialise(
         hashed.groupBy("copy").agg(F.min(F.struct("doc_id", "site")).alias("at"), F.first("lines").alias("lines")).select(
@@ -59,9 +71,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
         ),
         "line-hashes",
     )
-    lines = texts.select("copy", "doc_id", "site", F.explode("lines").alias("line"))
+    lines = texts.select("copy", "doc_id", "site", F.inline("lines"))
     gone = (
-        lines.join(spread_lines(lines, min_sites), "line").where("copy <> carrier")
+        lines.join(spread_lines(lines, F.col("needed")), "line").where("copy <> carrier")
         .groupBy("copy").agg(F.collect_set("line").alias("_gone"))
     )
     # A merge join at every size: the list of lines to drop grows with the corpus.
@@ -78,3 +90,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
 
 def _line(text: Column) -> Column:
     return F.xxhash64(F.trim(text))
+
+
+def _missing(text: Column, min_words: int) -> Column:
+    """Words that a line has less than ``min_words``; most lines are long, which a look at their start tells."""
+    is_long = F.regexp_like(text, F.lit(rf"^\s*(?:\S+\s+){{{min_words - 1}}}\S"))
+    return F.when(is_long, 0).otherwise(F.greatest(F.lit(0), min_words - F.regexp_count(text, F.lit(LINE_WORD))))

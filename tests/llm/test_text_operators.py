@@ -138,6 +138,15 @@ def test_boilerplate_lines(spark):
     assert all(got[i].text == t for i, t, _ in copies) and got[50].text is None and got[51].text == ""
 
 
+def test_short_boilerplate_lines(spark):
+    # Made-up footers: two words need nine sites, a line without spaces counts by its letters.
+    rows = [(i, f"own words of text {i} here\nReserved rights.\n}}\n" + ("版权所有不得转载" if i < 4 else "once more"), f"s{i}") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(docs).collect()}
+    assert all(got[i] == f"own words of text {i} here\n}}" for i in range(1, 4))
+    assert all(got[i] == f"own words of text {i} here\n}}\nonce more" for i in range(5, 9))
+
+
 def test_exact_counts_decide_near_the_threshold(spark):
     rows = [(line, site, site, site) for line in range(1, 9) for site in range(line)]
     got = lines.spread_lines(spark.createDataFrame(rows, "line bigint, site bigint, doc_id bigint, copy bigint"), min_sites=4)

@@ -43,14 +43,18 @@ def spread_lines(lines: DataFrame, min_sites: int | Column = 3, lg_k: int = 8) -
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3, min_words: int = 4) -> DataFrame:
-    """Drop lines that stand on ``min_sites`` or more distinct sites, but for the first text that has them.
+    """Drop lines that stand on ``min_sites`` or more distinct sites, from all texts alike.
 
     Short lines also recur by chance, so each word that a line has less than
     ``min_words`` asks for ``min_sites`` more sites.  Short lines without a
     letter or digit, such as rules and brackets, always stay.  Copies of one
     text count as a single document on the site of its smallest ``doc_id``, so
-    that a text copied to many sites is not taken for boilerplate.  The text with a line's smallest ``doc_id`` keeps it, so no
-    line is lost altogether.
+    that a text copied to many sites is not taken for boilerplate.
+
+    An article that many sites carry with small changes also shares its lines.
+    So a text that would lose over half of its characters keeps the lines of
+    which it has the smallest ``doc_id``, as do its copies, and the article is
+    not lost altogether.
 
     Returns every row and column of ``docs``, with ``text`` cleaned, and
     ``lines_removed``.  A text without such lines is unchanged, a null text
@@ -73,16 +77,19 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
     )
     lines = texts.select("copy", "doc_id", "site", F.inline("lines"))
     gone = (
-        lines.join(spread_lines(lines, F.col("needed")), "line").where("copy <> carrier")
-        .groupBy("copy").agg(F.collect_set("line").alias("_gone"))
+        lines.join(spread_lines(lines, F.col("needed")), "line").groupBy("copy")
+        .agg(F.collect_set("line").alias("_gone"), F.collect_set(F.when(F.expr("copy = carrier"), F.col("line"))).alias("_first"))
     )
     # A merge join at every size: the list of lines to drop grows with the corpus.
     gone = materialise(gone, "boilerplate").withColumnRenamed("copy", "_copy").hint("merge")
     joined = docs.join(gone, F.xxhash64("text") == F.col("_copy"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_gone", _line(x)))
+    kept = F.filter(split, lambda x: ~F.array_contains("_gone", _line(x)))
     marked = joined.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
+    carried = (F.size("_first") > 0) & (2 * F.length(F.array_join("_kept", "\n")) < F.length("text"))
+    others = F.filter(split, lambda x: ~F.array_contains(F.array_except("_gone", "_first"), _line(x)))
+    marked = marked.withColumn("_kept", F.when(carried, others).otherwise(F.col("_kept")))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(F.split("text", "\n")) - F.size("_kept"))
+    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(split) - F.size("_kept"))
     return marked.select(
         *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.cast("int").alias("lines_removed")
     )

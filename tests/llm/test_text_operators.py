@@ -133,8 +133,7 @@ def test_boilerplate_lines(spark):
     copies = [(20 + i, "a text that is copied widely\nand its second line too", f"s{i}") for i in range(4)]
     docs = spark.createDataFrame([*rows, *copies, (50, None, None), (51, "", "s1")], "doc_id bigint, text string, source string")
     got = {r.doc_id: r for r in lines.remove_boilerplate(docs).collect()}
-    assert got[0].text == rows[0][1] and got[0].lines_removed == 0
-    assert all(got[i].text == f"own words of text {i} here\nshort" and got[i].lines_removed == 1 for i in range(1, 8))
+    assert all(got[i].text == f"own words of text {i} here\nshort" and got[i].lines_removed == 1 for i in range(8))
     assert all(got[i].text == t for i, t, _ in copies) and got[50].text is None and got[51].text == ""
 
 
@@ -143,8 +142,18 @@ def test_short_boilerplate_lines(spark):
     rows = [(i, f"own words of text {i} here\nReserved rights.\n}}\n" + ("版权所有不得转载" if i < 4 else "once more"), f"s{i}") for i in range(9)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     got = {r.doc_id: r.text for r in lines.remove_boilerplate(docs).collect()}
-    assert all(got[i] == f"own words of text {i} here\n}}" for i in range(1, 4))
-    assert all(got[i] == f"own words of text {i} here\n}}\nonce more" for i in range(5, 9))
+    assert all(got[i] == f"own words of text {i} here\n}}" for i in range(4))
+    assert all(got[i] == f"own words of text {i} here\n}}\nonce more" for i in range(4, 9))
+
+
+def test_boilerplate_leaves_copies_alike_and_one_of_each_article(spark):
+    notice, article = "all rights reserved by us", "the article that many sites carry\nwith its second long line"
+    rows = [(i, f"the own words of text {max(i, 3)} are longer\n{notice}", f"s{i}") for i in range(7)]
+    rows += [(10 + i, f"{article}\nseen on {i}", f"s{i}") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(docs).collect()}
+    assert all(got[i] == f"the own words of text {max(i, 3)} are longer" for i in range(7))
+    assert got[10] == rows[7][1] and all(got[10 + i] == f"seen on {i}" for i in range(1, 4))
 
 
 def test_exact_counts_decide_near_the_threshold(spark):

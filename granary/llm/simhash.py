@@ -87,6 +87,26 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
     return alone.unionByName(linked)
 
 
+def _grouped(docs: DataFrame, shingle: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with their ``fp``, the ``component`` of each ``fp``, and of each component the row with the smallest id.
+
+    That row is told by ``component_id`` and ``copy``, a hash of its text.
+    """
+    hashed = materialise(
+        docs.select("doc_id", _hashed(shingle, seed)("text").alias("fp"), F.xxhash64("text").alias("copy")), "fingerprints"
+    )
+    by_id = F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    prints = materialise(
+        hashed.groupBy("fp").agg(F.min("doc_id").alias("doc_id"), F.min_by("copy", by_id).alias("copy")), "distinct"
+    )
+    nodes = connected_components(close_fingerprints(prints.select("fp")))
+    grouped = prints.join(nodes, prints.fp == nodes.node, "left").select(
+        "fp", "doc_id", "copy", F.coalesce("component", "fp").alias("component")
+    )
+    least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min_by("copy", by_id).alias("copy"))
+    return hashed, grouped.select("fp", "component"), least
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most two bits.
 
@@ -99,13 +119,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFr
     Copies have equal fingerprints, which are reduced to one before the search,
     so a text repeated very often costs no more than a single one.
     """
-    hashed = materialise(docs.select("doc_id", _hashed(shingle, seed)("text").alias("fp")), "fingerprints")
-    prints = materialise(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
-    nodes = connected_components(close_fingerprints(prints.select("fp")))
-    grouped = prints.join(nodes, prints.fp == nodes.node, "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component")
-    )
-    least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    hashed, grouped, least = _grouped(docs, shingle, seed)
     groups = materialise(grouped.join(least, "component").select("fp", "component_id"), "groups")
     return hashed.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
@@ -115,9 +129,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFr
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame:
     """The documents without their near-duplicates: of each group the smallest ``doc_id`` stays.
 
-    All columns of ``docs`` are kept.  Of rows that repeat the ``doc_id`` that
-    stays, one is kept.
+    All columns of ``docs`` are kept.  Exactly one row of each group stays, also
+    where different texts share a ``doc_id`` or have none.
     """
-    groups = near_duplicates(docs, shingle, seed)
-    stay = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_stays")).distinct()
-    return docs.join(stay, docs.doc_id.eqNullSafe(stay["_stays"]), "left_semi").dropDuplicates(["doc_id"])
+    row = [F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id")]
+    stay = _grouped(docs, shingle, seed)[2].select(F.col("component_id").alias("doc_id"), "copy").select(*row, F.col("copy").alias("_copy"))
+    keyed = docs.select("*", *row, F.xxhash64("text").alias("_copy"))
+    keys = ["_none", "_id", "_copy"]
+    return keyed.join(stay, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

@@ -61,6 +61,15 @@ def test_simhash_groups(docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(WORDS), " ".join(WORDS[::-1]), "entirely other words stand in this one"]
+    rows = [(i, t) for t in texts for i in (None, None, 7)] + [(3, texts[0])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(texts[0], 3), (texts[1], 7), (texts[2], 7)])
+    nameless = spark.createDataFrame([(None, t) for t in texts * 2], "doc_id bigint, text string")
+    assert sorted(r.text for r in simhash.keep_one_of_each(nameless).collect()) == sorted(texts)
+
+
 def test_close_fingerprints_connect_crowded_values(spark):
     rng = np.random.default_rng(3)
     centre = 0x0123456789ABCDEF

@@ -80,7 +80,7 @@ def _compare(cell: pd.DataFrame, threshold: float, needed: int, half: float, see
     x /= np.abs(x).max(axis=1, keepdims=True)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     codes, table = np.array(cell.cells.tolist(), dtype=np.int64), int(cell.table.iloc[0])
-    part, ids = cell.part.to_numpy(), cell.vec_id.to_numpy()
+    part, ids, copies = cell.part.to_numpy(), cell.vec_id.to_numpy(), cell.copies.to_numpy()
     ways = np.random.default_rng([seed, x.shape[1], 1]).standard_normal((x.shape[1], COUNTED))
     seen = (x @ ways).astype(np.float32)
     links, found = np.zeros(len(x), np.int64), []
@@ -96,8 +96,9 @@ def _compare(cell: pd.DataFrame, threshold: float, needed: int, half: float, see
         i, j = i[ok], j[ok]
         found.append((i, j))
         if table:
-            i = i[~(codes[i, :table] == codes[j, :table]).any(axis=1)]
-        links += np.bincount(i, minlength=len(x))
+            new = ~(codes[i, :table] == codes[j, :table]).any(axis=1)
+            i, j = i[new], j[new]
+        links += np.bincount(i, copies[j], len(x)).astype(np.int64)
     least, i, j = ids.copy(), np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
     while len(i):
         before = least.copy()
@@ -123,7 +124,8 @@ def link_vectors(
     Pairs are never written out: a cell yields each vector's number of links,
     counted in the first table where the two meet, and the smallest vector it
     is linked to.  A crowded cell is cut into parts, and each pair of parts is
-    compared by itself, so it's spread over tasks.
+    compared by itself, so it's spread over tasks.  Equal vectors are searched
+    as one that counts for all of them.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns one row per ``vec_id``
     (a repeated one stands for its smallest vector): ``n_links`` and
@@ -131,24 +133,32 @@ def link_vectors(
     hold a null or non-finite number have no links.
     """
     single = vectors.select("vec_id", "embedding").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    single = materialise(single, "vectors")
-    per_table, tables = plan_tables(single.count(), threshold, recall)
+    usable = F.expr("vec_id IS NOT NULL AND embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL)")
+    copy = [F.when(usable, F.xxhash64(F.lit(k), "embedding")).alias(f"copy{k}") for k in (0, 1)]
+    single = materialise(single.select("*", *copy), "vectors")
+    distinct = materialise(
+        single.where("copy0 IS NOT NULL").groupBy("copy0", "copy1", "embedding")
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        "distinct-vectors",
+    )
+    per_table, tables = plan_tables(distinct.count(), threshold, recall)
     reach = math.sqrt(2 - 2 * threshold)
     needed, half = needed_collisions(recall), WIDTH / 2 * reach
     celled = materialise(
-        single.where("NOT exists(embedding, x -> x IS NULL)").withColumn("cells", _cells(per_table, tables, WIDTH * reach, seed)("embedding")).where("cells IS NOT NULL AND vec_id IS NOT NULL"),
+        distinct.withColumn("cells", _cells(per_table, tables, WIDTH * reach, seed)("embedding")).where("cells IS NOT NULL"),
         "cells",
     )
     keys = celled.select("vec_id", F.posexplode("cells").alias("table", "cell"))
-    shared = keys.groupBy("table", "cell").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialise(keys.groupBy("table", "cell").agg(F.count("*").alias("n")).where("n > 1"), "shared-cells")
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     met = (
-        celled.select("*", F.posexplode("cells").alias("table", "cell")).join(shared, ["table", "cell"])
+        celled.select("vec_id", "embedding", "copies", "cells", F.posexplode("cells").alias("table", "cell")).join(shared, ["table", "cell"])
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
         .withColumn("pair", F.least("part", "other") * parts + F.greatest("part", "other"))
     )
-    groups = max(1, -(-celled.count() * tables // group_rows))
+    compared_rows = shared.agg(F.sum(F.col("n") * parts)).first()[0] or 0
+    groups = max(1, -(-compared_rows // group_rows))
     met = met.withColumn("task", F.pmod(F.xxhash64("table", "cell", "pair"), F.lit(groups)))
 
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
@@ -160,13 +170,21 @@ def link_vectors(
             out.append(pd.DataFrame({"vec_id": cell.vec_id[some], "n": links[some], "least": least[some]}))
         return pd.concat(out)
 
-    columns = ["task", "table", "cell", "pair", "part", "vec_id", "embedding", "cells"]
+    columns = ["task", "table", "cell", "pair", "part", "vec_id", "embedding", "copies", "cells"]
     found = materialise(
         met.select(columns).groupBy("task").applyInPandas(compared, "vec_id bigint, n bigint, least bigint"), "links"
     )
     nodes = connected_components(found.select(F.col("vec_id").alias("a"), F.col("least").alias("b")))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    return (
-        single.select("vec_id").join(counts, "vec_id", "left").join(nodes.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    linked = materialise(
+        celled.select("copy0", "copy1", "vec_id", "copies").join(counts, "vec_id", "left")
+        .join(nodes.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .select(
+            "copy0", "copy1", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "vec_id").alias("component_id"),
+        ),
+        "linked",
+    )
+    return single.select("vec_id", "copy0", "copy1").join(linked, ["copy0", "copy1"], "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

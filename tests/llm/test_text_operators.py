@@ -11,9 +11,10 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from granary.llm import hosts, language, lines, mixing, packing, pages, simhash, tokens, toxicity
+from granary.llm import embeddings, hosts, language, lines, mixing, packing, pages, simhash, tokens, toxicity
 from granary.llm.components import connected_components
 from granary.llm.embeddings import link_vectors
+from granary.llm.text import materialise
 from granary.llm.vocabulary import FieldCounts, load_encoding
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, fp string, component string"
@@ -185,6 +186,15 @@ def test_vector_links(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
 
 
+def test_equal_vectors_are_searched_once(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(embeddings, "materialise", lambda df, name: written.setdefault(name, materialise(df, name)))
+    rows = [(i, [1.0, 0.0, 0.0] if i < 5000 else [0.99, 0.1, 0.0] if i < 5002 else [0.0, 0.0, 1.0]) for i in range(5003)]
+    got = link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    assert written["cells"].count() == 3
+    assert all((r.n_links, r.component_id) == ((5001, 0) if r.vec_id < 5002 else (0, 5002)) for r in got) and len(got) == 5003
+
+
 def test_packing_round_trip(docs):
     pieces = packing.cut_into_pieces(docs.select("doc_id", "text"), tokenizer_path(), capacity=256)
     placed = packing.pack(pieces, capacity=256, shard=50).collect()

@@ -34,6 +34,7 @@ BESIDE = re.compile(
     re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+HEADING = re.compile("h[1-6]")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Elements that an opening tag of the same kind closes.
 CLOSES = {
@@ -43,26 +44,68 @@ CLOSES = {
 
 
 class Node:
-    """A block element: where it hangs, its points, and how much of its text is links."""
+    """A block element: where it hangs, its points, and how much of its text is links.
+
+    ``doubt`` marks an element that seems to be beside the main text, but may
+    wrap it; ``prose`` counts its text outside links and headings.
+    """
+
+    __slots__ = ("tag", "parent", "beside", "doubt", "holds", "prose", "points", "size", "linked")
+
+    def __init__(self, tag: str, parent: Node | None, beside: bool, doubt: bool) -> None:
+        self.tag, self.parent, self.beside, self.doubt = tag, parent, beside, doubt
+        self.holds, self.prose, self.points, self.size, self.linked = False, 0, 0.0, 0, 0
 
-    __slots__ = ("tag", "parent", "beside", "points", "size", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, beside: bool) -> None:
-        self.tag, self.parent, self.beside = tag, parent, beside
-        self.points, self.size, self.linked = 0.0, 0, 0
+def _article(node: Node | None) -> Node | None:
+    """The closest article or main element that ``node`` is or lies in."""
+    while node and node.tag not in ("article", "main"):
+        node = node.parent
+    return node
 
 
 def _is_beside(tag: str, more: str, node: Node) -> bool:
-    if node.beside or tag in ASIDES:
+    """Whether an element is beside the main text whatever it holds."""
+    if node.beside or tag in ASIDES and tag != "form":
         return True
     if tag == "header":
-        above: Node | None = node
-        while above and above.tag not in ("article", "main"):
-            above = above.parent
-        return above is None
-    if tag in ("html", "body", "article", "main") or not more:
+        return _article(node) is None
+    return tag not in ("html", "body", "article", "main") and bool(more and HIDDEN.search(more))
+
+
+def _seems_beside(tag: str, more: str) -> bool:
+    """Whether an element's kind or name tells that it is beside the main text."""
+    if tag in ("html", "body", "article", "main"):
         return False
-    return bool(HIDDEN.search(more)) or any(BESIDE.search("".join(m)) for m in NAMED.findall(more))
+    return tag == "form" or bool(more) and any(BESIDE.search("".join(m)) for m in NAMED.findall(more))
+
+
+def _settle(blocks: list[tuple[Node, str, int]], nodes: list[Node]) -> list[tuple[Node, str, int]]:
+    """The blocks that are not beside the main text.
+
+    An element that only seems to be beside it is judged by its parts if it
+    wraps an article or main element with text, or, within one or on a page
+    without any, holds most of the prose.
+    """
+    if not any(n.doubt for n in nodes):
+        return blocks
+    total, page = 0, nodes[0].parent
+    for node, text, linked in blocks:
+        prose = 0 if HEADING.fullmatch(node.tag) else len(text) - linked
+        total += prose
+        inner, above = _article(node) is not None, node
+        while above:
+            above.prose += prose
+            above.holds |= inner
+            above = above.parent
+    for node in nodes:  # parents come first
+        article = _article(node)
+        if article is None and page.holds:
+            wraps = node.holds
+        else:
+            wraps = 2 * node.prose > (article.prose if article else total)
+        node.beside |= node.parent.beside or node.doubt and not wraps
+    return [b for b in blocks if not b[0].beside]
 
 
 def read_blocks(html: str) -> list[tuple[Node, str, int]]:
@@ -72,7 +115,8 @@ def read_blocks(html: str) -> list[tuple[Node, str, int]]:
     tag closes everything opened since its start.  Elements beside the main text
     keep their own node, so that their text can be told apart.
     """
-    node = Node("", None, False)
+    node = Node("", None, False, False)
+    nodes: list[Node] = []
     blocks: list[tuple[Node, str, int]] = []
     parts: list[str] = []
     linked = links = 0
@@ -121,13 +165,14 @@ def read_blocks(html: str) -> list[tuple[Node, str, int]]:
             elif tag not in EMPTY:
                 while node.parent and (node.tag == "p" or node.tag in CLOSES.get(tag, ())):
                     node = node.parent
-                node = Node(tag, node, _is_beside(tag, more, node))
-        elif not ends and tag not in EMPTY and more and _is_beside(tag, more, node):
+                node = Node(tag, node, _is_beside(tag, more, node), _seems_beside(tag, more))
+                nodes.append(node)
+        elif not ends and tag not in EMPTY and more and (_is_beside(tag, more, node) or _seems_beside(tag, more)):
             inline_beside.append(tag)
     if not inline_beside:
         parts.append(unescape(html[at:]))
     close_block()
-    return blocks
+    return _settle(blocks, nodes)
 
 
 def main_text(html: str | None) -> str:
@@ -142,7 +187,7 @@ def main_text(html: str | None) -> str:
     blocks = read_blocks(html or "")
     nodes: dict[int, Node] = {}
     for node, text, linked in blocks:
-        heading = re.fullmatch(r"h[1-6]", node.tag)
+        heading = HEADING.fullmatch(node.tag)
         points = 0 if heading else (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
         above, share = node if node.tag not in ("p", "pre", "td", "li", "blockquote") else node.parent, 1
         count: Node | None = node

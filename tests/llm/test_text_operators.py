@@ -281,6 +281,19 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</scr
 <div id='comments'><p>I, for one, disagree, strongly, with all of it.</p></div><aside>Ad</aside><footer>End</footer>"""
 
 
+def test_wrappers_named_like_sidebars_keep_the_article():
+    text = "<p>A first paragraph, with a comma.</p><p>And a second one.</p>"
+    want = "A first paragraph, with a comma.\n\nAnd a second one."
+    side = "<div class=sidebar><p>Other news</p></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{text}</article>{side}</div>",
+        f"<form id=page><div>{text}</div>{side}</form>",
+        f"<main><div class='share widget'>{text}</div>{side}</main>",
+        f"<article>{text}</article><form><p>Your name</p></form>{side}",
+    ):
+        assert pages.main_text(page) == want
+
+
 def test_page_text(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, "plain words"), (5, "<p>open <b>tags"), (6, "a < b")]
     got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id int, html string")).collect()}

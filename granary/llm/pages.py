@@ -64,6 +64,12 @@ def _article(node: Node | None) -> Node | None:
     return node
 
 
+def _within(node: Node | None, outer: Node) -> bool:
+    while node and node is not outer:
+        node = node.parent
+    return node is outer
+
+
 def _is_beside(tag: str, more: str, node: Node) -> bool:
     """Whether an element is beside the main text whatever it holds."""
     if node.beside or tag in ASIDES and tag != "form":
@@ -183,6 +189,8 @@ def main_text(html: str | None) -> str:
     gets them all, the one above half, and further ones a third, a fourth and so
     on.  A container's points are again discounted by its links.  Siblings stay
     that have a fifth of the best one's points or are paragraphs of their own.
+    Where the best container is or lies in an article or main element, all
+    blocks of that element stay, headings and short sections included.
     """
     blocks = read_blocks(html or "")
     nodes: dict[int, Node] = {}
@@ -204,8 +212,11 @@ def main_text(html: str | None) -> str:
     value = {k: n.points * (1 - n.linked / max(1, n.size)) for k, n in nodes.items()}
     best = nodes[max(value, key=value.__getitem__)]
     least = value[id(best)] / 5
+    article = _article(best)
 
     def belongs(node: Node) -> bool:
+        if article:
+            return _within(node, article)
         here: Node | None = node
         while here:
             if here is best:

@@ -294,6 +294,12 @@ def test_wrappers_named_like_sidebars_keep_the_article():
         assert pages.main_text(page) == want
 
 
+def test_an_article_keeps_its_title_and_short_sections():
+    long = "A long section, with many commas, and words, and more of them, until the end. " * 5
+    page = f"<div><p>Elsewhere, apart.</p></div><article><h1>Title</h1><div><p>{long}</p><p>{long}</p></div><h2>Notes</h2><div>Short.</div></article>"
+    assert pages.main_text(page).split("\n\n") == ["Title", long.strip(), long.strip(), "Notes", "Short."]
+
+
 def test_page_text(spark):
     rows = [(1, PAGE), (2, None), (3, ""), (4, "plain words"), (5, "<p>open <b>tags"), (6, "a < b")]
     got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id int, html string")).collect()}

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.llm import embeddings, hosts, language, lines, mixing, packing, pages, simhash, tokens, toxicity
+from granary.llm import cutting_stock, embeddings, hosts, language, lines, mixing, packing, pages, simhash, tokens, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +93,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_text(_table(spark, root, "pages").select("page_id", "url", "html")).withColumn(
         "n_chars", F.length("text").cast("bigint")
     )
+
+
+def documents_packed_by_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens by planned patterns of lengths."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return cutting_stock.pack_by_patterns(cutting_stock.cut_documents(docs, _vocabulary("byte_bpe_50k.json")))

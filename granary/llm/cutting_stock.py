@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from granary.functions.columns import rank_within
-from granary.llm.packing import PIECES, pieces_of
+from granary.llm.packing import pieces_of
 from granary.llm.text import materialise
 from granary.llm.vocabulary import FieldIds, remembered
 
@@ -33,18 +33,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: in
     piece is shorter than that.
     """
 
-    @pandas_udf(PIECES)
+    told = ("start", "length", "ids_crc32", "doc_tokens")
+
+    @pandas_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in told)}>>")
     def cut(texts: pd.Series) -> pd.Series:
         fields = remembered(FieldIds, tokenizer)
-        names = ("piece", "start", "length", "ids_crc32")
-        return pd.Series([[dict(zip(names, p)) for p in pieces_of(t, fields, end_id, capacity)] for t in texts])
-
-    told = ("start", "length", "ids_crc32")
-    others = [c for c in docs.columns if c not in ("text", "doc_tokens", *told)]
-    cuts = docs.select(F.struct(*others).alias("doc"), cut("text").alias("pieces"))
-    last = F.element_at("pieces", -1)
-    each = cuts.select("doc", (last["start"] + last["length"]).alias("doc_tokens"), F.explode("pieces").alias("piece"))
-    return each.select("doc.*", *[F.col("piece")[c].alias(c) for c in told], "doc_tokens")
+        cuts = (pieces_of(text, fields, end_id, capacity) for text in texts)
+        return pd.Series([[dict(zip(told, (*piece[1:], sum(pieces[-1][1:3])))) for piece in pieces] for pieces in cuts])
+
+    others = [c for c in docs.columns if c not in ("text", *told)]
+    return docs.select(F.struct(*others).alias("doc"), F.explode(cut("text")).alias("piece")).select("doc.*", "piece.*")
 
 
 class Program:

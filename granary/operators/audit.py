@@ -191,3 +191,27 @@ def recent_window(settlements: DataFrame, as_of: str, days: int = 30) -> DataFra
     """Settlement rows paid in the ``days`` up to ``as_of``, every version, whatever their stamp."""
     d = lit_date(as_of)
     return settlements.filter((F.col("paid_date") > F.date_sub(d, days)) & (F.col("paid_date") <= d))
+
+
+def stored_items(installments: DataFrame, settlements: DataFrame, quotes: DataFrame, as_of: str) -> DataFrame:
+    """Every installment's balance at ``as_of`` as it is stored, with ``open`` for open items."""
+    balances = fin.installment_balances(installments, settlements, quotes, as_of)
+    return balances.select(*fin.OPEN_ITEM_COLUMNS, fin.is_open().alias("open"), "changed_at")
+
+
+def newer_settlements(replica, batch: DataFrame) -> DataFrame:
+    """Rows of a batch that the replica lacks or holds in an older version.
+
+    ``before`` names the installment that the older version belonged to.
+    """
+    latest = fin.latest_settlements(batch)
+    old = replica.current(replica.parts_of(batch)).select(
+        "settlement_id", F.col("changed_at").alias("loaded"), F.col("installment_id").alias("before")
+    )
+    newer = latest.join(old, "settlement_id", "left").where("loaded IS NULL OR changed_at > loaded")
+    return newer.drop("loaded")
+
+
+def installments_of(changed: DataFrame) -> DataFrame:
+    """The installments whose settlements changed, those that lost one included."""
+    return changed.select(F.explode(F.array("installment_id", "before")).alias("installment_id")).where("installment_id IS NOT NULL")

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from granary.functions import collapse_spaces, latest_per_key, lit_date
 from granary.functions.columns import join_keys_null_safe
@@ -92,19 +93,24 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: Sequence[str], stamp
     return untouched.unionByName(merged)
 
 
-def load_window(source: DataFrame, target, upper, overlap: _dt.timedelta = DEFAULT_OVERLAP) -> int:
-    """Load one change window from ``source`` into a ``KeyedTarget``; returns the stored row count.
+def merge_into(target, batch: DataFrame, cursor=None) -> None:
+    """Upsert a batch into a ``KeyedTarget``; only the parts that its keys fall into are read and rewritten.
+
+    Rows without a key or stamp are rejected.  The stored cursor moves only if one is given.
+    """
+    rows = valid_changes(batch, target.key, target.stamp)
+    parts = target.parts_of(rows)
+    target.replace(upsert(target.current(parts), rows, [target.key], target.stamp), parts, cursor)
+
+
+def load_window(source: DataFrame, target, upper, overlap: _dt.timedelta = DEFAULT_OVERLAP) -> None:
+    """Load one change window from ``source`` into a ``KeyedTarget``.
 
     The window is ``(cursor - overlap, upper]``, or every row up to ``upper``
-    when the target has no cursor yet.  Rows without a key or stamp are
-    rejected.  The merged table is written as the next version, and the cursor
-    moves to ``upper`` only after that write has succeeded.
+    when the target has no cursor yet.  The cursor moves to ``upper`` only
+    after the changes have been written.
     """
-    state = target.latest_state()
-    version, cursor = (0, None) if state is None else state
-    batch = extract_changes(valid_changes(source, target.key, target.stamp), (target.stamp,), cursor, upper, overlap)
-    merged = upsert(target.read(version) if version else None, batch, [target.key], target.stamp)
-    return target.commit(merged, version + 1, upper)
+    merge_into(target, extract_changes(source, (target.stamp,), target.cursor(), upper, overlap), upper)
 
 
 def replicate(source: DataFrame, target, uppers: Sequence, overlap: _dt.timedelta = DEFAULT_OVERLAP) -> DataFrame:
@@ -128,6 +134,25 @@ def lines_of_changed(headers: DataFrame, lines: DataFrame, cursor=None, upper=No
     )
 
 
+def month_digests(df: DataFrame, columns: Sequence[str], date_col: str) -> DataFrame:
+    """``month, rows, digest``: how many rows each month has and the sum of their hashes, one row per month."""
+    digest = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    return df.groupBy(F.trunc(date_col, "month").alias("month")).agg(F.count("*").alias("rows"), digest.alias("digest"))
+
+
+def differing_months(digests: DataFrame, others: DataFrame) -> list[_dt.date]:
+    """Months whose digests differ, or that only one side has."""
+    other = others.select("month", F.struct("rows", "digest").alias("other"))
+    both = digests.select("month", F.struct("rows", "digest").alias("own")).join(other, "month", "full")
+    return sorted(month for (month,) in both.where(~F.col("own").eqNullSafe(F.col("other"))).select("month").collect() if month)
+
+
+def in_months(months: Sequence[_dt.date], date_col: str) -> Column:
+    """Whether a date lies in one of the months; plain ranges, which reach the Parquet scan."""
+    ranges = [F.col(date_col).between(lit_date(m), F.last_day(lit_date(m))) for m in months]
+    return reduce(Column.__or__, ranges, F.lit(False))
+
+
 def reconcile_deletes(target: DataFrame, source_keys: DataFrame, key: Sequence[str], date_col: str, since: str) -> DataFrame:
     """Drop target rows missing from the source, but only those dated on or after ``since``.
 
@@ -246,9 +271,9 @@ def backfill(
 ) -> tuple[DataFrame, DataFrame]:
     """Reload every ``(by, month)`` window of ``source`` that is not in ``done``.
 
-    The rows of the pending windows are upserted into the ``KeyedTarget`` as
-    one new version that keeps the stored cursor as it was: a backfill fills
-    history and must not move the incremental load.  A null ``by`` value is a
+    The rows of the pending windows are upserted into the ``KeyedTarget``,
+    whose stored cursor stays as it was: a backfill fills history and must not
+    move the incremental load.  A null ``by`` value is a
     window of its own.  Returns ``(loaded, windows)``: rows loaded per window,
     and the windows now done, for the caller to store.
     """
@@ -258,57 +283,75 @@ def backfill(
         source.withColumn("month", F.trunc(date_col, "month")), todo, [by, "month"], "left_semi"
     )
     rows = latest_versions(rows, [target.key], target.stamp)
-    state = target.latest_state()
-    version, cursor = (0, None) if state is None else state
-    merged = upsert(target.read(version) if version else None, rows.drop("month"), [target.key], target.stamp)
-    target.commit(merged, version + 1, cursor)
+    merge_into(target, rows.drop("month"))
     loaded = rows.groupBy(by, "month").agg(F.count(F.lit(1)).alias("rows"))
     return loaded, todo
 
 
 # ------------------------------------------------------------------- landing
 
+def _cleaned(value: Column, kind: DataType) -> Column:
+    """A source value without NUL characters and with bytes as lower-case hex, inside lists and records too."""
+    if isinstance(kind, StringType):
+        return F.replace(value, F.lit("\u0000"), F.lit(""))
+    if isinstance(kind, BinaryType):
+        return F.lower(F.hex(value))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _cleaned(item, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [_cleaned(value[field.name], field.dataType).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def clean_source(df: DataFrame) -> DataFrame:
-    """Strip NUL characters from text columns and write binary columns as lower-case hex."""
-    cols = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, StringType):
-            c = F.regexp_replace(c, "\u0000", "")
-        elif isinstance(f.dataType, BinaryType):
-            c = F.lower(F.hex(c))
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
+    """Strip NUL characters from all text and write binary values as lower-case hex."""
+    return df.select(*[_cleaned(F.col(f"`{field.name}`"), field.dataType).alias(field.name) for field in df.schema])
+
+
+def joined_id(*keys: str) -> Column:
+    """The ERP's id of a row, its keys joined by ``_``; null if one of them is missing."""
+    return F.concat(*[part for key in keys for part in (F.lit("_"), F.col(key).cast("string"))][1:])
 
 
 def land_raw(df: DataFrame, keys: Sequence[str], promoted: Sequence[str], source: str) -> DataFrame:
-    """Land source rows: a ``_``-joined id, the promoted typed columns, the whole row as JSON and lineage.
+    """Land source rows: the joined id, the promoted typed columns, the whole row as JSON and lineage.
 
-    ``id`` joins the key columns with ``_``; ``payload`` keeps every source
-    column as JSON text so that fields not promoted today can be read later
-    with ``from_json``; ``synced_at`` and ``source`` record where and when the
-    row came from.
+    ``payload`` keeps every source column as JSON text so that fields not
+    promoted today can be read later with ``from_json``; ``source`` and
+    ``loaded_at`` record where and when the row came from.  A row that lacks
+    part of its key gets no ``id``.
     """
     clean = clean_source(df)
     return clean.select(
-        F.concat_ws("_", *[F.col(k).cast("string") for k in keys]).alias("id"),
+        joined_id(*keys).alias("id"),
         *[F.col(c) for c in promoted],
         F.to_json(F.struct(*[F.col(f"`{c}`") for c in clean.columns])).alias("payload"),
-        F.current_timestamp().alias("synced_at"),
         F.lit(source).alias("source"),
+        F.current_timestamp().alias("loaded_at"),
     )
 
 
-def replace_snapshot(df: DataFrame, path: str, as_of: str, column: str = "as_of") -> None:
-    """Write ``df`` as the ``as_of`` partition of a dated snapshot, replacing only that partition.
+def replace_children(target, parents: DataFrame, children: DataFrame, parent: str) -> None:
+    """Let ``children`` be all rows that a ``KeyedTarget`` holds of ``parents``; other parents keep theirs.
 
-    Dynamic partition overwrite leaves every other date's partition as it was,
-    so a rerun for one date is idempotent and never touches the others.
+    Both frames name the parent in column ``parent``, which decides the
+    target's parts.
     """
-    (
-        df.withColumn(column, lit_date(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    parts = target.parts_of(parents)
+    others = target.current(parts).join(parents.select(parent), parent, "left_anti")
+    target.replace(others.unionByName(children), parts)
+
+
+def replace_snapshots(df: DataFrame, path: str, column: str = "as_of") -> None:
+    """Write dated snapshots, one partition for each date in ``column``; other dates keep theirs.
+
+    Dynamic partition overwrite makes a rerun for some dates idempotent.
+    """
+    rows = df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows.partitionBy(column).parquet(path)
+
+
+def replace_snapshot(df: DataFrame, path: str, as_of: str, column: str = "as_of") -> None:
+    """Write ``df`` as the snapshot of one date, replacing only that date's."""
+    replace_snapshots(df.withColumn(column, lit_date(as_of)), path, column)

@@ -21,12 +21,13 @@ its installments' money.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import lit_date, money, period_start, ratio
 from granary.functions.columns import attach_one_row
 from granary.operators.sales import rule_signs
+from granary.session import stored
 
 TAXES = ("ipi", "icms", "iss", "csrf")
 CANCELLED = "C"
@@ -123,47 +124,97 @@ def open_purchase_summary(open_lines: DataFrame, partners: DataFrame) -> DataFra
     )
 
 
-def purchase_trace(
-    orders: DataFrame,
-    lines: DataFrame,
-    schedule: DataFrame,
-    inbound: DataFrame,
-    links: DataFrame,
-    installments: DataFrame,
-) -> DataFrame:
-    """Each purchase order with its lines, payment schedule, inbound invoices and payable titles.
+def purchase_trace(orders: DataFrame) -> DataFrame:
+    """Each purchase order with its lines, its suppliers' invoices and how far these use up its planned payments.
 
-    Every child list is collected per order on its own (bounded by one order's
-    children) and the lists are then joined to the order, one row per order.
+    What was invoiced is set against the planned payments in order of their
+    due dates: each gets its ``invoiced`` part, up to its amount.
+    ``beyond_schedule`` is invoiced value that no planned payment covers, so
+    both add up to ``invoiced_value``.  Payments are the planned ones: no link
+    leads from an order to its payable titles.  All of it happens inside the
+    order's own lists, so nothing is shuffled.
     """
-    ln = lines.groupBy("purchase_order_id").agg(
-        F.array_sort(F.collect_list(F.struct("product_id", "ordered", "received", "unit_price"))).alias("lines")
-    )
-    sc = schedule.groupBy("purchase_order_id").agg(
-        F.array_sort(F.collect_list(F.struct("due_date", "schedule_id", "amount"))).alias("schedule")
-    )
-    inv_ids = links.filter(F.col("purchase_order_id").isNotNull()).select("purchase_order_id", "inbound_id", "title_id").distinct()
-    inv = (
-        inv_ids.select("purchase_order_id", "inbound_id").distinct()
-        .join(inbound.select("inbound_id", "issue_date", "receipt_date", "goods"), "inbound_id", "left")
-        .groupBy("purchase_order_id")
-        .agg(F.array_sort(F.collect_list(F.struct("inbound_id", "issue_date", "receipt_date", "goods"))).alias("inbound_invoices"))
-    )
-    titles = (
-        inv_ids.select("purchase_order_id", "title_id").distinct()
-        .join(
-            installments.filter(F.col("side") == "AP").groupBy("title_id").agg(
-                F.sum("amount").alias("amount"), F.min("due_date").alias("first_due"), F.count(F.lit(1)).alias("installments")
-            ),
-            "title_id",
-            "left",
+
+    def value(item: Column) -> Column:
+        return F.coalesce(item["quantity"] * item["net_price"], F.lit(0)).cast("decimal(38,8)")
+
+    zero = F.lit(0).cast("decimal(38,8)")
+    invoiced = F.aggregate("invoiced", zero, lambda total, item: (total + value(item)).cast("decimal(38,8)"))
+    planned = F.array_sort(F.transform("schedule", lambda p: F.struct(
+        p["due_date"].isNull().alias("undated"), p["due_date"].alias("due_date"), p["schedule_id"].alias("schedule_id"),
+        F.coalesce(p["amount"], F.lit(0)).cast("decimal(38,2)").alias("amount"),
+    )))
+
+    def earlier(at: Column) -> Column:
+        paid = F.aggregate(F.slice("planned", F.lit(1), at), F.lit(0).cast("decimal(38,2)"), lambda s, p: (s + p["amount"]).cast("decimal(38,2)"))
+        return F.greatest(F.col("invoiced_value") - paid, F.lit(0))
+
+    payments = F.transform("planned", lambda p, at: F.struct(
+        p["schedule_id"].alias("schedule_id"), p["due_date"].alias("due_date"), p["amount"].alias("amount"),
+        F.least(p["amount"], earlier(at)).cast("decimal(38,2)").alias("invoiced"),
+    ))
+    used = F.aggregate("payments", F.lit(0).cast("decimal(38,2)"), lambda s, p: (s + p["invoiced"]).cast("decimal(38,2)"))
+    return (
+        orders.withColumn("invoiced_value", money(invoiced)).withColumn("planned", planned).withColumn("payments", payments)
+        .select(
+            "purchase_order_id", "branch_id", "number", "supplier_id", "order_date", "status", "total", "lines",
+            F.col("invoiced").alias("supplier_invoices"), "payments", "invoiced_value",
+            (F.col("invoiced_value") - used).cast("decimal(38,2)").alias("beyond_schedule"),
         )
-        .groupBy("purchase_order_id")
-        .agg(F.array_sort(F.collect_list(F.struct("title_id", "amount", "first_due", "installments"))).alias("titles"))
     )
-    return (
-        orders.join(ln, "purchase_order_id", "left").join(sc, "purchase_order_id", "left")
-        .join(inv, "purchase_order_id", "left").join(titles, "purchase_order_id", "left")
+
+
+def misfiled_invoice_lines(orders: DataFrame) -> DataFrame:
+    """Suppliers' invoice lines filed under an order without their product, and the order they belong to.
+
+    A line belongs where an order received more of its product than it was
+    invoiced, by just the line's quantity.  Of all fitting pairs the smallest
+    difference in price comes first, and no line or place is used twice.
+
+    Both tests stay inside an order's own lists.  Pairs are joined by product
+    and quantity; in each round every pair that is the first choice of both
+    its line and its place is taken, which gives the same pairs as taking
+    them one by one.
+    """
+
+    def counts(item: Column) -> Column:
+        return item["inbound_id"].isNotNull() & item["line_no"].isNotNull() & item["product_id"].isNotNull() & item["quantity"].isNotNull()
+
+    def total(items: Column, product: Column, name: str) -> Column:
+        own = F.filter(items, lambda item: item["product_id"] == product)
+        return F.aggregate(own, F.lit(0).cast("decimal(38,4)"), lambda s, item: (s + F.coalesce(item[name], F.lit(0))).cast("decimal(38,4)"))
+
+    told = orders.select("purchase_order_id", "lines", F.filter("invoiced", counts).alias("items"))
+    ordered = F.transform("lines", lambda line: line["product_id"])
+    items = told.select(F.col("purchase_order_id").alias("filed_under"), ordered.alias("ordered"), F.posexplode("items").alias("at", "item"))
+    misfiled = stored(items.where(~F.exists("ordered", lambda p: p.eqNullSafe(F.col("item.product_id")))).select(
+        "filed_under", "at", "item.inbound_id", "item.line_no", "item.product_id", "item.quantity", "item.net_price"
+    ), "misfiled")
+
+    products = told.select("*", F.explode(F.array_distinct(ordered)).alias("product_id"))
+    prices = F.transform(F.filter("lines", lambda line: line["product_id"] == F.col("product_id")), lambda line: line["unit_price"])
+    places = products.select(
+        "purchase_order_id", "product_id", F.coalesce(F.array_max(prices), F.lit(0)).alias("price"),
+        (total(F.col("lines"), F.col("product_id"), "received") - total(F.col("items"), F.col("product_id"), "quantity")).alias("quantity"),
+    ).where("quantity > 0")
+
+    gap = F.abs(F.coalesce("net_price", F.lit(0)) - F.col("price")).cast("decimal(38,4)")
+    choice = F.struct(gap.alias("price_gap"), "inbound_id", "line_no", "filed_under", "purchase_order_id", "at")
+    fitting = misfiled.join(places, ["product_id", "quantity"]).select("product_id", choice.alias("choice"))
+    pairs = stored(fitting.select("product_id", "choice", "choice.*"), "pairs")
+    line, place = ["filed_under", "at"], ["purchase_order_id", "product_id"]
+    taken = pairs.limit(0)
+    while True:
+        firsts = [F.min("choice").over(Window.partitionBy(*side)) for side in (line, place)]
+        mutual = pairs.withColumns({"by_line": firsts[0], "by_place": firsts[1]}).where("choice = by_line AND choice = by_place")
+        found = stored(mutual.select(pairs.columns), "taken")
+        if found.isEmpty():
+            break
+        taken = taken.unionByName(found)
+        pairs = stored(pairs.join(found.select(line), line, "left_anti").join(found.select(place), place, "left_anti"), "pairs")
+    belongs = taken.select(*line, F.col("purchase_order_id").alias("belongs_to"), "price_gap")
+    return misfiled.join(belongs, line, "left").select(
+        "inbound_id", "line_no", "product_id", "quantity", "filed_under", "belongs_to", "price_gap"
     )
 
 

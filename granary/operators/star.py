@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import blank_to_null, lit_date
-from granary.operators.ingest import extract_changes, lines_of_changed, product_conform, upsert
+from granary.operators.ingest import extract_changes, lines_of_changed, merge_into, product_conform
 from granary.operators.sales import SALES_RULES, rule_signs
 
 NO_STATUS = "no status"
@@ -107,10 +107,8 @@ def stock_fact_changes(stock_history: DataFrame, since=None, upper=None) -> Data
 
 def merge_fact(target, changes: DataFrame) -> int:
     """Upsert fact changes into a ``KeyedTarget`` keyed by ``fact_id``; returns the stored row count."""
-    state = target.latest_state()
-    version = 0 if state is None else state[0]
-    stored = target.read(version) if version else None
-    return target.commit(upsert(stored, changes, ["fact_id"], "changed_at"), version + 1, None)
+    merge_into(target, changes)
+    return target.current().count()
 
 
 def product_dimension(products: DataFrame) -> DataFrame:

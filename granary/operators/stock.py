@@ -8,7 +8,7 @@ no single branch or product becomes one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import latest_per_key, lit_date
@@ -39,6 +39,28 @@ def stock_by_group(positions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def stock_age(history: DataFrame, purchase_orders: DataFrame, as_of: str = "2026-06-20") -> DataFrame:
+    """Stock on hand by the day it was ordered, taking it to come from the latest orders received.
+
+    No table dates the deliveries, so an order's date stands for them, and
+    lots have no expiry date, so age stands for it.  Going back from the
+    newest day, each gives what it delivered until the stock is explained;
+    what no order explains is one more row without a day, so the rows of a
+    product add up to its stock.  Products without stock have no rows.
+    """
+    keys, day = ["branch_id", "product_id"], lit_date(as_of)
+    on_hand = stock_position(history, as_of).groupBy(keys).agg(F.sum("quantity").alias("on_hand")).where("on_hand > 0")
+    received = purchase_orders.where(F.col("order_date") <= day).select("branch_id", F.col("order_date").alias("day"), F.inline("lines"))
+    by_day = received.where("received > 0").groupBy(*keys, "day").agg(F.sum("received").alias("delivered"))
+    unexplained = on_hand.select(*keys, F.lit(None).cast("date").alias("day"), F.col("on_hand").alias("delivered"))
+
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("day").desc_nulls_last())
+    newer = F.coalesce(F.sum("delivered").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    layers = by_day.unionByName(unexplained).withColumn("newer", newer).join(on_hand, keys)
+    gives = F.least(F.col("delivered"), F.col("on_hand") - F.col("newer")).cast("decimal(38,4)")
+    return layers.select(*keys, "day", gives.alias("quantity"), F.datediff(day, "day").alias("age")).where("quantity > 0")
+
+
 # ------------------------------------------------------------------------ lots
 #
 # Lot inputs: ``lots`` (``product_id, lot, status, expiry_date, made_date``)

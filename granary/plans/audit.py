@@ -7,12 +7,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from granary.functions.columns import stamp_text
 from granary.operators import audit as aud
+from granary.operators import balance_history as history
 from granary.plans.finance import BALANCES_CTE
 from granary.operators import finance as fin
 from granary.operators.export import export_csv
-from granary.operators.ingest import replicate, upsert
-from granary.session import work_folder
+from granary.operators.ingest import extract_changes, load_window, merge_into, replace_snapshots
+from granary.session import stored, work_folder
 from granary.sources import SCHEMAS, KeyedTarget, Tables
 
 AS_OF = fin.DEFAULT_AS_OF
@@ -76,32 +78,59 @@ def recent_settlement_refresh(
     days: int = 30,
     target_dir: str | None = None,
 ) -> DataFrame:
-    """Reread settlements paid in the last ``days`` into the replica, then recompute open balances.
+    """Reread settlements paid in the last ``days`` into the replica, then bring the stored balances up to date.
 
     The replica is first loaded up to the end of ``as_of`` by the change
-    windows; the refresh then rereads every version of the settlements paid in
-    the ``days`` before ``as_of``, whatever their stamp, so rows keyed in late
-    or backdated are caught.  The merge keeps the cursor where it was.
-    Returns the open items at ``as_of`` from the refreshed replica, with
-    ``refreshed`` marking installments whose settlements the reread changed.
+    windows, and the balances at ``as_of`` are stored.  The refresh then
+    rereads the settlements paid in the ``days`` before ``as_of``, whatever
+    their stamp, so rows keyed in late or backdated are caught.  Only
+    installments whose settlements changed, or that changed themselves since
+    the last run over the same ``target_dir``, get a new balance.  Returns the
+    open items at ``as_of``, with ``refreshed`` marking installments whose
+    settlements the reread changed.
     """
     t = Tables(spark, root)
-    target = KeyedTarget(spark, target_dir or work_folder(spark, "settlements-refresh"), SCHEMAS["settlements"], "settlement_id")
+    folder = target_dir or work_folder(spark, "settlements-refresh")
+    replica = KeyedTarget(spark, f"{folder}/settlements", SCHEMAS["settlements"], "settlement_id")
+    schema = aud.stored_items(t.installments, t.settlements, t.quotes, as_of).schema
+    items = KeyedTarget(spark, f"{folder}/items-{as_of}", schema, "installment_id")
     loaded_to = _dt.datetime.fromisoformat(as_of) + _dt.timedelta(days=1) - _dt.timedelta(microseconds=1)
-    before = replicate(t.settlements, target, [loaded_to])
-    version, cursor = target.latest_state()
-    reread = aud.recent_window(t.settlements, as_of, days)
-    target.commit(upsert(before, reread, ["settlement_id"]), version + 1, cursor)
-    after = target.current()
-    changed = (
-        after.join(before.select("settlement_id", F.col("changed_at").alias("_old")), "settlement_id", "left")
-        .filter(F.col("_old").isNull() | (F.col("changed_at") != F.col("_old")))
-        .select("installment_id").distinct().withColumn("refreshed", F.lit(True))
-    )
-    items = fin.open_items(t.installments, after, t.quotes, as_of)
-    return items.join(changed, "installment_id", "left").withColumn(
-        "refreshed", F.coalesce("refreshed", F.lit(False))
-    )
+    stamp = t.installments.agg(stamp_text(F.max("changed_at"))).first()[0]
+    if items.latest_state() is None:
+        load_window(t.settlements, replica, loaded_to)
+        merge_into(items, aud.stored_items(t.installments, replica.current(), t.quotes, as_of), stamp)
+
+    late = stored(aud.newer_settlements(replica, aud.recent_window(t.settlements, as_of, days)), "late")
+    window = extract_changes(t.settlements, cursor=replica.cursor(), upper=loaded_to)
+    changed = stored(late.unionByName(aud.newer_settlements(replica, window)), "changed")
+    merge_into(replica, changed.drop("before"))
+    edited = extract_changes(t.installments, cursor=items.cursor(), overlap=_dt.timedelta(0)).select("installment_id")
+    touched = aud.installments_of(changed).unionByName(edited).distinct()
+    merge_into(items, aud.stored_items(
+        t.installments.join(touched, "installment_id", "left_semi"),
+        replica.current().join(touched, "installment_id", "left_semi"), t.quotes, as_of,
+    ), stamp)
+    reread = aud.installments_of(late).distinct().withColumn("reread", F.lit(True))
+    found = items.current().where("open").join(reread, "installment_id", "left")
+    return found.select(*fin.OPEN_ITEM_COLUMNS, F.coalesce("reread", F.lit(False)).alias("refreshed"))
+
+
+def open_balance_history(
+    spark: SparkSession, root: str, first: str = "2019-01-31", last: str = "2026-05-31", out: str | None = None
+) -> DataFrame:
+    """Open and overdue receivables and payables at every month end from ``first`` to ``last``.
+
+    The open items of each month end are stored as a dated snapshot under
+    ``out`` and the totals read from there.  Asking for some months replaces
+    their snapshots and leaves the others alone.
+    """
+    t = Tables(spark, root)
+    path = out or work_folder(spark, "open-items")
+    items = history.open_items_by_month(t.installments, t.settlements, t.quotes, first, last)
+    replace_snapshots(items, path, "month_end")
+    snapshots = spark.read.schema(items.schema).parquet(path)
+    asked = snapshots.where(F.col("month_end").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return history.open_by_month(asked, first, last)
 
 
 def csv_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

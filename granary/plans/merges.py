@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import latest_per_key, lit_date
-from granary.session import work_folder
-from granary.sources import Tables
+from granary.functions.columns import stamp_text
+from granary.operators.ingest import differing_months, in_months, month_digests
+from granary.session import stored, work_folder
+from granary.sources import KeyedTarget, Tables
 
 #: Columns of the partner master that a partial update may carry.
 UPDATED = ("legal_name", "trade_name", "tax_id", "email", "status")
@@ -46,6 +48,42 @@ def partner_change_merge(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.schema(merged.schema).parquet(path)
 
 
+def _refreshed(replica: DataFrame, source: DataFrame, cursor: str | None, since: str) -> DataFrame:
+    """Stored postings after late changes, with ``lost`` where the source has no such posting from ``since`` on."""
+    changed = source if cursor is None else source.where(F.col("changed_at") > F.lit(cursor).cast("timestamp"))
+    both = replica.withColumn("new", F.lit(0)).unionByName(changed.withColumn("new", F.lit(1)))
+    merged = latest_per_key(both, ["posting_id"], [F.col("changed_at").desc(), F.col("new").desc()]).drop("new")
+    recent = F.col("entry_date") >= lit_date(since)
+    living = source.where(recent).select("posting_id").distinct().withColumn("lives", F.lit(True))
+    return merged.join(living, "posting_id", "left").withColumn("lost", recent & F.col("lives").isNull()).drop("lives")
+
+
+def refresh_ledger_copy(copy: KeyedTarget, postings: DataFrame, since: str, overlap_hours: int, folder: str) -> None:
+    """Bring a copy of the ledger, kept in parts by month, up to date with its source.
+
+    One digest per month of the source is compared with the one of the last
+    refresh, or at first with the copy itself.  Months without a difference
+    are neither joined nor rewritten.  ``folder`` keeps the digests under
+    ``digests`` and a row for each refresh, with its cursor and the number of
+    postings removed, under ``loads``.
+    """
+    spark, names = postings.sparkSession, copy.schema.names
+    source, refreshes = postings.select(names), copy.latest_state()[0]
+    digests = stored(month_digests(source, names, "entry_date"), "digests")
+    known = month_digests(copy.current(), names, "entry_date")
+    if refreshes > 1:
+        known = spark.read.schema(digests.schema).parquet(f"{folder}/digests/refresh={refreshes}")
+    months = differing_months(digests, known)
+    newest = F.max("changed_at") - F.make_dt_interval(hours=F.lit(overlap_hours))
+    cursor = copy.current().agg(stamp_text(newest)).first()[0]
+    differing = in_months(months, "entry_date")
+    merged = stored(_refreshed(copy.current().where(differing), source.where(differing), cursor, since), "refreshed")
+    digests.write.mode("overwrite").parquet(f"{folder}/digests/refresh={refreshes + 1}")
+    copy.replace(merged.where("NOT lost").select(names), [month.isoformat() for month in months])
+    load = copy.current().agg(F.max("changed_at").alias("cursor"), F.lit(merged.where("lost").count()).alias("removed"))
+    load.write.mode("append").parquet(f"{folder}/loads")
+
+
 def ledger_replica_refresh(
     spark: SparkSession, root: str, since: str = "2025-01-01", overlap_hours: int = 48, out: str | None = None
 ) -> DataFrame:
@@ -53,31 +91,16 @@ def ledger_replica_refresh(
 
     Postings changed since the copy's latest stamp, less an overlap for late
     ones, replace older versions.  From ``since`` on, stored postings that the
-    source no longer has are removed.  The copy is written to
-    ``<out>/postings``; only then is its new cursor stored in ``<out>/loads``,
-    with the number of postings removed.
+    source no longer has are removed.  The copy lies under ``<out>/postings``
+    in parts by month; the first run takes it over from the replica.
     """
     t = Tables(spark, root, trim_codes=False)
-    replica, source = t.posting_replica, t.postings
-    cursor = replica.agg(F.max("changed_at").alias("cursor")).scalar()
-    late = F.col("changed_at") > cursor - F.expr(f"make_dt_interval(0, {int(overlap_hours)})")
-    changed = source.where(F.coalesce(late, F.lit(True))).select(replica.columns)
-    both = replica.withColumn("_new", F.lit(0)).unionByName(changed.withColumn("_new", F.lit(1)))
-    merged = latest_per_key(both, ["posting_id"], [F.col("changed_at").desc(), F.col("_new").desc()]).drop("_new")
-
-    day = lit_date(since)
-    living = source.where(F.col("entry_date") >= day).select("posting_id").distinct().withColumn("_lives", F.lit(True))
-    lost = (F.col("entry_date") >= day) & F.col("_lives").isNull()
-    seen = Observation("refresh")
-    checked = merged.join(living, "posting_id", "left").withColumn("_lost", lost).observe(
-        seen, F.count_if("_lost").alias("removed")
-    )
-    folder = out or work_folder(spark, "ledger")
-    checked.where("NOT _lost").select(replica.columns).write.parquet(f"{folder}/postings")
-    refreshed = spark.read.schema(replica.schema).parquet(f"{folder}/postings")
-    load = refreshed.agg(F.max("changed_at").alias("cursor"), F.lit(seen.get["removed"]).alias("removed"))
-    load.write.parquet(f"{folder}/loads")
-    return refreshed
+    folder, month = out or work_folder(spark, "ledger"), F.trunc("entry_date", "month")
+    copy = KeyedTarget(spark, f"{folder}/postings", t.posting_replica.schema, "posting_id", part=month)
+    if copy.latest_state() is None:
+        copy.replace(t.posting_replica, copy.parts_of(t.posting_replica))
+    refresh_ledger_copy(copy, t.postings, since, overlap_hours, folder)
+    return copy.current()
 
 
 PARTNER_CHANGE_MERGE_SQL = """WITH

@@ -92,15 +92,20 @@ def ledger_delete_reconcile(
 ) -> DataFrame:
     """Drop replica postings that the source no longer has, only from 1 January of last year.
 
-    ``target`` is the replica (by default the postings table, latest row per
-    posting); the source is the postings table under ``root``.  Returns the
-    replica after the repair.
+    ``target`` is the warehouse's copy of the ledger, by default the table
+    ``posting_replica``.  Months in which both sides hold the same postings
+    are returned as they are; only the others are joined.
     """
     t = Tables(spark, root)
-    src = t.postings
-    replica = target if target is not None else ing.latest_versions(src, ["posting_id"])
-    since = _dt.date(_dt.date.fromisoformat(as_of).year - 1, 1, 1).isoformat()
-    return ing.reconcile_deletes(replica, src.select("posting_id"), ["posting_id"], "entry_date", since)
+    since = _dt.date(_dt.date.fromisoformat(as_of).year - 1, 1, 1)
+    source, replica = t.postings, t.posting_replica if target is None else target
+    recent = F.col("entry_date") >= F.lit(since)
+    digests = [ing.month_digests(side.where(recent), ["posting_id"], "entry_date") for side in (source, replica)]
+    differing = ing.in_months(ing.differing_months(*digests), "entry_date")
+    repaired = ing.reconcile_deletes(
+        replica.where(differing), source.select("posting_id"), ["posting_id"], "entry_date", since.isoformat()
+    )
+    return replica.where(F.coalesce(~differing, F.lit(True))).unionByName(repaired)
 
 
 def inbound_returns_summary(spark: SparkSession, root: str, rule_set: str = star.SALES_RULES) -> DataFrame:
@@ -210,10 +215,8 @@ FROM (SELECT DISTINCT ON (posting_id) * FROM postings) GROUP BY 1, 2
 """
 
 LEDGER_DELETE_RECONCILE_SQL = """
-SELECT DISTINCT ON (posting_id) posting_id, entry_id, trim(branch_id) AS branch_id, entry_date,
-  trim(plan_id) AS plan_id, trim(account_id) AS account_id, trim(dc) AS dc, amount,
-  trim(history_code) AS history_code, trim(centre_id) AS centre_id, changed_at
-FROM postings
+SELECT * FROM posting_replica
+WHERE entry_date < DATE '2025-01-01' OR posting_id IN (SELECT posting_id FROM postings)
 """
 
 INBOUND_RETURNS_SUMMARY_SQL = """WITH

@@ -2,14 +2,12 @@
 
 Change files arrive in a folder in any order and any batch size.  Structured
 Streaming reads them with an explicit schema and hands each micro-batch to a
-keyed upsert, which merges it into the newest committed target version and
-commits the result as the next version:
+keyed upsert, which rewrites only the parts of the target that it changes:
 
-* the streaming checkpoint records a batch as done only after that commit,
+* the streaming checkpoint records a batch as done only after that write,
   so a stop before it makes Spark deliver the same batch again;
 * the upsert is idempotent (a row replaces a stored one only when its stamp
-  is not older), so a batch applied twice leaves the same table, and a
-  target that other loads also write to keeps a single version sequence.
+  is not older), so a batch applied twice leaves the same table.
 
 No watermark is set: a backdated or re-extracted row must never be dropped for
 being late, and the upsert keeps state in the target table, not in the stream.
@@ -22,20 +20,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from granary.operators.ingest import upsert, valid_changes
+from granary.operators.ingest import merge_into
 from granary.sources.keyed_target import KeyedTarget
 
 
 def apply_batch(target: KeyedTarget, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Merge one micro-batch into the newest target version and commit the next one.
-
-    The stored load cursor is carried over unchanged.
-    """
-    state = target.latest_state()
-    version, cursor = (0, None) if state is None else state
-    stored = target.read(version) if version else None
-    rows = valid_changes(batch, target.key, target.stamp)
-    target.commit(upsert(stored, rows, [target.key], target.stamp), version + 1, cursor)
+    """Merge one micro-batch into the target; its load cursor stays as it was."""
+    merge_into(target, batch)
 
 
 def stream_upsert(
@@ -54,11 +45,10 @@ def stream_upsert(
     ``project`` optionally maps the read frame (for example to trim codes).
     """
     reader = spark.readStream.schema(schema)
-    if os.path.isfile(source_dir):
-        # The file source watches folders; a single file is named by a glob
-        # that matches exactly that file in its folder.
-        folder, name = os.path.split(source_dir)
-        source_dir = os.path.join(folder, f"[{name[0]}]{name[1:]}")
+    # A pattern that matches just this name: the stream then takes a single file as well as a folder.
+    folder, name = os.path.split(source_dir.rstrip("/"))
+    if name[0].isalnum():
+        source_dir = f"{folder}/[{name[0]}]{name[1:]}"
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     changes = reader.parquet(source_dir)

@@ -74,10 +74,9 @@ def _weights(length: int) -> np.ndarray:
     return np.cumprod(np.array([1] + [BASE] * (length - 1), np.uint64))
 
 
-def _filters(words: DataFrame, slices: int, part: int) -> dict[int, np.ndarray]:
-    """Bloom filters of one slice of the vocabulary by word length, built by Spark block by block."""
-    own = words.where(F.pmod(F.xxhash64("word"), F.lit(slices)) == part)
-    counts = own.groupBy(F.length("word").alias("size")).count().collect()
+def _filters(words: DataFrame) -> dict[int, np.ndarray]:
+    """Bloom filters of some words by length, built by Spark block by block."""
+    counts = words.groupBy(F.length("word").alias("size")).count().collect()
     blocks = {size: max(1, n * ROOM // 64) for size, n in counts}
 
     def bits_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,7 +86,7 @@ def _filters(words: DataFrame, slices: int, part: int) -> dict[int, np.ndarray]:
                 block, bits = _places(hashes, blocks[size])
                 yield pd.DataFrame({"size": size, "block": block.astype(np.int64), "bits": bits.view(np.int64)})
 
-    marked = own.select("word").mapInPandas(bits_of, "size int, block bigint, bits bigint")
+    marked = words.select("word").mapInPandas(bits_of, "size int, block bigint, bits bigint")
     told = marked.groupBy("size", "block").agg(F.bit_or("bits").alias("bits")).toPandas()
     filters = {size: np.zeros(n, np.uint64) for size, n in blocks.items()}
     for size, rows in told.groupby("size"):
@@ -136,7 +135,8 @@ def near_words(words: DataFrame, filter_bytes: int = 32 << 20) -> DataFrame:
     slices = max(1, -(-words.count() * ROOM // (8 * filter_bytes)))
     found = []
     for part in range(slices):
-        filters = words.sparkSession.sparkContext.broadcast(_filters(words, slices, part))
+        own = words.where(F.pmod(F.xxhash64("word"), F.lit(slices)) == part)
+        filters = words.sparkSession.sparkContext.broadcast(_filters(own))
 
         def look_up(batches: Iterator[pd.DataFrame], filters=filters) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -146,10 +146,10 @@ def near_words(words: DataFrame, filter_bytes: int = 32 << 20) -> DataFrame:
                         at, near = zip(*edits)
                         yield same.iloc[list(at)].assign(near=near)
 
-        found.append(words.select("word", "n").mapInPandas(look_up, "word string, n bigint, near string"))
-    likely = reduce(DataFrame.unionByName, found)
-    known = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
-    pairs = materialise(likely.join(known, "near").select("word", "n", "near", "near_n"), "near-words")
+        likely = words.select("word", "n").mapInPandas(look_up, "word string, n bigint, near string")
+        known = own.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
+        found.append(likely.join(known, "near").select("word", "n", "near", "near_n"))
+    pairs = materialise(reduce(DataFrame.unionByName, found), "near-words")
     return pairs.unionByName(pairs.select(
         F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")
     ))

@@ -4,7 +4,8 @@ Nested reports are flattened first: struct fields become ``parent_child``
 columns, an array of structs becomes one row per element with the parent's
 fields repeated, and any other array is written as JSON text.  Text cells that
 start with ``=``, ``+``, ``-`` or ``@`` get a leading apostrophe so that a
-spreadsheet does not run them as formulas; numbers are left alone.
+spreadsheet does not run them as formulas; numbers are left alone.  A line
+break inside a cell is written as CRLF, like the ends of the lines.
 """
 
 from __future__ import annotations
@@ -47,12 +48,20 @@ def guard_formulas(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def unify_breaks(df: DataFrame) -> DataFrame:
+    """Line breaks inside cells as single line feeds, which the writer turns into line ends."""
+    return df.select(*[
+        F.replace(F.col(f"`{f.name}`"), F.lit("\r\n"), F.lit("\n")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
+        for f in df.schema
+    ])
+
+
 def export_csv(df: DataFrame, path: str, header: bool = True) -> str:
     """Write ``df`` flattened and guarded as ``;``-separated, CRLF-terminated text under ``path``.
 
     Spark writes one part file per partition, each with its own header line.
     """
-    out = guard_formulas(flatten(df))
+    out = unify_breaks(guard_formulas(flatten(df)))
     (
         out.write.mode("errorifexists")
         .option("sep", ";")

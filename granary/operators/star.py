@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import blank_to_null, lit_date
+from granary.functions.columns import attach_one_row
 from granary.operators.ingest import extract_changes, lines_of_changed, merge_into, product_conform
 from granary.operators.sales import SALES_RULES, rule_signs
 
@@ -162,24 +163,37 @@ def inbound_returns_summary(
 # --------------------------------------------------------------- freshness
 
 def freshness(runs: DataFrame, limits: DataFrame, now) -> DataFrame:
-    """Per feed: last successful run, failed runs since, age in minutes and a stale flag.
+    """Per feed: last successful run, failed runs since, age in minutes, a stale flag, and how far its data lag.
 
     ``runs`` has ``feed, finished_at, ok``; ``limits`` has ``feed,
     limit_minutes`` and decides which feeds are reported.  A feed that never
     succeeded is stale, as is one whose last success is older than its limit.
+    Where the runs tell the latest change they loaded (``loaded_to``),
+    ``behind_minutes`` compares it with the feed that is furthest: a feed may
+    run on time and still bring nothing new.  ``last_error`` is the text of
+    the latest failure since the last success, if the log has one.
     """
     t = F.lit(now.isoformat(sep=" ") if isinstance(now, _dt.datetime) else str(now)).cast("timestamp")
-    r = runs.filter(F.col("finished_at") <= t)
-    last_ok = r.filter(F.col("ok")).groupBy("feed").agg(F.max("finished_at").alias("last_success"))
-    last_run = r.groupBy("feed").agg(F.max("finished_at").alias("last_run"))
-    fails = r.filter(~F.col("ok")).join(last_ok, "feed", "left").filter(
-        F.col("last_success").isNull() | (F.col("finished_at") > F.col("last_success"))
-    ).groupBy("feed").agg(F.count(F.lit(1)).alias("failures_since"))
-    j = limits.join(last_ok, "feed", "left").join(last_run, "feed", "left").join(fails, "feed", "left")
-    age = F.floor((F.unix_timestamp(t) - F.unix_timestamp("last_success")) / 60)
-    return j.select(
+    for name, kind in (("loaded_to", "timestamp"), ("error", "string")):
+        if name not in runs.columns:
+            runs = runs.withColumn(name, F.lit(None).cast(kind))
+    told = runs.where(F.col("finished_at") <= t)
+    done = told.groupBy("feed").agg(
+        F.max("finished_at").alias("last_run"), F.max(F.when(F.col("ok"), F.col("finished_at"))).alias("last_success"),
+        F.max("loaded_to").alias("loaded_to"),
+    )
+    failed = told.where(~F.col("ok")).join(done, "feed").where("last_success IS NULL OR finished_at > last_success")
+    fails = failed.groupBy("feed").agg(F.count("*").alias("failures_since"), F.max_by("error", "finished_at").alias("last_error"))
+    furthest = told.agg(F.max("loaded_to").alias("furthest"))
+    report = attach_one_row(limits.join(done, "feed", "left").join(fails, "feed", "left"), furthest)
+
+    def minutes(later: Column, earlier: str) -> Column:
+        return F.floor((F.unix_timestamp(later) - F.unix_timestamp(earlier)) / 60).cast("bigint")
+
+    age = minutes(t, "last_success")
+    return report.select(
         "feed", "limit_minutes", "last_run", "last_success",
-        F.coalesce("failures_since", F.lit(0)).cast("bigint").alias("failures_since"),
-        age.cast("bigint").alias("age_minutes"),
+        F.coalesce("failures_since", F.lit(0)).cast("bigint").alias("failures_since"), age.alias("age_minutes"),
         (F.col("last_success").isNull() | (age > F.col("limit_minutes"))).alias("stale"),
+        minutes(F.col("furthest"), "loaded_to").alias("behind_minutes"), "last_error",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from granary.operators import ingest as ing
 from granary.operators import star
 from granary.operators.finance import DEFAULT_AS_OF
 from granary.session import work_folder
-from granary.sources import SCHEMAS, KeyedTarget, Tables
+from granary.sources import SCHEMAS, KeyedTarget, RunLog, Tables
+from granary.sources.keyed_target import STATE
 
 INVOICE_FACT = "invoice_fact"
 STOCK_FACT = "stock_fact"
@@ -135,50 +137,39 @@ FEED_KEYS = {
 
 
 def replicate_feeds(spark: SparkSession, root: str, folder: str, feeds=None) -> DataFrame:
-    """Load each feed's table into its keyed target and return the run log.
+    """Load each feed's table into its keyed target under ``folder`` and return the run log.
 
-    One change window per feed up to its greatest stamp.  Each successful
-    window leaves a state row (its run); a load that fails is logged as a
-    failed run and the others go on.  Stock history has no single key, so its
-    rows are keyed by branch, product, control type and date.
+    One change window per feed up to its greatest stamp.  Every run is logged
+    under ``<folder>/runs``, with its error if it failed; the other feeds go on.
+    Stock history has no single key, so its rows are keyed by branch, product,
+    control type and date.
     """
     t = Tables(spark, root)
-    failed = []
-    logs = []
+    log = RunLog(spark, f"{folder}/runs")
     for feed in feeds or FEED_LIMITS:
-        source = getattr(t, feed)
-        key = FEED_KEYS[feed]
-        if key is None:
-            source = star.stock_fact_changes(source)
-            key = "fact_id"
-        target = KeyedTarget(spark, f"{folder}/{feed}", source.schema, key)
         try:
-            upper = source.agg(stamp_text(F.max("changed_at"))).first()[0]
-            ing.load_window(source, target, upper)
-        except Exception:
-            failed.append((feed, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), False))
-            continue
-        states = target.states()
-        logs.append(states.select(F.lit(feed).alias("feed"), F.col("written_at").alias("finished_at"), F.lit(True).alias("ok")))
-    runs = spark.createDataFrame(failed, "feed string, finished_at timestamp, ok boolean")
-    for log in logs:
-        runs = runs.unionByName(log)
-    return runs
+            with log.run(feed) as run:
+                source, key = getattr(t, feed), FEED_KEYS[feed]
+                if key is None:
+                    source, key = star.stock_fact_changes(source), "fact_id"
+                run["loaded_to"] = source.agg(stamp_text(F.max("changed_at"))).first()[0]
+                ing.load_window(source, KeyedTarget(spark, f"{folder}/{feed}", source.schema, key), run["loaded_to"])
+        except Exception as failure:  # logged with the run; one feed's failure doesn't stop the others
+            warnings.warn(f"feed {feed} failed: {failure}", stacklevel=2)
+    return log.runs()
 
 
 def runs_from_states(spark: SparkSession, targets: str) -> DataFrame:
     """The run log of every keyed target under ``targets``: one successful run per state row.
 
-    Each target is a folder ``<targets>/<feed>`` holding ``state/version=<n>``
+    Each target is a folder ``<targets>/<feed>`` holding ``state/load=<n>``
     rows; the feed name is read from the path of each state file.
     """
-    states = (
-        spark.read.schema("cursor timestamp, rows bigint, written_at timestamp")
-        .option("recursiveFileLookup", "true")
-        .json(f"{targets}/*/state")
-    )
+    states = spark.read.schema(STATE).option("recursiveFileLookup", "true").json(f"{targets}/*/state")
     feed = F.regexp_extract(F.input_file_name(), r"/([^/]+)/state/", 1)
-    return states.select(feed.alias("feed"), F.col("written_at").alias("finished_at"), F.lit(True).alias("ok"))
+    return states.select(
+        feed.alias("feed"), F.col("written_at").alias("finished_at"), F.lit(True).alias("ok"), F.col("cursor").alias("loaded_to")
+    )
 
 
 def feed_freshness(
@@ -190,12 +181,13 @@ def feed_freshness(
     folder: str | None = None,
     targets: str | None = None,
 ) -> DataFrame:
-    """Per feed: last successful run, failed runs since, age in minutes and a stale flag.
+    """Per feed: last successful run, failed runs since, age in minutes, a stale flag and how far its data lag.
 
-    The run log is ``runs`` (``feed, finished_at, ok``) when given, else the
-    load states of the keyed targets under ``targets``; with neither, the feeds
-    are replicated now under ``folder`` and their load states form the log.
-    ``limits`` (``feed, limit_minutes``) defaults to the refresh intervals above.
+    The run log is ``runs`` (``feed, finished_at, ok`` and maybe
+    ``loaded_to``) when given, else the load states of the keyed targets under
+    ``targets``; with neither, the feeds are replicated now under ``folder``
+    and their jobs write the log.  ``limits`` (``feed, limit_minutes``)
+    defaults to the refresh intervals above.
     """
     if runs is None and targets is not None:
         runs = runs_from_states(spark, targets)

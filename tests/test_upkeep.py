@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from granary.operators import audit as aud
@@ -17,7 +19,7 @@ from granary.operators.export import export_csv, flatten, guard_formulas
 from granary.plans import audit as A
 from granary.plans import ledger as L
 from granary.plans import warehouse as W
-from granary.sources import SCHEMAS, KeyedTarget
+from granary.sources import SCHEMAS, KeyedTarget, RunLog, StreamRuns
 from tests.oracle import compare, duck
 
 CASES = [
@@ -235,3 +237,51 @@ def test_freshness_reads_the_states_of_existing_targets(spark, scratch_dir, sf00
     got = {r.feed: r.stale for r in W.feed_freshness(spark, sf0001, targets=base).collect()}
     # feeds with a limit but no target are stale; the two just loaded are fresh
     assert (got["invoices"], got["settlements"], got["postings"]) == (False, False, True)
+
+
+def test_failed_and_late_feeds_appear_as_such(spark, scratch_dir, sf0001):
+    os.makedirs(f"{scratch_dir}/in")
+    for name in ("invoices", "settlements"):  # the other tables are missing, so their feeds fail
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), f"{scratch_dir}/in/{name}.parquet")
+    with pytest.warns(UserWarning, match="entries"):
+        runs = W.replicate_feeds(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", ["invoices", "settlements", "entries"])
+    got = {r.feed: r for r in W.feed_freshness(spark, sf0001, runs=runs).collect()}
+    assert (got["invoices"].stale, got["entries"].stale, got["entries"].failures_since) == (False, True, 1)
+    assert "entries.parquet" in got["entries"].last_error and got["invoices"].last_error is None
+    newest = duck(sf0001, "SELECT (SELECT max(changed_at) FROM invoices) AS i, (SELECT max(changed_at) FROM settlements) AS s").iloc[0]
+    lag = {"invoices": max(newest) - newest.i, "settlements": max(newest) - newest.s}
+    assert all(abs(got[feed].behind_minutes - gap.total_seconds() / 60) <= 1 for feed, gap in lag.items())
+
+
+def test_a_stream_logs_its_batches_and_its_failure(spark, scratch_dir):
+    log = RunLog(spark, f"{scratch_dir}/runs")
+    spark.range(3).write.parquet(f"{scratch_dir}/in")
+    listener = StreamRuns(log)
+    spark.streams.addListener(listener)
+
+    def broken(batch, number):
+        raise ValueError("made-up failure")
+
+    try:
+        for name, write in (("good", lambda batch, number: batch.count()), ("bad", broken)):
+            stream = spark.readStream.schema("id bigint").parquet(f"{scratch_dir}/in").writeStream.queryName(name)
+            query = stream.foreachBatch(write).option("checkpointLocation", f"{scratch_dir}/{name}").trigger(availableNow=True).start()
+            try:
+                query.awaitTermination(60)
+            except StreamingQueryException:
+                pass
+        for _ in range(60):
+            told = {(r.feed, r.ok) for r in log.runs().collect()}
+            if len(told) == 2:
+                break
+            time.sleep(0.5)
+    finally:
+        spark.streams.removeListener(listener)
+    assert told == {("good", True), ("bad", False)}
+
+
+def test_line_breaks_in_cells_are_written_once(spark, scratch_dir):
+    df = spark.createDataFrame([(1, "x\r\ny"), (2, "x\ny")], "id int, memo string")
+    path = export_csv(df.coalesce(1), os.path.join(scratch_dir, "out"))
+    text = "".join(open(os.path.join(path, f), newline="").read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert text == 'id;memo\r\n1;"x\r\ny"\r\n2;"x\r\ny"\r\n'

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and raised digits, which ``\\w`` takes for letters.
+SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
 #: Probability of a character that is no piece of the vocabulary.
 UNKNOWN = 1e-7
 #: Word scores that a worker keeps before it starts anew.

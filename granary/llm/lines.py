@@ -96,7 +96,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
 
 
 def _line(text: Column) -> Column:
-    return F.xxhash64(F.trim(text))
+    """What tells a line from others: its text without the white space around it."""
+    return F.xxhash64(F.btrim(text, F.lit(" \t\r\v\f")))
 
 
 def _missing(text: Column, min_words: int) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from granary.llm.text import materialise, word_count
 
+#: Blocks that the smallest target is divided into, so that rounding doesn't decide what its source gives.
+LEAST_BLOCKS = 16
+
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float, most: float) -> DataFrame:
     """Words to take of each source: its part of ``share`` times all words, ``most`` times its own at most.
@@ -67,8 +70,8 @@ def mix_sources(
 ) -> DataFrame:
     """How many words of each document a mix takes that meets the sources' target weights.
 
-    Blocks of ``block`` words are apportioned to the sources by their targets,
-    and each source's blocks to its shards by their words.  A source is dealt
+    Blocks of ``block`` words, or fewer if a source's target is small, are
+    apportioned to the sources by their targets, and each source's blocks to its shards by their words.  A source is dealt
     into shards of about ``shard_rows`` documents, so one with a third of all
     rows is worked on by many tasks.  A
     shard's documents follow each other in a seeded order, and its quota of
@@ -89,13 +92,15 @@ def _mix(sized: DataFrame, weights, share, most, block, shard_rows, seed) -> Dat
         per_source.select(F.col("source").alias("_s"), "_rows"), F.col("source").eqNullSafe(F.col("_s"))
     )
     voted = targets.where("target > 0").withColumnRenamed("target", "votes")
-    total = F.round(F.sum("votes").over(Window.partitionBy()) / block)
-    blocks = apportion(voted.select("source", "votes"), [], "source", total).select(
-        F.col("source").alias("_b"), "blocks"
+    everything = Window.partitionBy()
+    unit = F.greatest(F.least(F.lit(block), F.floor(F.min("votes").over(everything) / LEAST_BLOCKS)), F.lit(1))
+    total = F.round(F.sum("votes").over(everything) / F.col("unit"))
+    blocks = apportion(voted.select("source", "votes", unit.alias("unit")), [], "source", total).select(
+        F.col("source").alias("_b"), "blocks", "unit"
     )
     plan = materialise(
         targets.join(blocks, F.col("source").eqNullSafe(F.col("_b")), "left").select(
-            F.col("source").alias("_s"), "source_size", "target", F.coalesce("blocks", F.lit(0)).alias("_blocks"),
+            F.col("source").alias("_s"), "source_size", "target", F.coalesce("blocks", F.lit(0)).alias("_blocks"), F.coalesce("unit", F.lit(1)).alias("_unit"),
             F.ceil(F.col("_rows") / shard_rows).cast("int").alias("_shards"),
         ),
         "targets",
@@ -103,10 +108,10 @@ def _mix(sized: DataFrame, weights, share, most, block, shard_rows, seed) -> Dat
     shard = F.pmod(F.xxhash64("doc_id", "tie", F.lit(seed + 1)), F.col("_shards")).cast("int")
     dealt = sized.join(plan, F.col("source").eqNullSafe(F.col("_s"))).withColumn("shard", shard).drop("_s", "_shards")
 
-    words = dealt.groupBy("source", "shard", "_blocks").agg(F.sum("size").alias("votes")).where("votes > 0")
+    words = dealt.groupBy("source", "shard", "_blocks", "_unit").agg(F.sum("size").alias("votes")).where("votes > 0")
     quotas = apportion(words, ["source"], "shard", F.col("_blocks")).select(
         F.col("source").alias("_s"), F.col("shard").alias("_k"), "votes",
-        F.least(F.col("blocks") * block, F.floor(F.col("votes") * most)).alias("quota"),
+        F.least(F.col("blocks") * F.col("_unit"), F.floor(F.col("votes") * most)).alias("quota"),
     )
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", "tie", F.lit(seed)), "doc_id", "tie")
     placed = dealt.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))

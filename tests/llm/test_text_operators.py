@@ -305,3 +305,22 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id int, html string")).collect()}
     assert got[1] == "A & B\n\nFirst line, more bold <text>.\n\nSecond, with a link."
     assert (got[2], got[3], got[4], got[5], got[6]) == ("", "", "plain words", "open tags", "a < b")
+
+
+def test_small_sources_come_near_their_targets(spark):
+    small = [(i, f"s{i:03}", "w " * 16) for i in range(500)]
+    docs = spark.createDataFrame([*small, *((1000 + i, "large", "w " * 500) for i in range(100))], "doc_id bigint, source string, text string")
+    taken = mixing.mix_sources(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 501 and all(abs(r.taken - r.target) <= 0.1 * r.target + 1 for r in taken)
+
+
+def test_signs_are_no_letters():
+    assert language.LETTERS.findall("½ ² ① 3 _ Ⅷ é x² 一") == ["é", "x", "一"]
+
+
+def test_lines_that_differ_in_white_space_around_them_are_one(spark):
+    line = "this line stands on many sites"
+    own = "text of its own, longer than the shared line above it"
+    texts = [f"{line}\r\nfirst {own}", f"\t{line}\nsecond {own}", f"{line} \nthird {own}"]
+    docs = spark.createDataFrame([(i, f"s{i}", t) for i, t in enumerate(texts)], "doc_id bigint, source string, text string")
+    assert [r.lines_removed for r in lines.remove_boilerplate(docs).orderBy("doc_id").collect()] == [1, 1, 1]

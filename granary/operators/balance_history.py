@@ -45,21 +45,24 @@ def open_items_by_month(
     quotes and settlements are those of the date, while an installment's
     status is today's.
     """
-    exact = fin.exact_quotes(quotes).withColumnsRenamed({"branch_id": "qbranch", "value": "own_quote"})
-    issued = installments.where(F.col("issue_date") <= lit_date(last)).withColumn("qbranch", fin.quote_branch())
+    keys = {"branch_id": "qbranch", "index_id": "quoted"}
+    exact = fin.exact_quotes(quotes).withColumnsRenamed({**keys, "value": "own_quote"})
     indexed = F.col("index_id").isNotNull()
+    # Installments in currency match no quote; numbers instead of their missing index spread them over the tasks of a join.
+    quoted = F.coalesce("index_id", F.concat(F.lit("-"), F.pmod("installment_id", F.lit(1000)).cast("string")))
+    issued = installments.where(F.col("issue_date") <= lit_date(last)).withColumns({"qbranch": fin.quote_branch(), "quoted": quoted})
 
     def in_units(amount: str):
         return F.when(indexed, F.try_divide(F.col(amount), F.col("own_quote"))).otherwise(F.col(amount))
 
-    at_origin = issued.join(exact, ["qbranch", "index_id", "quote_date"], "left")
+    at_origin = issued.join(exact, ["qbranch", "quoted", "quote_date"], "left")
     items = at_origin.select(
-        "installment_id", "side", "status", "title_id", "doc_type", "due_date", "index_id", "qbranch",
+        "installment_id", "side", "status", "title_id", "doc_type", "due_date", "index_id", "qbranch", "quoted",
         in_units("amount").cast("decimal(38,9)").alias("face"), F.last_day("issue_date").alias("since"),
     )
     paid = fin.counted_settlements(settlements, last).select("installment_id", "principal", "quote_date", "paid_date").join(
-        items.select("installment_id", "index_id", "qbranch", "since"), "installment_id"
-    ).join(exact, ["qbranch", "index_id", "quote_date"], "left")
+        items.select("installment_id", "index_id", "qbranch", "quoted", "since"), "installment_id"
+    ).join(exact, ["qbranch", "quoted", "quote_date"], "left")
     changes = paid.select(
         "installment_id", F.greatest("since", F.last_day("paid_date")).alias("since"), in_units("principal").alias("units")
     ).unionByName(items.select("installment_id", "since", F.lit(None).alias("units")))
@@ -76,12 +79,13 @@ def open_items_by_month(
     signed = F.when(F.col("doc_type").isin(list(fin.CREDIT_TYPES)), -balance).otherwise(balance).cast("decimal(38,2)")
     open_spans = spans.join(items.drop("since"), "installment_id").withColumn("balance", signed).where(fin.is_open())
     shown = open_spans.withColumn("since", F.greatest("since", lit_date(first))).where("since <= until")
-    months = shown.select("side", "title_id", "due_date", "index_id", "qbranch", "balance", F.explode(_month_ends("since", "until")).alias("month_end"))
+    month_end = F.explode(_month_ends("since", "until")).alias("month_end")
+    months = shown.select("side", "title_id", "due_date", "index_id", "qbranch", "quoted", "balance", month_end)
 
-    rates = month_end_quotes(quotes, last).withColumnRenamed("branch_id", "qbranch")
+    rates = month_end_quotes(quotes, last).withColumnsRenamed(keys)
     known = rates.where("month_end IS NOT NULL")
-    earliest = rates.where("month_end IS NULL").select("qbranch", "index_id", F.col("quote").alias("earliest"))
-    valued = months.join(known, ["qbranch", "index_id", "month_end"], "left").join(earliest, ["qbranch", "index_id"], "left")
+    earliest = rates.where("month_end IS NULL").select("qbranch", "quoted", F.col("quote").alias("earliest"))
+    valued = months.join(known, ["qbranch", "quoted", "month_end"], "left").join(earliest, ["qbranch", "quoted"], "left")
     quote = F.when(indexed, F.coalesce("quote", "earliest", F.lit(1))).otherwise(F.lit(1)).cast("decimal(21,9)")
     return valued.select("month_end", "side", "title_id", "due_date", converted_money(F.col("balance"), quote).alias("converted"))
 

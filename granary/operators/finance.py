@@ -131,8 +131,9 @@ def installment_balances(
 ) -> DataFrame:
     """Open balance of every installment issued by ``as_of``.
 
-    Returns every installment column plus ``qbranch``, ``origin_quote``, ``face``
-    and ``paid`` (contract units, scale 9), ``moved``, ``balance`` (signed, 2
+    Returns every installment column plus ``qbranch``, ``origin_quote``,
+    ``settled`` (principal paid, in currency; null if none), ``face`` and
+    ``paid`` (contract units, scale 9), ``moved``, ``balance`` (signed, 2
     decimals), ``quote`` (in force at ``as_of``, 1 when unindexed),
     ``converted`` and ``missing_quote``; with exclusions also ``excluded``, with
     tolerances also ``written_off``.
@@ -191,6 +192,7 @@ def installment_balances(
         .groupBy("installment_id")
         .agg(
             F.sum("_units").alias("_paid"),
+            F.sum("principal").alias("settled"),
             F.max(F.col("_units").isNull()).alias("missing_quote"),
         )
     )
@@ -505,20 +507,18 @@ def value_at_origin(open_rows: DataFrame) -> DataFrame:
 
 def payables_summary(
     open_rows: DataFrame,
-    settlements: DataFrame,
     as_of: str = DEFAULT_AS_OF,
     credit_types: Sequence[str] = CREDIT_TYPES,
 ) -> DataFrame:
     """Open payables per branch and supplier and in total."""
     d = lit_date(as_of)
-    paid = settlement_totals(settlements, as_of).select("installment_id", F.col("principal").alias("_paid"))
-    r = open_rows.filter(F.col("side") == "AP").join(paid, "installment_id", "left")
+    r = open_rows.filter(F.col("side") == "AP")
     conv = F.col("converted")
     overdue = (F.col("due_date") < d) & ~F.col("doc_type").isin(list(credit_types))
     g = r.groupingSets([["branch_id", "partner_id"], []], "branch_id", "partner_id").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("installments"),
-        F.sum(F.coalesce("_paid", F.lit(0))).alias("paid"),
+        F.sum(F.coalesce("settled", F.lit(0))).alias("paid"),
         F.sum(conv).alias("open"),
         F.sum(F.when(overdue, conv)).alias("_overdue"),
         F.sum(F.when(F.col("due_date").between(d, F.date_add(d, 7)), conv)).alias("_n7"),
@@ -557,13 +557,11 @@ def title_rollup(
     ).filter("_ok").drop("_ok")
     b = installment_balances(installments, settlements, quotes, as_of, ("AR", "AP"), credit_types)
     b = b.join(titles, ["side", "title_id"], "left_semi")
-    paid = settlement_totals(settlements, as_of).select("installment_id", F.col("principal").alias("_paid"))
-    b = b.join(paid, "installment_id", "left")
     credit = F.col("doc_type").isin(list(credit_types))
     g = b.groupBy("side", "title_id").agg(
         F.count(F.lit(1)).alias("installments"),
         F.sum(F.when(credit, -F.col("amount")).otherwise(F.col("amount"))).alias("face"),
-        F.sum(F.coalesce("_paid", F.lit(0))).alias("settled"),
+        F.sum(F.coalesce("settled", F.lit(0))).alias("settled"),
         F.sum("balance").alias("open"),
     )
     g = g.select(
@@ -629,10 +627,7 @@ def finance_facts(
 ) -> DataFrame:
     """Both sides in one flat fact table with paid amount, balance and state."""
     b = installment_balances(installments, settlements, quotes, as_of, ("AR", "AP"), credit_types)
-    paid = settlement_totals(settlements, as_of).select("installment_id", F.col("principal").alias("_paid"))
-    b = b.join(paid, "installment_id", "left").withColumn(
-        "paid", F.coalesce(F.col("_paid"), F.lit(0)).cast("decimal(38,2)")
-    )
+    b = b.withColumn("paid", F.coalesce(F.col("settled"), F.lit(0)).cast("decimal(38,2)"))
     state = (
         F.when((F.col("side") == "AR") & (F.col("status") == "C"), "cancelled")
         .when(F.abs(F.col("balance")) <= 0.01, "settled")

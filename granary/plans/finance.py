@@ -91,7 +91,7 @@ def payables_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
     """Open payables by branch and supplier and in total."""
     t = _t(spark, root)
     rows = fin.open_detail(t.installments, t.settlements, t.quotes, as_of, ("AP",))
-    return fin.payables_summary(rows, t.settlements, as_of)
+    return fin.payables_summary(rows, as_of)
 
 
 def title_rollup(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-#: Signs such as fractions and raised digits, which ``\\w`` takes for letters.
-SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{SIGNS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Probability of a character that is no piece of the vocabulary.
 UNKNOWN = 1e-7
 #: Word scores that a worker keeps before it starts anew.
@@ -27,6 +25,14 @@ HASH = 0x9E3779B97F4A7C15
 UNDETERMINED = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters in lower case; fractions, raised digits and the like, which ``\\w`` matches too, part them."""
+    words = LETTERS.findall((text or "").lower())
+    if "".join(words).isalpha():
+        return words
+    return [run for word in words for run in "".join(c if c.isalpha() else " " for c in word).split()]
+
+
 def public_pieces(path: str, longest: int = 6) -> list[str]:
     """The letter pieces of a public SentencePiece vocabulary, in lower case, ``^`` marking a word's start."""
     from sentencepiece import SentencePieceProcessor
@@ -222,7 +228,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
             names = scores.model.languages
             numbers = []
             for text in texts[at : at + TEXTS]:
-                words = LETTERS.findall((text.as_py() or "").lower()) if names else []
+                words = words_of(text.as_py()) if names else []
                 numbers.append(np.fromiter(map(scores.__getitem__, words), dtype=np.int64, count=len(words)))
             scores.score_new()
             for words in numbers:

@@ -315,7 +315,7 @@ def test_small_sources_come_near_their_targets(spark):
 
 
 def test_signs_are_no_letters():
-    assert language.LETTERS.findall("½ ² ① 3 _ Ⅷ é x² 一") == ["é", "x", "一"]
+    assert language.words_of("½ ² ① 3 _ Ⅷ É x²y 一") == ["é", "x", "y", "一"] and language.words_of(None) == language.words_of("½") == []
 
 
 def test_lines_that_differ_in_white_space_around_them_are_one(spark):

@@ -196,6 +196,25 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     return joined.withColumn(name, rank.cast("bigint")).drop("_pid", "_mid", "_first", "_before")
 
 
+def running_total_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the running total of ``value`` within each ``keys`` group under ``order``, skew-tolerant.
+
+    As in :func:`rank_within`, a key holding many rows is spread over several
+    sorted partitions.  Each slice of a key is summed by itself; the sums of a
+    key's earlier slices (a few rows per key) are added to it.  ``order`` must
+    make the order total and ``value`` must be a decimal without nulls.
+    """
+    cols = [*keys, *order]
+    s = _stored_in_order(df.repartitionByRange(*cols).sortWithinPartitions(*cols))
+    earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = s.groupBy("_pid", *keys).agg(F.sum(value).alias("_sum"))
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
+    so_far = Window.partitionBy("_pid", *keys).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+    summed = s.withColumn("_so_far", F.sum(value).over(so_far))
+    joined = join_keys_null_safe(summed, slices, ["_pid", *keys], "inner")
+    return joined.select(*df.columns, (F.col("_before") + F.col("_so_far")).alias(name))
+
+
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row.
 

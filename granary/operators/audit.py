@@ -11,9 +11,10 @@ each difference.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions import latest_per_key, lit_date, money
@@ -30,6 +31,64 @@ DRIFT_CAUSES = (
     "other",
 )
 
+#: Columns that refer to another table, with that table and its key.
+RELATIONS = {
+    "invoices.customer_id": "partners.partner_id",
+    "installments.partner_id": "partners.partner_id",
+    "purchase_orders.supplier_id": "partners.partner_id",
+    "invoice_lines.invoice_id": "invoices.invoice_id",
+    "installments.invoice_id": "invoices.invoice_id",
+    "invoice_lines.order_id": "sales_orders.order_id",
+    "invoice_lines.product_id": "products.product_id",
+    "settlements.installment_id": "installments.installment_id",
+    "postings.entry_id": "entries.entry_id",
+    "postings.account_id": "accounts.account_id",
+}
+
+
+def relation_coverage(tables: Mapping[str, DataFrame], relations: Mapping[str, str] = RELATIONS) -> DataFrame:
+    """How many rows of each relation refer to a row that is there, to one that is missing, or to none.
+
+    Both sides of ``relations`` are written ``table.column``.  References are
+    compared as trimmed text.  Rows are counted by reference before they are
+    looked up, and all relations share that count and one join, so a reference
+    that most rows share costs no more than any other.  Relations of empty
+    tables are listed with zeros.
+    """
+
+    def values(column: str) -> Column:
+        return F.trim(F.col(column).cast("string")).alias("value")
+
+    def union(parts: list[DataFrame]) -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def column(name: str) -> tuple[DataFrame, str]:
+        table, field = name.split(".")
+        return tables[table], field
+
+    uses = []
+    for relation, target in relations.items():
+        rows, field = column(relation)
+        uses.append(rows.select(F.lit(relation).alias("relation"), F.lit(target).alias("target"), values(field)))
+    keys = []
+    for target in dict.fromkeys(relations.values()):
+        rows, field = column(target)
+        keys.append(rows.select(F.lit(target).alias("target"), values(field), F.lit(True).alias("known")))
+    used = union(uses).groupBy("relation", "target", "value").agg(F.count(F.lit(1)).alias("n"))
+    looked_up = used.join(union(keys).distinct(), ["target", "value"], "left")
+    empty = F.col("value").isNull() | (F.col("value") == "")
+    missing = ~empty & F.col("known").isNull()
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    counted = looked_up.groupBy("relation").agg(
+        F.sum("n").alias("rows"), total(empty).alias("empty"), total(~empty & F.col("known")).alias("found"),
+        total(missing).alias("missing"), F.count_if(missing).alias("missing_keys"),
+    )
+    spark = counted.sparkSession
+    return spark.createDataFrame([(r,) for r in relations], "relation string").join(counted, "relation", "left").na.fill(0)
+
 
 def payable_exclusions(
     installments: DataFrame,

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions import lit_date, money
-from granary.operators.finance import DEFAULT_AS_OF, installment_balances, is_open, latest_settlements
+from granary.functions.columns import running_total_within
+from granary.operators.finance import CREDIT_TYPES, DEFAULT_AS_OF, installment_balances, is_open, latest_settlements
 
 
 def partner_punctuality(
@@ -77,3 +80,40 @@ def open_titles_in_full(
         F.col("face").cast("decimal(38,9)").alias("face"), F.col("paid").cast("decimal(38,9)").alias("paid"),
         F.col("balance").cast("decimal(38,2)").alias("balance"), "state",
     )
+
+
+def partner_statement(
+    installments: DataFrame,
+    settlements: DataFrame,
+    side: str | None = None,
+    partner_id: str | None = None,
+    credit_types: Sequence[str] = CREDIT_TYPES,
+) -> DataFrame:
+    """Charges and payments of every customer and supplier in order of date, with the running balance.
+
+    A charge is an installment that isn't cancelled, at its face; a payment is
+    the principal of a normal settlement of one, taken off.  Documents of
+    ``credit_types`` count the other way round.  On one day charges come before
+    payments.  Each side of a partner has a statement of its own.
+    """
+    counted = installments.where(~F.trim("status").isin("C", "CA"))
+    if side is not None:
+        counted = counted.where(F.col("side") == side)
+    if partner_id is not None:
+        counted = counted.where(F.col("partner_id") == partner_id)
+    sign = F.when(F.trim("doc_type").isin(*credit_types), -1).otherwise(1)
+    owner = counted.select("installment_id", "side", "partner_id", sign.alias("_sign"))
+    current = latest_settlements(settlements.select("settlement_id", "installment_id", "status", "paid_date", "principal", "changed_at"))
+
+    def movement(rows: DataFrame, kind: str, key: str, day: str, amount: Column) -> DataFrame:
+        return rows.select(
+            "side", "partner_id", F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col(day).alias("day"),
+            amount.cast("decimal(38,2)").alias("amount"),
+        )
+
+    charges = movement(counted, "charge", "installment_id", "issue_date", F.col("amount") * sign)
+    normal = current.where(F.trim("status") == "N").join(owner, "installment_id")
+    payments = movement(normal, "payment", "settlement_id", "paid_date", -F.col("principal") * F.col("_sign"))
+    moved = charges.unionByName(payments)
+    stated = running_total_within(moved, ["side", "partner_id"], ["day", "kind", "id"], "amount", "balance")
+    return stated.withColumn("balance", money("balance"))

@@ -374,3 +374,42 @@ def customer_search(partners: DataFrame, text: str) -> DataFrame:
         F.when(email != "", email).alias("email"),
         F.coalesce(F.col("status") == "A", F.lit(False)).alias("active"),
     )
+
+
+def sales_margin(invoices: DataFrame, lines: DataFrame, purchase_orders: DataFrame) -> DataFrame:
+    """What each product earned per branch and month, against its price when last ordered before the sale.
+
+    A sale costs the highest price on the latest day, up to its own, on which
+    the product was ordered anywhere; cancelled orders and free lines don't
+    count.  Sales without such a price are in ``sold`` and ``revenue`` only.
+
+    Sales are summed by day first, so the search for a price handles one row
+    per product and day, however often a product is sold.
+    """
+    sales = invoices.where((F.col("status") == CONFIRMED) & (F.col("direction") == "2"))
+    daily = (
+        lines.join(sales.select("invoice_id", "branch_id", "issue_date"), "invoice_id")
+        .groupBy("branch_id", "product_id", F.col("issue_date").alias("day"))
+        .agg(F.sum("quantity").alias("sold"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+    )
+    prices = (
+        purchase_orders.where(F.col("status") != "C").select(F.col("order_date").alias("day"), F.inline("lines"))
+        .where("unit_price > 0").groupBy("product_id", "day").agg(F.max("unit_price").alias("ordered_at"))
+    )
+    so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    known = (
+        daily.select("product_id", "day").distinct().join(prices, ["product_id", "day"], "full")
+        .withColumn("price", F.last("ordered_at", ignorenulls=True).over(so_far)).where("price IS NOT NULL").drop("ordered_at")
+    )
+    priced = F.col("price").isNotNull()
+    cost = F.col("sold").cast("decimal(18,4)") * F.col("price")
+    return (
+        daily.join(known, ["product_id", "day"], "left")
+        .groupBy("branch_id", "product_id", F.trunc("day", "month").alias("month"))
+        .agg(
+            F.sum("sold").cast("decimal(38,4)").alias("sold"), money(F.sum("revenue")).alias("revenue"),
+            F.coalesce(F.sum(F.when(priced, F.col("sold"))), F.lit(0)).cast("decimal(38,4)").alias("priced"),
+            money(F.sum(cost)).alias("cost"),
+            money(F.sum(F.when(priced, F.col("revenue"))) - F.sum(cost)).alias("margin"),
+        )
+    )

@@ -28,6 +28,13 @@ def payable_exclusions(spark: SparkSession, root: str) -> DataFrame:
     return aud.payable_exclusions(Tables(spark, root).installments)
 
 
+def relation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How completely the replicated tables refer to each other."""
+    tables = {name.split(".")[0] for pair in aud.RELATIONS.items() for name in pair}
+    t = Tables(spark, root, trim_codes=False)
+    return aud.relation_coverage({name: getattr(t, name) for name in tables})
+
+
 def balances_with_write_off(
     spark: SparkSession,
     root: str,
@@ -245,3 +252,12 @@ SELECT i.installment_id, i.side, i.title_id, i.branch_id, i.partner_id, i.doc_ty
   i.index_id, i.balance, i.converted, c.installment_id IS NOT NULL AS refreshed
 FROM items i LEFT JOIN changed c USING (installment_id)
 """
+
+_RELATION_SQL = """SELECT '{table}.{column}' AS relation, count(*) AS rows, count(*) FILTER (coalesce(v, '') = '') AS empty,
+    count(*) FILTER (v <> '' AND k IS NOT NULL) AS found, count(*) FILTER (v <> '' AND k IS NULL) AS missing,
+    count(DISTINCT v) FILTER (v <> '' AND k IS NULL) AS missing_keys
+FROM (SELECT trim({column}::VARCHAR) AS v FROM {table}) LEFT JOIN (SELECT DISTINCT trim({key}::VARCHAR) AS k FROM {target}) ON v = k"""
+RELATION_COVERAGE_SQL = " UNION ALL ".join(
+    _RELATION_SQL.format(table=table, column=column, target=target, key=key)
+    for (table, column), (target, key) in ((a.split("."), b.split(".")) for a, b in aud.RELATIONS.items())
+)

@@ -16,6 +16,12 @@ def net_revenue(spark: SparkSession, root: str, rule_set: str = "FAT", status: s
     return sal.net_revenue(t.invoices, t.invoice_lines, t.operation_rules, rule_set, status, start, end)
 
 
+def sales_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's sales per branch and month against what it cost when last ordered."""
+    t = Tables(spark, root, trim_codes=False)
+    return sal.sales_margin(t.invoices, t.invoice_lines, t.purchase_orders)
+
+
 def invoice_summary(spark: SparkSession, root: str, grain: str = "month", date_field: str = "issue") -> DataFrame:
     """Invoice count and value per period and branch."""
     return sal.invoice_summary(Tables(spark, root).invoices, grain, date_field)
@@ -296,3 +302,14 @@ SELECT date, CAST(strftime(date, '%Y%m%d') AS INT) AS date_key, year(date) AS ye
   dayname(date) AS day_name, dayofweek(date) IN (0, 6) AS is_weekend, last_day(date) = date AS is_month_end
 FROM d
 """
+
+SALES_MARGIN_SQL = """WITH
+o AS (SELECT order_date, unnest(lines) AS x FROM purchase_orders WHERE status <> 'C'),
+c AS (SELECT x.product_id AS product_id, order_date, max(x.unit_price) AS price FROM o WHERE x.unit_price > 0 GROUP BY ALL),
+s AS (SELECT branch_id, product_id, issue_date, quantity AS q, unit_price AS u FROM invoice_lines JOIN invoices USING (invoice_id)
+    WHERE status = '5' AND direction = '2'),
+j AS (SELECT s.*, price FROM s ASOF LEFT JOIN c ON s.product_id = c.product_id AND s.issue_date >= c.order_date)
+SELECT branch_id, product_id, date_trunc('month', issue_date)::DATE AS month, sum(q) AS sold, round(sum(q * u), 2) AS revenue,
+    coalesce(sum(q) FILTER (price IS NOT NULL), 0) AS priced, round(sum(q * price), 2) AS cost,
+    round(sum(q * (u - price)), 2) AS margin
+FROM j GROUP BY ALL"""

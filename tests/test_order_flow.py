@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from granary.plans import finance, merges
+from granary.functions.columns import running_total_within
+from granary.plans import audit, finance, merges, sales
 from granary.plans import orders as P
 from tests.oracle import compare, duck
 
@@ -14,6 +15,9 @@ CASES = [
     (P.order_to_cash, P.ORDER_TO_CASH_SQL, ["order_id"]),
     (P.stock_coverage, P.STOCK_COVERAGE_SQL, ["branch_id", "product_id"]),
     (P.partner_punctuality, P.PARTNER_PUNCTUALITY_SQL, ["side", "position"]),
+    (P.partner_statement, P.PARTNER_STATEMENT_SQL, ["kind", "id"]),
+    (sales.sales_margin, sales.SALES_MARGIN_SQL, ["branch_id", "product_id", "month"]),
+    (audit.relation_coverage, audit.RELATION_COVERAGE_SQL, ["relation"]),
     (merges.partner_change_merge, merges.PARTNER_CHANGE_MERGE_SQL, ["partner_id"]),
     (merges.ledger_replica_refresh, merges.LEDGER_REPLICA_REFRESH_SQL, ["posting_id"]),
 ]
@@ -68,3 +72,28 @@ def test_open_titles_hold_all_open_items_and_only_their_titles(spark, sf001):
     assert settled.join(opened, ["side", "title_id"], "left_anti").count() == 0
     assert settled.where("abs(balance) > 0.01 OR paid <= 0").count() == 0
     titles.unpersist()
+
+
+def test_running_totals_hold_where_one_key_fills_several_partitions(spark):
+    rows = spark.range(5000).selectExpr("if(id % 3 = 0, id % 7, null) AS k", "id", "cast(id % 11 - 4 AS decimal(38,2)) AS v")
+    got = running_total_within(rows.repartition(7), ["k"], ["id"], "v", "total").orderBy("id").collect()
+    totals: dict = {}
+    for r in got:
+        totals[r.k] = totals.get(r.k, 0) + r.v
+        assert r.total == totals[r.k]
+    assert len(got) == 5000
+
+
+def test_one_partners_statement_does_not_depend_on_the_others(spark, sf001):
+    whole = P.partner_statement(spark, sf001).persist()
+    side, partner = whole.groupBy("side", "partner_id").count().orderBy("count", ascending=False).first()[:2]
+    alone = P.partner_statement(spark, sf001, side=side, partner_id=partner)
+    same = whole.where((whole.side == side) & (whole.partner_id == partner))
+    assert sorted(alone.collect()) == sorted(same.collect())
+    whole.unpersist()
+
+
+def test_relations_of_empty_tables_are_listed(spark):
+    tables = {n: spark.createDataFrame([], "a string, b string") for n in ("x", "y")}
+    got = audit.aud.relation_coverage(tables, {"x.b": "y.a"}).collect()
+    assert [tuple(r) for r in got] == [("x.b", 0, 0, 0, 0, 0)]

@@ -13,68 +13,93 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from granary.llm.text import fresh_name
+
 TOKEN = re.compile(r"\w+")
-#: The chi-squared value from which a word's link with the label is taken for real.
-CERTAIN = 30
-#: Letters of a stem.
-STEM = 4
-#: Examples whose highest term weights are kept together.
-BLOCK = 256
+#: Examples that a word's link with the label is drawn towards none by.
+PRIOR = 5
+#: What a word weighs that has no link with the label.
+LEAST = 0.05
+#: Examples whose highest weights are kept together.
+BLOCK = 32
 
 
 def term_counts(text: str | None) -> Counter:
-    """Words of a text in lower case, and the stems that their inflected forms share."""
-    words = Counter(TOKEN.findall((text or "").lower()))
-    stems: Counter = Counter()
-    for word, n in words.items():
-        if len(word) > STEM:
-            stems[word[:STEM] + "*"] += n
-    words.update(stems)
-    return words
+    """The words of a text in lower case."""
+    return Counter(TOKEN.findall((text or "").lower()))
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all half-open spans, one span after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled examples as an inverted index, and how their votes become a score.
+    """Labelled examples as a block-max inverted index, and how their votes become a score.
 
-    ``weights[b, t]`` holds the weights of term ``t`` in the examples of block
-    ``b``, and ``peaks[t, b]`` the highest of them.
+    A word's postings (``example``, ``weight``) stand together, in order of
+    the examples.  They are parted by blocks of examples: ``heads[t]`` is the
+    first part of word ``t``, ``starts`` tells where a part begins, ``block``
+    which block it is of and ``peak`` its highest weight.
     """
 
     terms: dict[str, int]
-    idf: np.ndarray
-    weights: np.ndarray
-    peaks: np.ndarray
+    value: np.ndarray
+    unknown: float
+    example: np.ndarray
+    weight: np.ndarray
+    heads: np.ndarray
+    starts: np.ndarray
+    block: np.ndarray
+    peak: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
     curve: np.ndarray
 
-    def nearest(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and exact cosines of the nearest examples that share a term.
-
-        A block's peaks bound the cosine of every example in it.  Blocks are
-        visited from the highest bound down, until none can hold a better one.
-        """
+    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Known words of a text with their weights, at length one over all of its words."""
         known = [(self.terms[t], n) for t, n in counts.items() if t in self.terms]
-        if not known or not len(self.ids):
+        if not known:
             return np.empty(0, int), np.empty(0)
         at, n = np.array(known).T
-        query = (1 + np.log(n)) * self.idf[at]
-        query = (query / np.linalg.norm(query)).astype(np.float32)
-        bounds = query @ self.peaks[at]
-        found, cosines = np.empty(0, int), np.empty(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            worst = cosines[-1] if len(cosines) == self.neighbours else 0
-            if bounds[block] <= worst:
-                break
-            scores = query @ self.weights[block][at]
-            better = np.flatnonzero(scores > worst)
-            found = np.concatenate([found, better + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[better]])
-            order = np.argsort(-cosines, kind="stable")[: self.neighbours]
-            found, cosines = found[order], cosines[order]
-        return found, cosines
+        weights = n * self.value[at]
+        others = sum(n * n for t, n in counts.items() if t not in self.terms)
+        return at, weights / np.sqrt(weights @ weights + others * self.unknown**2)
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and exact cosines of the nearest examples that share a word, leaving out ``but``.
+
+        The peaks of a text's words bound its cosine with every example of a
+        block.  The most promising blocks are searched first; of the others,
+        only those that can still hold a nearer example.
+        """
+        if not len(at) or not len(self.ids):
+            return np.empty(0, int), np.empty(0)
+        parts = _spans(self.heads[at], self.heads[at + 1])
+        factor = np.repeat(weights, self.heads[at + 1] - self.heads[at])
+        bounds = np.bincount(self.block[parts], factor * self.peak[parts], -(-len(self.ids) // BLOCK))
+        first = np.argsort(-bounds, kind="stable")[: 1 + -(-self.neighbours // BLOCK)]
+        cosines = np.zeros(len(self.ids))
+        chosen = np.zeros(len(bounds), bool)
+        chosen[first] = True
+        for _ in range(2):
+            here = chosen[self.block[parts]]
+            begin, end = self.starts[parts[here]], self.starts[parts[here] + 1]
+            postings = _spans(begin, end)
+            cosines += np.bincount(
+                self.example[postings], np.repeat(factor[here], end - begin) * self.weight[postings], len(cosines)
+            )
+            if but >= 0:
+                cosines[but] = 0
+            worst = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0
+            chosen = bounds >= max(worst, 1e-12)
+            chosen[first] = False
+        found = np.argsort(-cosines, kind="stable")[: self.neighbours]
+        found = found[cosines[found] > 0]
+        return found, cosines[found]
 
     def score(self, found: np.ndarray, cosines: np.ndarray) -> float:
         return float(_curve(_votes(self.toxic[found], cosines), self.curve))
@@ -100,95 +125,128 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ridge:
     return curve
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, per_class: int = 1000, terms: int = 1024, neighbours: int = 15
-) -> Examples:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1000, neighbours: int = 15) -> Examples:
     """Index a bounded sample of labelled documents.
 
     At most ``per_class`` documents of each label are examples, chosen by a hash
-    of their id; copies count once.  The index holds the ``terms`` words whose presence depends
-    most on the label and not by chance, so it never exceeds ``2 * per_class * terms`` weights.
-    The votes that examples get from each other set the curve from votes to a
-    probability.  Null labels are left out; of conflicting ones toxic holds.
-    Without examples of both labels every score is the share of toxic labels.
+    of their id; their whole texts are indexed.  A word weighs as often as it
+    occurs, times its inverse frequency among all of ``docs``, times its link
+    with the label among the examples, so that the many words that tell nothing
+    don't drown the few that do; none weighs nothing.  The votes that examples
+    get from each other set the curve from votes to a probability.
+
+    Null labels are left out; of conflicting ones toxic holds.  Copies count
+    once; of several texts with one id the first in order does.  Without
+    examples of both labels every score is the share of toxic labels.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    # Only ids with a low hash can be among the first, so no task sorts all labels of a class.
+    enough = {y: min(1.0, (2 * per_class + 100) / max(1, sizes.get(y, 0))) for y in (0, 1)}
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    low = known.where(place <= F.when(F.col("toxic") == 1, enough[1]).otherwise(enough[0]))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_class).drop("_place")
+    sample = low.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_class).drop("place")
     texts = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).select("doc_id", "toxic", "text")
-        .dropDuplicates(["doc_id"])
+        .groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            rows = [(i, y, t, n) for i, y, text in part.itertuples(index=False) for t, n in term_counts(text).items()]
-            yield pd.DataFrame(rows, columns=["doc_id", "toxic", "term", "n"])
-
-    counts = texts.mapInPandas(counted, "doc_id bigint, toxic int, term string, n int").persist()
-    try:
-        return _index(counts, texts, sizes, terms, neighbours)
-    finally:
-        counts.unpersist()
-
-
-def _index(counts: DataFrame, texts: DataFrame, sizes: dict[int, int], terms: int, neighbours: int) -> Examples:
-    examples = texts.select("doc_id", "toxic").toPandas().sort_values(["toxic", "doc_id"]).reset_index(drop=True)
-    n1, n = int(examples.toxic.sum()), len(examples)
-    n0 = n - n1
-    with_term = F.col("t1") + F.col("t0")
-    excess = F.col("t1") * float(n0) - F.col("t0") * float(n1)
-    chosen = (
-        counts.groupBy("term").agg(F.sum("toxic").alias("t1"), F.sum(1 - F.col("toxic")).alias("t0"))
-        .withColumn("gain", excess * excess / (with_term * (n + 1 - with_term)))
-        .where((with_term >= 3) & (F.col("gain") * n / max(1, n0 * n1) >= CERTAIN)).orderBy(F.desc("gain"), "term").limit(terms)
-    )
-    vocabulary = chosen.select("term", with_term.alias("df")).toPandas().sort_values("term").reset_index(drop=True)
-    position = {t: i for i, t in enumerate(vocabulary.term)}
-    idf = np.log((1 + n) / (1 + vocabulary.df.to_numpy(float))) + 1
-    entries = counts.join(F.broadcast(chosen.select("term")), "term").toPandas()
-
-    matrix = np.zeros((n, len(position)), dtype=np.float32)
-    row = pd.Series(examples.index, index=examples.doc_id)
-    at = entries.term.map(position).to_numpy(int)
-    matrix[row.loc[entries.doc_id].to_numpy(int), at] = (1 + np.log(entries.n.to_numpy(float))) * idf[at]
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-    # Examples with the same strongest term share a block, which keeps the peaks low.
-    order = np.lexsort((matrix.argmax(axis=1) if len(position) else np.zeros(n), examples.toxic))
-    matrix, examples = matrix[order], examples.iloc[order]
+    @pandas_udf("struct<words:array<string>,times:array<int>>")
+    def counted(batch: pd.Series) -> pd.DataFrame:
+        counts = [term_counts(text) for text in batch]
+        return pd.DataFrame({"words": [list(c) for c in counts], "times": [list(c.values()) for c in counts]})
+
+    examples = texts.select("doc_id", "toxic", counted("text").alias("n")).select("doc_id", "toxic", "n.*").toPandas()
+    examples = examples.sort_values(["toxic", "doc_id"]).reset_index(drop=True)
+    terms = {t: i for i, t in enumerate(sorted({t for words in examples.words for t in words}))}
+    total, frequency = _document_frequencies(docs, terms)
+    return _index(examples, terms, total, frequency, sizes, neighbours)
+
+
+def _document_frequencies(docs: DataFrame, terms: dict[str, int]) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those that hold each term."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # The last place counts the documents themselves.
+        place = shared.value
+        held = np.zeros(len(place) + 1, np.int64)
+        for batch in batches:
+            held[-1] += len(batch)
+            for text in batch.text:
+                held[[place[t] for t in set(TOKEN.findall((text or "").lower())) if t in place]] += 1
+        at = np.flatnonzero(held)
+        yield pd.DataFrame({"term": at, "n": held[at]})
+
+    found = docs.select("text").mapInPandas(tally, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(len(terms) + 1, np.int64)
+    frequency[found.term.to_numpy(int)] = found.n
+    return int(frequency[-1]), frequency[:-1]
+
+
+def _index(
+    examples: pd.DataFrame, terms: dict[str, int], total: int, frequency: np.ndarray, sizes: dict[int, int], neighbours: int
+) -> Examples:
     toxic = examples.toxic.to_numpy(int)
+    n, n1 = len(toxic), int(toxic.sum())
+    lengths = examples.words.map(len).to_numpy(int)
+    row = np.repeat(np.arange(n), lengths)
+    term = np.array([terms[t] for words in examples.words for t in words], int)
+    times = np.concatenate([np.empty(0), *examples.times])
+
+    share = min(max(n1 / max(1, n), 1e-6), 1 - 1e-6)
+    with_term = np.bincount(term, minlength=len(terms))
+    rate = (np.bincount(term, toxic[row], len(terms)) + PRIOR * share) / (with_term + PRIOR)
+    link = LEAST + np.abs(rate - share) / np.sqrt(share * (1 - share))
+    value = (np.log((1 + total) / (1 + frequency)) + 1) * link
+    weight = times * value[term]
+    weight /= np.sqrt(np.bincount(row, weight**2, n))[row]
+
+    # Examples with the same strongest word share a block, which keeps the peaks low.
+    strongest = np.full(n, -1)
+    by_weight = np.argsort(weight, kind="stable")
+    strongest[row[by_weight]] = term[by_weight]
+    order = np.lexsort((strongest, toxic))
+    moved = np.empty(n, int)
+    moved[order] = np.arange(n)
+    row, toxic, ids = moved[row], toxic[order], examples.doc_id.to_numpy(int)[order]
+
+    order = np.lexsort((row, term))
+    row, term, weight = row[order], term[order], weight[order]
+    block = row // BLOCK
+    opens = np.flatnonzero(np.diff(term, prepend=-1).astype(bool) | np.diff(block, prepend=-1).astype(bool))
+    index = Examples(
+        terms, value, (np.log((1 + total) / 2) + 1) * LEAST, row, weight, np.searchsorted(term[opens], np.arange(len(terms) + 1)),
+        np.append(opens, len(row)), block[opens], np.maximum.reduceat(weight, opens) if len(opens) else weight,
+        ids, toxic, neighbours, np.zeros(3),
+    )
 
+    labelled = max(1, sum(sizes.values()))
+    if not 0 < n1 < n:
+        odds = (sizes.get(1, 0) / labelled + 1e-6) / (sizes.get(0, 0) / labelled + 1e-6)
+        index.curve[0] = np.log(odds)
+        return index
     votes = np.zeros((n, 3))
+    by_row = np.argsort(row, kind="stable")
+    ends = np.searchsorted(row[by_row], np.arange(n + 1))
     for i in range(n):
-        cosines = matrix @ matrix[i]
-        cosines[i] = 0
-        near = np.argsort(-cosines, kind="stable")[:neighbours]
-        votes[i] = _votes(toxic[near], cosines[near])
-    share = {y: sizes.get(y, 0) / max(1, sum(sizes.values())) for y in (0, 1)}
-    if n0 and n1:
-        weight = np.where(toxic == 1, share[1] / n1, share[0] / n0) * n
-        curve = _calibrate(votes, toxic, weight)
-    else:
-        odds = (share[1] + 1e-6) / (share[0] + 1e-6)
-        curve = np.array([np.log(odds), 0.0, 0.0])
-
-    blocks = -(-n // BLOCK)
-    padded = np.zeros((blocks * BLOCK, len(position)), dtype=np.float32)
-    padded[:n] = matrix
-    weights = np.ascontiguousarray(padded.reshape(blocks, BLOCK, len(position)).transpose(0, 2, 1))
-    peaks = np.ascontiguousarray(weights.max(axis=2, initial=0).T)
-    ids, labels = np.zeros(blocks * BLOCK, int), np.zeros(blocks * BLOCK, int)
-    ids[:n], labels[:n] = examples.doc_id, toxic
-    return Examples(position, idf, weights, peaks, ids, labels, neighbours, curve)
+        own = by_row[ends[i] : ends[i + 1]]
+        found, cosines = index.nearest(term[own], weight[own], but=i)
+        votes[i] = _votes(toxic[found], cosines)
+    balance = np.where(toxic == 1, sizes[1] / n1, sizes[0] / (n - n1)) * n / labelled
+    index.curve[:] = _calibrate(votes, toxic, balance)
+    return index
 
 
 def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``evidence``, the nearest examples with their cosines and labels.
 
-    Whole texts are read.  A null or empty text, or one without a known term,
-    has no neighbours and gets the score that goes with no votes.
+    Whole texts are read.  A word in no example weighs as one found in a single
+    document that has no link with the label.  A null or empty text, or one
+    without a known word, has no neighbours and gets the score that goes with no
+    votes.  Columns of ``docs`` with the names of the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(examples)
 
@@ -196,7 +254,7 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
     def judged(texts: pd.Series) -> pd.DataFrame:
         index, rows = shared.value, []
         for text in texts:
-            found, cosines = index.nearest(term_counts(text))
+            found, cosines = index.nearest(*index.vector(term_counts(text)))
             evidence = [
                 {"doc_id": int(index.ids[i]), "cosine": float(c), "toxic": int(index.toxic[i])}
                 for i, c in zip(found, cosines)
@@ -204,6 +262,8 @@ def score_toxicity(docs: DataFrame, examples: Examples) -> DataFrame:
             rows.append((index.score(found, cosines), evidence))
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
-    return docs.withColumn("_judged", judged("text")).select(
-        *docs.columns, F.col("_judged.score").alias("toxicity"), F.col("_judged.evidence").alias("evidence")
+    result = fresh_name(docs, "judged")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("toxicity", "evidence")]
+    return docs.withColumn(result, judged("text")).select(
+        *kept, F.col(result)["score"].alias("toxicity"), F.col(result)["evidence"].alias("evidence")
     )

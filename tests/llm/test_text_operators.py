@@ -96,16 +96,44 @@ def test_toxicity_finds_the_exact_nearest(spark):
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, examples).collect()}
     assert all((got[i].toxicity >= 0.5) == y for i, _, y in rows) and len(got) == 402
     assert got[1000].toxicity == got[1001].toxicity < 0.5 and got[1000].evidence == []
-    counts = toxicity.term_counts(rows[0][1])
-    _, cosines = examples.nearest(counts)
-    known = {examples.terms[t]: n for t, n in counts.items() if t in examples.terms}
-    query = np.zeros(len(examples.terms))
-    for t, n in known.items():
-        query[t] = (1 + np.log(n)) * examples.idf[t]
-    every = np.concatenate([query @ block for block in examples.weights]) / np.linalg.norm(query)
-    assert np.allclose(cosines, np.sort(every)[::-1][: len(cosines)], atol=1e-5)
+    # Brute force: every word of every text, weighted anew, against every example.
+    texts = {i: Counter(t.lower().split()) for i, t, _ in rows}
+    held = Counter(w for c in texts.values() for w in c)
+    toxic = {i: int(y) for i, t, y in rows if i in set(examples.ids.tolist())}
+    share = sum(toxic.values()) / len(toxic)
+
+    def vector(words):
+        def link(word):
+            labels_with = [y for i, y in toxic.items() if word in texts[i]]
+            rate = (sum(labels_with) + toxicity.PRIOR * share) / (len(labels_with) + toxicity.PRIOR)
+            return toxicity.LEAST + abs(rate - share) / (share * (1 - share)) ** 0.5
+        weights = {w: n * (np.log(403 / (1 + held[w])) + 1) * link(w) for w, n in words.items()}
+        length = sum(v * v for v in weights.values()) ** 0.5
+        return {w: v / length for w, v in weights.items()}
+
+    vectors = {i: vector(texts[i]) for i in toxic}
+    for i in (0, 1, 5, 399):
+        own = vector(texts[i])
+        every = sorted((sum(v * other.get(w, 0) for w, v in own.items()) for other in vectors.values()), reverse=True)
+        assert np.allclose([e.cosine for e in got[i].evidence], every[:15])
     empty = toxicity.fit(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, empty).where("toxicity BETWEEN 0 AND 1").count() == 402
+    assert toxicity.score_toxicity(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0
+    crowded = docs.limit(3).selectExpr("*", "1 AS judged", "2 AS toxicity", "3 AS evidence")
+    assert toxicity.score_toxicity(crowded, examples).columns == ["doc_id", "text", "judged", "toxicity", "evidence"]
+
+
+def test_one_insult_does_not_make_a_long_text_toxic(spark):
+    rng = np.random.default_rng(4)
+    vocabulary = [f"w{i}" for i in range(800)]
+    insults = ["grumbler", "nitwit", "dolt"]  # stand-ins for abuse, made up for the test
+    rows = [(i, " ".join([*rng.choice(vocabulary, 90), *(insults if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    examples = toxicity.fit(docs, docs.select("doc_id", "toxic"))
+    long = " ".join(rng.choice(vocabulary, 3000))
+    texts = [(1, long), (2, long + " nitwit"), (3, " ".join(rng.choice(vocabulary, 60)) + " grumbler dolt")]
+    got = toxicity.score_toxicity(spark.createDataFrame(texts, "doc_id bigint, text string"), examples).collect()
+    assert [r.toxicity >= 0.5 for r in got] == [False, False, True]
 
 
 def test_forward_sums_all_segmentations():

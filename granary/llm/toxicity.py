@@ -21,7 +21,9 @@ PRIOR = 5
 #: What a word weighs that has no link with the label.
 LEAST = 0.05
 #: Examples whose highest weights are kept together.
-BLOCK = 32
+BLOCK = 128
+#: A word is frequent from one in so many examples.
+FREQUENT = 16
 
 
 def term_counts(text: str | None) -> Counter:
@@ -39,21 +41,22 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 class Examples:
     """Labelled examples as a block-max inverted index, and how their votes become a score.
 
-    A word's postings (``example``, ``weight``) stand together, in order of
-    the examples.  They are parted by blocks of examples: ``heads[t]`` is the
-    first part of word ``t``, ``starts`` tells where a part begins, ``block``
-    which block it is of and ``peak`` its highest weight.
+    ``value[t]`` is what word ``t`` weighs in a text.  Rare words have postings:
+    those of word ``t`` stand from ``heads[t]`` on in ``example`` and ``weight``.
+    Frequent words have numbers of their own (``frequent[t]``, else -1):
+    ``rows[b, f]`` holds the weights of word ``f`` in the examples of block
+    ``b``, and ``peaks[f, b]`` the highest of them.
     """
 
     terms: dict[str, int]
     value: np.ndarray
     unknown: float
+    heads: np.ndarray
     example: np.ndarray
     weight: np.ndarray
-    heads: np.ndarray
-    starts: np.ndarray
-    block: np.ndarray
-    peak: np.ndarray
+    frequent: np.ndarray
+    rows: np.ndarray
+    peaks: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
@@ -61,44 +64,46 @@ class Examples:
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Known words of a text with their weights, at length one over all of its words."""
-        known = [(self.terms[t], n) for t, n in counts.items() if t in self.terms]
-        if not known:
-            return np.empty(0, int), np.empty(0)
-        at, n = np.array(known).T
-        weights = n * self.value[at]
-        others = sum(n * n for t, n in counts.items() if t not in self.terms)
-        return at, weights / np.sqrt(weights @ weights + others * self.unknown**2)
+        at = np.fromiter((self.terms.get(t, -1) for t in counts), int, len(counts))
+        times = np.fromiter(counts.values(), float, len(counts))
+        known = at >= 0
+        weights = times * np.where(known, self.value[at], self.unknown) if len(self.value) else times
+        return at[known], weights[known] / np.sqrt(max(weights @ weights, 1e-12))
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and exact cosines of the nearest examples that share a word, leaving out ``but``.
 
-        The peaks of a text's words bound its cosine with every example of a
-        block.  The most promising blocks are searched first; of the others,
-        only those that can still hold a nearer example.
+        The rare words of a text are looked up in all examples.  With the peaks
+        of its frequent words they bound the cosines of each block.  The most
+        promising blocks are finished first; of the others, only those that can
+        still hold a nearer example.
         """
         if not len(at) or not len(self.ids):
             return np.empty(0, int), np.empty(0)
-        parts = _spans(self.heads[at], self.heads[at + 1])
-        factor = np.repeat(weights, self.heads[at + 1] - self.heads[at])
-        bounds = np.bincount(self.block[parts], factor * self.peak[parts], -(-len(self.ids) // BLOCK))
-        first = np.argsort(-bounds, kind="stable")[: 1 + -(-self.neighbours // BLOCK)]
-        cosines = np.zeros(len(self.ids))
-        chosen = np.zeros(len(bounds), bool)
-        chosen[first] = True
-        for _ in range(2):
-            here = chosen[self.block[parts]]
-            begin, end = self.starts[parts[here]], self.starts[parts[here] + 1]
-            postings = _spans(begin, end)
-            cosines += np.bincount(
-                self.example[postings], np.repeat(factor[here], end - begin) * self.weight[postings], len(cosines)
-            )
-            if but >= 0:
-                cosines[but] = 0
-            worst = np.partition(cosines, -self.neighbours)[-self.neighbours] if len(cosines) > self.neighbours else 0
-            chosen = bounds >= max(worst, 1e-12)
-            chosen[first] = False
-        found = np.argsort(-cosines, kind="stable")[: self.neighbours]
-        found = found[cosines[found] > 0]
+        begin, end = self.heads[at], self.heads[at + 1]
+        postings = _spans(begin, end)
+        added = np.repeat(weights, end - begin) * self.weight[postings]
+        cosines = np.bincount(self.example[postings], added, self.rows.shape[0] * BLOCK).astype(float).reshape(-1, BLOCK)
+        frequent = self.frequent[at]
+        factor, frequent = weights[frequent >= 0], frequent[frequent >= 0]
+        bounds = cosines.max(axis=1) + factor @ self.peaks[frequent]
+        done, worst = np.zeros(len(bounds), bool), 0.0
+        for count, block in enumerate(np.argsort(-bounds, kind="stable")):
+            if bounds[block] < worst:
+                break
+            cosines[block] += factor @ self.rows[block][frequent]
+            done[block] = True
+            if count % 4 == 0:
+                finished = cosines[done].ravel()
+                if len(finished) > self.neighbours + 1:
+                    # One more than wanted, as ``but`` may be among them.
+                    worst = np.partition(finished, -self.neighbours - 1)[-self.neighbours - 1]
+        cosines[~done] = 0
+        cosines = cosines.ravel()
+        if but >= 0:
+            cosines[but] = 0
+        near = np.flatnonzero(cosines >= max(worst, 1e-12))
+        found = near[np.argsort(-cosines[near], kind="stable")[: self.neighbours]]
         return found, cosines[found]
 
     def score(self, found: np.ndarray, cosines: np.ndarray) -> float:
@@ -204,23 +209,25 @@ def _index(
     weight = times * value[term]
     weight /= np.sqrt(np.bincount(row, weight**2, n))[row]
 
-    # Examples with the same strongest word share a block, which keeps the peaks low.
-    strongest = np.full(n, -1)
-    by_weight = np.argsort(weight, kind="stable")
-    strongest[row[by_weight]] = term[by_weight]
-    order = np.lexsort((strongest, toxic))
+    # Examples with the same strongest and most common words share a block, which keeps the peaks low.
+    strongest, commonest = np.full(n, -1), np.full(n, -1)
+    for best, measure in ((strongest, weight * (with_term[term] >= 3)), (commonest, with_term[term])):
+        by_measure = np.argsort(measure, kind="stable")
+        best[row[by_measure]] = term[by_measure]
+    order = np.lexsort((strongest, commonest, toxic))
     moved = np.empty(n, int)
     moved[order] = np.arange(n)
     row, toxic, ids = moved[row], toxic[order], examples.doc_id.to_numpy(int)[order]
 
-    order = np.lexsort((row, term))
-    row, term, weight = row[order], term[order], weight[order]
-    block = row // BLOCK
-    opens = np.flatnonzero(np.diff(term, prepend=-1).astype(bool) | np.diff(block, prepend=-1).astype(bool))
+    often = with_term * FREQUENT > n
+    frequent = np.where(often, np.cumsum(often) - 1, -1)
+    rows = np.zeros((-(-n // BLOCK), int(often.sum()), BLOCK))
+    common = often[term]
+    rows[row[common] // BLOCK, frequent[term[common]], row[common] % BLOCK] = weight[common]
+    by_term = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
     index = Examples(
-        terms, value, (np.log((1 + total) / 2) + 1) * LEAST, row, weight, np.searchsorted(term[opens], np.arange(len(terms) + 1)),
-        np.append(opens, len(row)), block[opens], np.maximum.reduceat(weight, opens) if len(opens) else weight,
-        ids, toxic, neighbours, np.zeros(3),
+        terms, value, (np.log((1 + total) / 2) + 1) * LEAST, np.searchsorted(term[by_term], np.arange(len(terms) + 1)),
+        row[by_term], weight[by_term], frequent, rows, rows.max(axis=2, initial=0).T.copy(), ids, toxic, neighbours, np.zeros(3),
     )
 
     labelled = max(1, sum(sizes.values()))

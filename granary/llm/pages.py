@@ -33,6 +33,12 @@ BESIDE = re.compile(
     r"replies|respond|share|sharing|sidebar|social|sponsored|subscribe|widget)(?![a-z])",
     re.I,
 )
+#: Names of elements that hold readers' comments, however long; a name like ``comments-open`` only tells that a page has some.
+COMMENTS = re.compile(
+    r"(?:(?:user|reader)s?[-_]?)?comments?(?:[-_]?(?:area|block|body|container|content|list|section|text|thread|wrapper))?"
+    r"|disqus(?:[-_]thread)?|replies|respond",
+    re.I,
+)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HEADING = re.compile("h[1-6]")
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -76,7 +82,10 @@ def _is_beside(tag: str, more: str, node: Node) -> bool:
         return True
     if tag == "header":
         return _article(node) is None
-    return tag not in ("html", "body", "article", "main") and bool(more and HIDDEN.search(more))
+    if tag in ("html", "body", "article", "main") or not more:
+        return False
+    names = (name for found in NAMED.findall(more) for name in "".join(found).split())
+    return bool(HIDDEN.search(more)) or any(COMMENTS.fullmatch(name) for name in names)
 
 
 def _seems_beside(tag: str, more: str) -> bool:
@@ -190,7 +199,9 @@ def main_text(html: str | None) -> str:
     on.  A container's points are again discounted by its links.  Siblings stay
     that have a fifth of the best one's points or are paragraphs of their own.
     Where the best container is or lies in an article or main element, all
-    blocks of that element stay, headings and short sections included.
+    blocks of that element stay, headings and short sections included.  On other
+    pages, what lies between the first and the last block that stays does so too
+    unless a fourth of it is links, and so do headings right before the first.
     """
     blocks = read_blocks(html or "")
     nodes: dict[int, Node] = {}
@@ -226,7 +237,15 @@ def main_text(html: str | None) -> str:
             here = here.parent
         return False
 
-    return "\n\n".join(text for node, text, _ in blocks if belongs(node))
+    stays = [belongs(node) for node, _, _ in blocks]
+    if not article and any(stays):
+        first, last = stays.index(True), len(stays) - 1 - stays[::-1].index(True)
+        for i in range(first, last):
+            stays[i] |= blocks[i][2] < len(blocks[i][1]) / 4
+        while first and HEADING.fullmatch(blocks[first - 1][0].tag) and not blocks[first - 1][2]:
+            first -= 1
+            stays[first] = True
+    return "\n\n".join(text for (_, text, _), stay in zip(blocks, stays) if stay)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

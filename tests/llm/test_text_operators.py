@@ -352,3 +352,26 @@ def test_lines_that_differ_in_white_space_around_them_are_one(spark):
     texts = [f"{line}\r\nfirst {own}", f"\t{line}\nsecond {own}", f"{line} \nthird {own}"]
     docs = spark.createDataFrame([(i, f"s{i}", t) for i, t in enumerate(texts)], "doc_id bigint, source string, text string")
     assert [r.lines_removed for r in lines.remove_boilerplate(docs).orderBy("doc_id").collect()] == [1, 1, 1]
+
+
+# Made-up pages: a short article with long comments, and one whose parts no article element holds together.
+PROSE = "The river rose in spring, as it did each year, and the old mill stood in water up to its door."
+
+
+@pytest.mark.parametrize("name", ['class="comments"', 'id="comment-list"', 'class="wide user-comments"', 'id=disqus_thread'])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_long_comments_are_never_the_main_text(name, article):
+    remarks = "".join(f"<div><p>I don't agree, number {i}, not at all, and {PROSE}</p></div>" for i in range(30))
+    page = f"<body><{article}><p>{PROSE}</p></{article}><div {name}>{remarks}</div></body>"
+    assert pages.main_text(page) == PROSE
+    inside = f"<body><{article} class='post comments-open'><p>{PROSE}</p><section {name}>{remarks}</section></{article}></body>"
+    assert pages.main_text(inside) == PROSE
+
+
+def test_headings_and_short_sections_stay_without_an_article():
+    links = "".join(f"<li><a href='/{i}'>Another page {i}</a></li>" for i in range(9))
+    page = (
+        f"<body><ul>{links}</ul><h1>The mill</h1><div><p>{PROSE}</p><p>{PROSE}</p></div><h2>Since then</h2><div>It is dry.</div>"
+        f"<ul>{links}</ul><div><p>{PROSE}</p><p>{PROSE}</p></div><ul>{links}</ul></body>"
+    )
+    assert pages.main_text(page).split("\n\n") == ["The mill", PROSE, PROSE, "Since then", "It is dry.", PROSE, PROSE]

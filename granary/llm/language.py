@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from granary.llm.text import fresh_name
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Probability of a character that is no piece of the vocabulary.
 UNKNOWN = 1e-7
@@ -217,6 +219,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Every word of the whole text counts.  A text that is null or has no letter
     is ``und`` with score 0, and so is every text if no language was learned.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -238,6 +241,8 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
                 chances.append(0.0 if best is None else float(1 / np.exp(total - total[best]).sum()))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(chances, pa.float64())], ["lang", "score"])
 
-    return docs.withColumn("_predicted", predicted("text")).select(
-        *docs.columns, F.col("_predicted.lang").alias("lang_pred"), F.col("_predicted.score").alias("lang_score")
+    told = fresh_name(docs, "_predicted")
+    return docs.withColumn(told, predicted("text")).select(
+        *[c for c in docs.columns if c not in ("lang_pred", "lang_score")],
+        F.col(told)["lang"].alias("lang_pred"), F.col(told)["score"].alias("lang_score"),
     )

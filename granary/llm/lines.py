@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.llm.text import materialise
+from granary.llm.text import fresh_name, materialise
 
 #: Letters of scripts that put no spaces between words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
@@ -59,7 +59,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
     Returns every row and column of ``docs``, with ``text`` cleaned, and
     ``lines_removed``.  A text without such lines is unchanged, a null text
     stays null, and one made of such lines alone becomes empty.  A null site is
-    a site of its own.
+    a site of its own.  A column ``lines_removed`` of ``docs`` is replaced.
     """
     split = F.split("text", "\n")
     worded = F.filter(split, lambda x: F.regexp_like(x, F.lit(r"[\p{L}\p{N}]")) | (_missing(x, min_words) == 0))
@@ -81,17 +81,19 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 3
         .agg(F.collect_set("line").alias("_gone"), F.collect_set(F.when(F.expr("copy = carrier"), F.col("line"))).alias("_first"))
     )
     # A merge join at every size: the list of lines to drop grows with the corpus.
-    gone = materialise(gone, "boilerplate").withColumnRenamed("copy", "_copy").hint("merge")
-    joined = docs.join(gone, F.xxhash64("text") == F.col("_copy"), "left")
-    kept = F.filter(split, lambda x: ~F.array_contains("_gone", _line(x)))
-    marked = joined.withColumn("_kept", F.when(F.col("_gone").isNotNull(), kept))
-    carried = (F.size("_first") > 0) & (2 * F.length(F.array_join("_kept", "\n")) < F.length("text"))
-    others = F.filter(split, lambda x: ~F.array_contains(F.array_except("_gone", "_first"), _line(x)))
-    marked = marked.withColumn("_kept", F.when(carried, others).otherwise(F.col("_kept")))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size(split) - F.size("_kept"))
+    copy, all_gone, first, rest = (fresh_name(docs, name) for name in ("_copy", "_gone", "_first", "_kept"))
+    gone = materialise(gone, "boilerplate").withColumnsRenamed({"copy": copy, "_gone": all_gone, "_first": first}).hint("merge")
+    joined = docs.join(gone, F.xxhash64("text") == F.col(copy), "left")
+    kept = F.filter(split, lambda x: ~F.array_contains(all_gone, _line(x)))
+    marked = joined.withColumn(rest, F.when(F.col(all_gone).isNotNull(), kept))
+    carried = (F.size(first) > 0) & (2 * F.length(F.array_join(rest, "\n")) < F.length("text"))
+    others = F.filter(split, lambda x: ~F.array_contains(F.array_except(all_gone, first), _line(x)))
+    marked = marked.withColumn(rest, F.when(carried, others).otherwise(F.col(rest)))
+    text = F.when(F.col(all_gone).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    removed = F.when(F.col(all_gone).isNull(), 0).otherwise(F.size(split) - F.size(rest))
     return marked.select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.cast("int").alias("lines_removed")
+        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"],
+        removed.cast("int").alias("lines_removed")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from granary.llm.text import materialise, word_count
+from granary.llm.text import fresh_name, materialise, word_count
 
 #: Blocks that the smallest target is divided into, so that rounding doesn't decide what its source gives.
 LEAST_BLOCKS = 16
@@ -132,10 +132,11 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     without words adds nothing to the mix and is left out.
     """
     mixed = mix_sources(docs, **options).where("taken > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies")
+    key, source, size, times, copy = (fresh_name(docs, name) for name in ("_id", "_source", "_size", "_copies", "_copy"))
+    copies = mixed.groupBy(F.col("doc_id").alias(key), F.col("source").alias(source), F.col("size").alias(size)).agg(
+        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias(times)
     )
-    same = docs.doc_id.eqNullSafe(F.col("_id")) & docs.source.eqNullSafe(F.col("_source")) & (word_count(docs.text) == F.col("_size"))
-    return docs.join(copies.where("_copies > 0"), same).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")
-    ).drop("_copy")
+    same = docs.doc_id.eqNullSafe(F.col(key)) & docs.source.eqNullSafe(F.col(source)) & (word_count(docs.text) == F.col(size))
+    return docs.join(copies.where(F.col(times) > 0), same).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), times)).alias(copy)
+    ).drop(copy)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from granary.llm.components import connected_components
-from granary.llm.text import materialise
+from granary.llm.text import fresh_name, materialise
 
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
 CHUNK = 1 << 16
@@ -132,8 +132,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataF
     All columns of ``docs`` are kept.  Exactly one row of each group stays, also
     where different texts share a ``doc_id`` or have none.
     """
-    row = [F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id")]
-    stay = _grouped(docs, shingle, seed)[2].select(F.col("component_id").alias("doc_id"), "copy").select(*row, F.col("copy").alias("_copy"))
-    keyed = docs.select("*", *row, F.xxhash64("text").alias("_copy"))
-    keys = ["_none", "_id", "_copy"]
+    keys = [fresh_name(docs, name) for name in ("_none", "_id", "_copy")]
+    row = [F.col("doc_id").isNull().alias(keys[0]), F.coalesce("doc_id", F.lit(0)).alias(keys[1])]
+    stay = _grouped(docs, shingle, seed)[2].select(F.col("component_id").alias("doc_id"), "copy").select(*row, F.col("copy").alias(keys[2]))
+    keyed = docs.select("*", *row, F.xxhash64("text").alias(keys[2]))
     return keyed.join(stay, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)

@@ -375,3 +375,14 @@ def test_headings_and_short_sections_stay_without_an_article():
         f"<ul>{links}</ul><div><p>{PROSE}</p><p>{PROSE}</p></div><ul>{links}</ul></body>"
     )
     assert pages.main_text(page).split("\n\n") == ["The mill", PROSE, PROSE, "Since then", "It is dry.", PROSE, PROSE]
+
+
+def test_stages_keep_columns_named_like_their_own(docs):
+    extra = {n: F.lit(7) for n in ("_id", "_copy", "_none", "_source", "_gone", "_first", "_kept", "_predicted", "lines_removed", "lang_pred")}
+    crowded = docs.withColumns(extra)
+    unknown = language.identify(crowded, language.PieceModel([], {}))
+    assert unknown.where("_predicted = 7 AND lang_pred = 'und'").count() == docs.count()
+    for stage in (simhash.keep_one_of_each, mixing.repeat_documents, lines.remove_boilerplate):
+        got, plain = stage(crowded), stage(docs)
+        assert sorted(got.columns) == sorted(crowded.columns)
+        assert got.where("_id = 7 AND _copy = 7 AND _gone = 7 AND _kept = 7").count() == plain.count() > 0

Write each load of a keyed target aside once, without a shuffle

Symptom: ledger_replica_refresh read 28.7 million rows to return 1.9 million, and shuffled every rewritten row twice.
Evidence: A load stored the merged postings, read them to write them aside by part, read that again to count them, and read the stored ones once more to count the removed; other keyed loads counted their rows in the same way.
Fix: Rows go straight from the merge to the files set aside, and are counted on the way by an Observation. They are brought together by part only when they enter the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 615 s, shuffle 2.81 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.99 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6050 -> 2178 s, shuffle 17.50 -> 10.99 GB, spill 2.29 -> 2.29 GB, read 22.52 -> 18.82 GB, longest task 190 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1272 -> 577 s, shuffle 2.80 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.01 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from granary.functions import latest_per_key, lit_date
@@ -68,19 +68,20 @@ def refresh_ledger_copy(copy: KeyedTarget, postings: DataFrame, since: str, over
     postings removed, under ``loads``.
     """
     spark, names = postings.sparkSession, copy.schema.names
-    source, refreshes = postings.select(names), copy.latest_state()[0]
+    source, held, refreshes = postings.select(names), copy.current(), copy.latest_state()[0]
     digests = stored(month_digests(source, names, "entry_date"), "digests")
-    known = month_digests(copy.current(), names, "entry_date")
+    known = month_digests(held, names, "entry_date")
     if refreshes > 1:
         known = spark.read.schema(digests.schema).parquet(f"{folder}/digests/refresh={refreshes}")
     months = differing_months(digests, known)
     newest = F.max("changed_at") - F.make_dt_interval(hours=F.lit(overlap_hours))
-    cursor = copy.current().agg(stamp_text(newest)).first()[0]
-    differing = in_months(months, "entry_date")
-    merged = stored(_refreshed(copy.current().where(differing), source.where(differing), cursor, since), "refreshed")
+    cursor = held.agg(stamp_text(newest)).first()[0]
+    differing, removed = in_months(months, "entry_date"), Observation()
+    merged = _refreshed(held.where(differing), source.where(differing), cursor, since)
+    merged = merged.observe(removed, F.count_if("lost").alias("rows"))
     digests.write.mode("overwrite").parquet(f"{folder}/digests/refresh={refreshes + 1}")
     copy.replace(merged.where("NOT lost").select(names), [month.isoformat() for month in months])
-    load = copy.current().agg(F.max("changed_at").alias("cursor"), F.lit(merged.where("lost").count()).alias("removed"))
+    load = copy.current().agg(F.max("changed_at").alias("cursor"), F.lit(removed.get["rows"]).alias("removed"))
     load.write.mode("append").parquet(f"{folder}/loads")
 
 

@@ -12,7 +12,7 @@ stopped earlier has changed nothing.
 Layout under the target folder::
 
     data/part=<p>/     the table (Parquet)
-    staged/load=<n>/   the parts that load n replaced; no longer read once it is applied
+    staged/load=<n>/   the rows of the parts that load n replaced; no longer read once it is applied
     state/load=<n>/    one JSON row: load, cursor, rows, written_at
     applied/load=<n>/  says that load n has reached ``data``
 """
@@ -24,7 +24,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -118,7 +118,8 @@ class KeyedTarget:
     def replace(self, rows: DataFrame, parts: Iterable[str], cursor: dt.datetime | str | None = None) -> None:
         """Let ``rows`` be all that ``parts`` hold, and store ``cursor`` (by default the one before).
 
-        ``rows`` may come from the table itself.
+        ``rows`` may come from the table itself.  They are computed once and
+        counted as they are written aside; only then are they brought together by part.
         """
         load, before = self.latest_state() or (0, None)
         cursor, load = cursor or before, load + 1
@@ -127,11 +128,12 @@ class KeyedTarget:
         blank = self.spark.createDataFrame([(part,) for part in parts], f"{PART} string")
         blank = blank.select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema], PART)
         staged = rows.select(*names, self.part.alias(PART)).unionByName(blank)
-        staged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(self._folder("staged", f"load={load}"))
-        told = self._read(self._folder("staged", f"load={load}")).where(F.col(self.key).isNotNull()).count()
+        told = Observation()
+        counted = staged.observe(told, F.count(self.key).alias("rows"))
+        counted.write.mode("overwrite").parquet(self._folder("staged", f"load={load}"))
         state = self.spark.range(1).select(
             F.lit(None if cursor is None else str(cursor)).cast("timestamp").alias("cursor"),
-            F.lit(told).cast("bigint").alias("rows"), F.current_timestamp().alias("written_at"),
+            F.lit(told.get["rows"]).cast("bigint").alias("rows"), F.current_timestamp().alias("written_at"),
         )
         state.coalesce(1).write.mode("overwrite").json(self._folder("state", f"load={load}"))
         self._apply(load)

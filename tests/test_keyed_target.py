@@ -68,6 +68,19 @@ def test_an_empty_batch_moves_the_cursor_only(spark, scratch_dir):
     assert (_held(target), target.cursor()) == (set(), T0)
 
 
+def test_a_load_counts_its_rows_as_it_writes_them(spark, scratch_dir, monkeypatch):
+    target, read, folders = _target(spark, scratch_dir, run=10), KeyedTarget._read, []
+    monkeypatch.setattr(KeyedTarget, "_read", lambda self, folder: folders.append(folder) or read(self, folder))
+    twice = spark.createDataFrame([(1, "a", T0), (1, "a", T0), (25, None, T0), (None, "x", T0)], ROWS)
+    target.replace(twice, ["0", "2", "7"])
+    assert folders == [f"{target.path}/staged/load=1"]
+    assert [state.rows for state in target.states().collect()] == [3]
+    assert sorted(r.id for r in target.current().collect()) == [1, 1, 25]
+    target.replace(twice.where("false"), ["2"])
+    assert sorted((state.load, state.rows) for state in target.states().collect()) == [(1, 3), (2, 0)]
+    assert [r.id for r in target.current().collect()] == [1, 1]
+
+
 def test_children_of_changed_parents_are_replaced(spark, scratch_dir):
     schema = "id bigint, parent string, changed_at timestamp"
     rows = spark.createDataFrame([(1, "a", T0), (2, "a", T0), (3, "b", T0)], schema)

Count references and the keys they refer to in one aggregate

Symptom: relation_coverage shuffled 53 MB for 0.11 GB of input.
Evidence: References were counted, shuffled again to be joined with the keys, and the keys were shuffled twice too: once to drop copies and once for the join.
Fix: Each key counts as a row of the relations that refer to it. One aggregate by relation and value then tells how often a value is used and whether it is known, without a join.
Effect: at 1 GB of input CPU 726 -> 427 s, shuffle 0.69 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1957 -> 1192 s, shuffle 3.70 -> 1.89 GB, spill 1.09 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1040 -> 504 MB; with hot keys, at 1 GB of input CPU 649 -> 393 s, shuffle 0.68 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -50,40 +50,35 @@ def relation_coverage(tables: Mapping[str, DataFrame], relations: Mapping[str, s
     """How many rows of each relation refer to a row that is there, to one that is missing, or to none.
 
     Both sides of ``relations`` are written ``table.column``.  References are
-    compared as trimmed text.  Rows are counted by reference before they are
-    looked up, and all relations share that count and one join, so a reference
+    compared as trimmed text.  References and keys are counted together, by
+    relation and value: one aggregate with partial results, so a reference
     that most rows share costs no more than any other.  Relations of empty
     tables are listed with zeros.
     """
 
-    def values(column: str) -> Column:
-        return F.trim(F.col(column).cast("string")).alias("value")
-
-    def union(parts: list[DataFrame]) -> DataFrame:
-        return functools.reduce(DataFrame.unionByName, parts)
-
-    def column(name: str) -> tuple[DataFrame, str]:
+    def column(name: str) -> tuple[DataFrame, Column]:
         table, field = name.split(".")
-        return tables[table], field
+        return tables[table], F.trim(F.col(field).cast("string")).alias("value")
 
-    uses = []
-    for relation, target in relations.items():
-        rows, field = column(relation)
-        uses.append(rows.select(F.lit(relation).alias("relation"), F.lit(target).alias("target"), values(field)))
-    keys = []
+    parts = []
+    for relation in relations:
+        rows, value = column(relation)
+        parts.append(rows.select(F.lit(relation).alias("relation"), value, F.lit(1).alias("uses"), F.lit(0).alias("keys")))
     for target in dict.fromkeys(relations.values()):
-        rows, field = column(target)
-        keys.append(rows.select(F.lit(target).alias("target"), values(field), F.lit(True).alias("known")))
-    used = union(uses).groupBy("relation", "target", "value").agg(F.count(F.lit(1)).alias("n"))
-    looked_up = used.join(union(keys).distinct(), ["target", "value"], "left")
+        rows, value = column(target)
+        referring = F.explode(F.array(*[F.lit(r) for r in relations if relations[r] == target])).alias("relation")
+        parts.append(rows.select(referring, value, F.lit(0).alias("uses"), F.lit(1).alias("keys")))
+    values = functools.reduce(DataFrame.unionByName, parts).groupBy("relation", "value").agg(
+        F.sum("uses").alias("n"), F.max("keys").alias("known")
+    )
     empty = F.col("value").isNull() | (F.col("value") == "")
-    missing = ~empty & F.col("known").isNull()
+    missing = ~empty & (F.col("known") == 0)
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
 
-    counted = looked_up.groupBy("relation").agg(
-        F.sum("n").alias("rows"), total(empty).alias("empty"), total(~empty & F.col("known")).alias("found"),
+    counted = values.groupBy("relation").agg(
+        F.sum("n").alias("rows"), total(empty).alias("empty"), total(~empty & (F.col("known") == 1)).alias("found"),
         total(missing).alias("missing"), F.count_if(missing).alias("missing_keys"),
     )
     spark = counted.sparkSession

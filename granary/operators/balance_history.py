@@ -50,19 +50,19 @@ def open_items_by_month(
     indexed = F.col("index_id").isNotNull()
     # Installments in currency match no quote; numbers instead of their missing index spread them over the tasks of a join.
     quoted = F.coalesce("index_id", F.concat(F.lit("-"), F.pmod("installment_id", F.lit(1000)).cast("string")))
-    issued = installments.where(F.col("issue_date") <= lit_date(last)).withColumns({"qbranch": fin.quote_branch(), "quoted": quoted})
+    issued = installments.where(F.col("issue_date") <= lit_date(last)).withColumn("qbranch", fin.quote_branch())
 
     def in_units(amount: str):
         return F.when(indexed, F.try_divide(F.col(amount), F.col("own_quote"))).otherwise(F.col(amount))
 
-    at_origin = issued.join(exact, ["qbranch", "quoted", "quote_date"], "left")
+    at_origin = issued.withColumn("quoted", quoted).join(exact, ["qbranch", "quoted", "quote_date"], "left")
     items = at_origin.select(
-        "installment_id", "side", "status", "title_id", "doc_type", "due_date", "index_id", "qbranch", "quoted",
+        "installment_id", "side", "status", "title_id", "doc_type", "due_date", "index_id", "qbranch",
         in_units("amount").cast("decimal(38,9)").alias("face"), F.last_day("issue_date").alias("since"),
     )
     paid = fin.counted_settlements(settlements, last).select("installment_id", "principal", "quote_date", "paid_date").join(
-        items.select("installment_id", "index_id", "qbranch", "quoted", "since"), "installment_id"
-    ).join(exact, ["qbranch", "quoted", "quote_date"], "left")
+        items.select("installment_id", "index_id", "qbranch", "since"), "installment_id"
+    ).withColumn("quoted", quoted).join(exact, ["qbranch", "quoted", "quote_date"], "left")
     changes = paid.select(
         "installment_id", F.greatest("since", F.last_day("paid_date")).alias("since"), in_units("principal").alias("units")
     ).unionByName(items.select("installment_id", "since", F.lit(None).alias("units")))
@@ -80,7 +80,7 @@ def open_items_by_month(
     open_spans = spans.join(items.drop("since"), "installment_id").withColumn("balance", signed).where(fin.is_open())
     shown = open_spans.withColumn("since", F.greatest("since", lit_date(first))).where("since <= until")
     month_end = F.explode(_month_ends("since", "until")).alias("month_end")
-    months = shown.select("side", "title_id", "due_date", "index_id", "qbranch", "quoted", "balance", month_end)
+    months = shown.select("side", "title_id", "due_date", "index_id", "qbranch", quoted.alias("quoted"), "balance", month_end)
 
     rates = month_end_quotes(quotes, last).withColumnsRenamed(keys)
     known = rates.where("month_end IS NOT NULL")
@@ -93,15 +93,15 @@ def open_items_by_month(
 def open_by_month(items: DataFrame, first: str, last: str) -> DataFrame:
     """Open items, titles, open and overdue value per month end and side, with zeros where nothing was open."""
     overdue = F.when(F.col("due_date") < F.col("month_end"), F.col("converted"))
-    totals = items.groupBy("month_end", "side").agg(
-        F.count("*").alias("items"), F.countDistinct("title_id").alias("titles"),
-        F.sum("converted").alias("open"), F.sum(overdue).alias("overdue"),
-    )
+    by = ["month_end", "side"]
+    # Titles are counted apart from the sums, which would else be shuffled title by title.
+    titles = items.select(*by, "title_id").distinct().groupBy(*by).agg(F.count("title_id").alias("titles"))
+    totals = items.groupBy(*by).agg(F.count("*").alias("items"), F.sum("converted").alias("open"), F.sum(overdue).alias("overdue"))
     spark = items.sparkSession
     ends = spark.range(1).select(lit_date(first).alias("first"), lit_date(last).alias("last"))
     grid = ends.select(F.explode(_month_ends("first", "last")).alias("month_end")).select("*", F.explode(F.array(F.lit("AR"), F.lit("AP"))).alias("side"))
     zero = F.lit(0)
-    return grid.join(totals, ["month_end", "side"], "left").select(
+    return grid.join(totals, by, "left").join(titles, by, "left").select(
         "month_end", "side", F.coalesce("items", zero).cast("bigint").alias("items"), F.coalesce("titles", zero).cast("bigint").alias("titles"),
         money(F.coalesce("open", zero)).alias("open"), money(F.coalesce("overdue", zero)).alias("overdue"),
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import re
 from collections import defaultdict
 
 import pytest
 
+from granary.operators import balance_history
 from granary.operators import finance as fin
 from granary.operators import ingest as ing
 from granary.operators import purchasing, stock
@@ -164,3 +166,19 @@ def test_one_snapshot_is_redone_without_the_others(spark, odd, scratch_dir):
     one = {tuple(r) for r in audit.open_balance_history(spark, odd, "2024-03-31", "2024-03-31", scratch_dir).collect()}
     assert len(one) == 2 and one < whole
     assert spark.read.parquet(scratch_dir).select("month_end").distinct().count() == 6
+
+
+def test_titles_are_counted_once_a_month_and_apart_from_the_sums(spark):
+    march, april = day(2024, 3, 31), day(2024, 4, 30)
+    items = spark.createDataFrame([
+        (march, "AR", 1, day(2024, 3, 1), D("10.00")), (march, "AR", 1, day(2024, 4, 1), D("5.50")), (march, "AR", 2, None, D("-1.00")),
+        (march, "AR", None, day(2024, 3, 31), D("2.00")), (march, "AP", None, None, None), (march, None, 3, None, D("9.00")),
+        (april, "AR", 1, day(2024, 4, 1), D("5.50")),
+    ], "month_end date, side string, title_id bigint, due_date date, converted decimal(38,2)")
+    got = balance_history.open_by_month(items, "2024-03-31", "2024-04-30")
+    assert {tuple(r) for r in got.collect()} == {
+        (march, "AR", 4, 2, D("16.50"), D("10.00")), (march, "AP", 1, 0, D(0), D(0)),
+        (april, "AR", 1, 1, D("5.50"), D("5.50")), (april, "AP", 0, 0, D(0), D(0)),
+    }
+    by_title = re.findall(r"Aggregate\(keys=\[[^]]*title_id[^]]*\], functions=\[([^]]*)\]", got._jdf.queryExecution().executedPlan().toString())
+    assert by_title and not any(by_title)

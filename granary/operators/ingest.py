Compare dates with runs of months instead of each month

Symptom: ledger_replica_refresh spent two fifths of its CPU time on one stage, which reads the postings of months that differ.
Evidence: Each row was compared with one date range per month, about 90 where most of the history differs. The stage took 24 CPU seconds for 3.8 million rows.
Fix: Months that follow each other become one range. The filter still reaches the Parquet scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 615 s, shuffle 2.81 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.99 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 6050 -> 2178 s, shuffle 17.50 -> 10.99 GB, spill 2.29 -> 2.29 GB, read 22.52 -> 18.82 GB, longest task 190 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1272 -> 577 s, shuffle 2.80 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.01 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -148,9 +148,19 @@ def differing_months(digests: DataFrame, others: DataFrame) -> list[_dt.date]:
 
 
 def in_months(months: Sequence[_dt.date], date_col: str) -> Column:
-    """Whether a date lies in one of the months; plain ranges, which reach the Parquet scan."""
-    ranges = [F.col(date_col).between(lit_date(m), F.last_day(lit_date(m))) for m in months]
-    return reduce(Column.__or__, ranges, F.lit(False))
+    """Whether a date lies in one of the months, given by their first days.
+
+    Months that follow each other make one range, as every row is compared
+    with each of them.  Plain ranges reach the Parquet scan.
+    """
+    ranges: list[tuple[_dt.date, _dt.date]] = []
+    for month in sorted(set(months)):
+        first = month
+        if ranges and (ranges[-1][1] + _dt.timedelta(31)).replace(day=1) == month:
+            first = ranges.pop()[0]
+        ranges.append((first, month))
+    inside = [F.col(date_col).between(lit_date(first), F.last_day(lit_date(last))) for first, last in ranges]
+    return reduce(Column.__or__, inside, F.lit(False))
 
 
 def reconcile_deletes(target: DataFrame, source_keys: DataFrame, key: Sequence[str], date_col: str, since: str) -> DataFrame:

@@ -167,3 +167,12 @@ def test_upsert_result_ignores_batch_boundaries_and_order(spark, versions, cuts,
         if r[0] not in latest or r[-1] > latest[r[0]][-1]:
             latest[r[0]] = r
     assert _as_set(stored) == set(latest.values())
+
+
+def test_months_that_follow_each_other_are_one_range(spark):
+    months = [dt.date(2024, 3, 1), dt.date(2023, 12, 1), dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 5, 1), dt.date(2025, 5, 1)]
+    days = spark.sql("SELECT explode(sequence(DATE '2023-10-01', DATE '2025-07-31')) AS day UNION ALL SELECT NULL")
+    held = days.where(ing.in_months(months, "day"))
+    assert sorted(d for (d,) in held.collect()) == [d for (d,) in days.orderBy("day").collect() if d and d.replace(day=1) in months]
+    assert held._jdf.queryExecution().analyzed().toString().count("last_day") == 3
+    assert days.where(ing.in_months([], "day")).isEmpty()
